@@ -43,9 +43,9 @@ def frame_block() -> Column:
     return F.shiftright("frame", BLOCK_BITS)
 
 
-def track_window() -> WindowSpec:
-    """A vehicle's rows in frame order, for use in the steps of ``along_track``."""
-    return Window.partitionBy("id", "recording_id", _BLOCK).orderBy("frame")
+def track_window(*same: str) -> WindowSpec:
+    """A vehicle's rows in frame order, for the steps of ``along_track``; optionally subdivided."""
+    return Window.partitionBy("id", "recording_id", _BLOCK, *same).orderBy("frame")
 
 
 def along_track(

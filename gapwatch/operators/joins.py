@@ -15,7 +15,8 @@ def lookup_join(
     The lookup is counted, and broadcast if it is small. Otherwise only its entries for the most
     frequent keys of ``rows`` are broadcast, as many as the limit allows, and the other rows are
     shuffled. None of their keys can then hold more than one part in that limit of all rows.
-    ``how`` is an inner, left, left semi or left anti join; ``size`` is the count, if known.
+    ``how`` is an inner, left, left semi or left anti join. ``size`` stands in for the count, if
+    that is known already or if wide entries should weigh more.
     """
     limit = max_broadcast_rows(rows.sparkSession)
     if (lookup.count() if size is None else size) <= limit:

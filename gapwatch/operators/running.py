@@ -4,6 +4,9 @@ A plain window sorts each group in a single task. Here the rows are range-partit
 instead. Every slice gets its own window, and starts from the aggregate of the slices before it.
 """
 
+from dataclasses import dataclass
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +14,22 @@ from gapwatch.operators.joins import lookup_join, split_by_size
 from gapwatch.sources.scratch import materialise
 
 _SLICE = "_slice"
+# Each function as an aggregate, and as a way to combine what earlier slices carry with its result.
+_FUNCTIONS = {
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+    "sum": (F.sum, lambda carried, own: F.coalesce(carried + own, carried, own)),
+}
+
+
+@dataclass(frozen=True)
+class Running:
+    """A column ``name``: the ``function`` of ``value`` over all rows so far, in a tie-free order."""
+
+    name: str
+    function: Literal["min", "max", "sum"]
+    value: Column
+    order: list[Column]
 
 
 def _in_slices(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -54,24 +73,32 @@ def ranked_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def with_running_min(
-    rows: DataFrame, keys: list[str], order: list[Column], value: str, name: str
-) -> DataFrame:
-    """Add the least non-null value among a group's rows up to and including each row.
+def _run_in_one_task(rows: DataFrame, keys: list[str], running: Running) -> DataFrame:
+    aggregate, _ = _FUNCTIONS[running.function]
+    return rows.withColumn(running.name, aggregate(running.value).over(_up_to(keys, running.order)))
 
-    ``order`` must tell a group's rows apart. Only oversized groups are sliced.
-    """
-    small, large = split_by_size(rows, keys)
-    result = small.withColumn(name, F.min(value).over(_up_to(keys, order)))
-    if large is None:
-        return result
-    sliced = _in_slices(large, keys, order)
-    in_earlier_slices = F.min(value).over(_up_to(keys, [F.col(_SLICE)], -1))
+
+def _run_in_slices(rows: DataFrame, keys: list[str], running: Running) -> DataFrame:
+    aggregate, combine = _FUNCTIONS[running.function]
+    sliced = _in_slices(rows, keys, running.order)
     carried = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(F.min(value).alias(value))
-        .select(*keys, _SLICE, in_earlier_slices.alias(name))
+        .agg(aggregate(running.value).alias("_carried"))
+        .withColumn("_carried", aggregate("_carried").over(_up_to(keys, [F.col(_SLICE)], -1)))
+    )
+    in_own_slice = aggregate(running.value).over(_up_to([*keys, _SLICE], running.order))
+    return (
+        lookup_join(sliced, materialise(carried), [*keys, _SLICE])
+        .withColumn(running.name, combine(F.col("_carried"), in_own_slice))
+        .drop(_SLICE, "_carried")
     )
-    in_own_slice = F.min(value).over(_up_to([*keys, _SLICE], order))
-    spread = lookup_join(sliced, materialise(carried), [*keys, _SLICE])
-    return result.unionByName(spread.withColumn(name, F.least(name, in_own_slice)).drop(_SLICE))
+
+
+def with_running(rows: DataFrame, keys: list[str], *aggregates: Running) -> DataFrame:
+    """Add running aggregates per group, one after the other. Only oversized groups are sliced."""
+    small, large = split_by_size(rows, keys)
+    for running in aggregates:
+        small = _run_in_one_task(small, keys, running)
+        if large is not None:
+            large = _run_in_slices(large, keys, running)
+    return small if large is None else small.unionByName(large)

@@ -112,14 +112,18 @@ def _decoded(topic: str, *keys: str) -> str:
         for key in keys
     )
     return f"""(
-        SELECT message_id, sent_at, arrived_at, try_cast(body ->> '$.id' AS BIGINT) AS id, {numbers}
-        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM {topic})
-        WHERE json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') AND id IS NOT NULL)"""
+        SELECT message_id, sent_at, arrived_at,
+               CASE WHEN json_type(body, '$.id') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(body ->> '$.id' AS BIGINT) END AS id,
+               {numbers}
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM {topic}))"""
 
 
-DECODED_SUMMARIES = _decoded(
+SUMMARY_FIELDS = _decoded(
     "summary_messages", "average_velocity", "average_acceleration", "min_ttc", "max_ttc"
 )
+DECODED_SUMMARIES = f"(SELECT * FROM {SUMMARY_FIELDS} WHERE id IS NOT NULL)"
 VALID_RISKS = f"""(
     SELECT * FROM {_decoded("risk_messages", "risk", "average_velocity", "min_ttc")}
-    WHERE risk IS NOT NULL AND average_velocity IS NOT NULL AND min_ttc IS NOT NULL)"""
+    WHERE id IS NOT NULL AND risk IS NOT NULL AND average_velocity IS NOT NULL
+      AND min_ttc IS NOT NULL)"""

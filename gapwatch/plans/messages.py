@@ -13,9 +13,9 @@ from gapwatch.sources.tables import read_table
 from gapwatch.sources.topics import FolderTopic, Topic
 
 
-def publish(spark: SparkSession, summary_table: str, topic: Topic) -> None:
+def publish(spark: SparkSession, summary_name: str, summary_topic: Topic) -> None:
     """The publisher: send every row of the summary table to the topic, on every run."""
-    topic.publish(encode_messages(read_table(spark, summary_table, SUMMARY), SUMMARY))
+    summary_topic.publish(encode_messages(read_table(spark, summary_name, SUMMARY), SUMMARY))
 
 
 def decoded_summaries(messages: DataFrame) -> DataFrame:

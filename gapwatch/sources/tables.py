@@ -37,10 +37,13 @@ def _catalog_location(spark: SparkSession, name: str) -> str:
     return f"{home}/{table.lower()}"
 
 
-def read_table(spark: SparkSession, name: str, columns: StructType) -> DataFrame:
-    """The declared columns of an existing table, whoever wrote it."""
-    stored = spark.read.schema(columns).parquet(name) if "/" in name else spark.read.table(name)
-    return stored.select(*columns.names)
+def read_table(spark: SparkSession, name: str, columns: StructType | None = None) -> DataFrame:
+    """An existing table, whoever wrote it; with a schema, just the columns that it declares."""
+    if "/" not in name:
+        stored = spark.read.table(name)
+    else:
+        stored = (spark.read.schema(columns) if columns else spark.read).parquet(name)
+    return stored.select(*columns.names) if columns else stored
 
 
 class Table:

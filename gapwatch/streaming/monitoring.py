@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gapwatch.functions.clock import SECONDS_PER_DAY, hour_start, period_number, seconds_between
 from gapwatch.functions.numeric import is_finite, weighted_mean
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable
-from gapwatch.operators.running import with_running_min
+from gapwatch.operators.running import Running, with_running
 from gapwatch.plans.messages import decoded_summaries, valid_risks
 from gapwatch.schemas import DOUBLE, LONG, RISK, TIMESTAMP, schema, types_of
 from gapwatch.sources.replay import replay
@@ -152,7 +152,7 @@ def match_answers(summaries: DataFrame, risks: DataFrame) -> DataFrame:
     lag = seconds_between("arrived_at", "next.arrived_at")
     in_time = lag <= MAX_SCORING_LAG_S
     return (
-        with_running_min(timeline, ["id"], backwards, "answer", "next")
+        with_running(timeline, ["id"], Running("next", "min", F.col("answer"), backwards))
         .where("is_summary")
         .select(
             *ARRIVAL.names,
