@@ -92,8 +92,9 @@ def _option_details(parameter: inspect.Parameter) -> dict:
         return {"metavar": "TOPIC", "type": open_topic, "help": "a folder, or kafka://servers/name"}
     if parameter.annotation is DataFrame or parameter.name.endswith("_name"):
         return {"metavar": "TABLE", "help": "a path with a slash, or a catalog name"}
+    if parameter.name == "name":
+        return {"metavar": "QUERY", "choices": named_queries(), "help": "see the list command"}
     return {
-        "name": {"metavar": "QUERY", "choices": named_queries(), "help": "see the list command"},
         "tolerance": {"type": float, "help": "risks strictly above this are alerts"},
         "checkpoint": {"metavar": "FOLDER", "help": "where the job keeps its progress"},
         "interval": {"help": "keep running, such as every '10 seconds'; default: catch up and end"},

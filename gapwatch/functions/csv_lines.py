@@ -39,10 +39,9 @@ def with_track_fields(lines: DataFrame) -> DataFrame:
     }
     fit_in_64_bits = all_of(F.col(TRACK[place].name).isNotNull() for place in _INTEGER_POSITIONS)
     return (
-        lines.withColumn("_fields", once_per_row(fields))
-        .withColumns(typed)
+        lines.withColumn("_fields", fields)
+        .select(*lines.columns, once_per_row(**typed))
         .withColumn("valid", fit_in_64_bits)
-        .drop("_fields")
     )
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def once_per_row(expensive: Column) -> Column:
-    """The same value, computed once however many later filters and columns use it.
+def once_per_row(**columns: Column) -> Column:
+    """Named columns for a ``select``, each computed once however many later filters use it.
 
-    Catalyst copies a projected expression into every predicate that it pushes down, but does not
-    push predicates through the generator that produces their input.
+    Catalyst copies a projected expression into every predicate that it pushes down. That repeats
+    the work, and can make the generated code too long for the JVM to compile. Predicates are not
+    pushed through a generator, so the columns are returned as a generator of one row.
     """
-    return F.explode(F.array(expensive))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -6,7 +6,8 @@ and of a repeated key the last counts.
 
 ``from_json`` alone is too lenient for that: it ignores text after the object, knows extra
 spellings of infinity, and falls back on an earlier value of a repeated key. So the payload is
-prepared first, every field is read as text, and the conversion happens afterwards.
+prepared first, every field is read as text, and the conversion happens afterwards. Payloads in
+the plain layout that publishers produce skip the parser, which is several times faster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from gapwatch.schemas import LONG, STRING, schema
 # Put at the start of every JSON string, keys included, so that "7" and 7 differ as text.
 _QUOTED = "quoted_"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+(?:"|\\?\z))'
+_NUMBER_LITERAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _FOREIGN_INFINITIES = ("INF", "+Inf")
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -30,6 +32,13 @@ def encode_messages(rows: DataFrame, fields: StructType) -> DataFrame:
     return rows.select(payload.alias("payload"))
 
 
+def _split_if_plain(payload: Column, fields: StructType) -> Column:
+    """The payload's members, if it holds just the fields, in order, as plain numbers."""
+    members = ", ?+".join(f'"{name}": ?+{_NUMBER_LITERAL}' for name in fields.names)
+    is_plain = payload.rlike(rf"^\{{{members}\}}\z")
+    return F.when(is_plain, F.split(F.substring(payload, 2, F.octet_length(payload) - 2), ","))
+
+
 def _parse(payload: Column, fields: StructType) -> Column:
     """Parse the payload as the first item of a list that is closed by an end marker.
 
@@ -60,20 +69,22 @@ def decode_messages(messages: DataFrame, fields: StructType) -> DataFrame:
 
     No payload raises an error, so a bad message cannot stop a stream.
     """
-    items = F.col("_parsed.items")
+    payload, plain, items = F.col("payload"), F.col("_plain"), F.col("_parsed.items")
     body = F.get(items, 0)
-    is_object = (
+    is_parsed = (
         F.col("_parsed.corrupt").isNull() & body.isNotNull() & F.get(items, 1)["end"].isNotNull()
     )
-    values = {
-        field.name: F.when(F.col("is_object"), _convert(body[_QUOTED + field.name], field))
-        for field in fields
-    }
+
+    def value(place: int, field: StructField) -> Column:
+        if_plain = F.substring_index(plain[place], ":", -1).try_cast(field.dataType.simpleString())
+        if_parsed = _convert(body[_QUOTED + field.name], field)
+        return F.when(plain.isNotNull(), if_plain).when(is_parsed, if_parsed)
+
+    values = {field.name: value(place, field) for place, field in enumerate(fields)}
     return (
-        messages.withColumn("_parsed", once_per_row(_parse(F.col("payload"), fields)))
-        .withColumn("is_object", is_object)
-        .withColumns(values)
-        .drop("_parsed")
+        messages.withColumn("_plain", _split_if_plain(payload, fields))
+        .withColumn("_parsed", F.when(plain.isNull(), _parse(payload, fields)))
+        .select(*messages.columns, once_per_row(is_object=plain.isNotNull() | is_parsed, **values))
     )
 
 

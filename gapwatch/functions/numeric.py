@@ -30,9 +30,13 @@ def exceeds(value: Column, limit: Column | float) -> Column:
 
 
 def clamp(value: Column | str, low: float, high: float) -> Column:
-    """A value moved into the range from low to high; null stays null."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    """A value moved into the range from low to high; null becomes low."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def median_of_three(a: Column, b: Column, c: Column) -> Column:
+    """The middle one of three values."""
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
 
 def share(condition: Column) -> Column:

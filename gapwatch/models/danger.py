@@ -28,7 +28,7 @@ def _driving_record() -> dict[str, Column]:
 
     def closeness(gap: str, far: float) -> Column:
         shortest = F.min(F.when(F.col(gap) > 0, usable(F.col(gap))))
-        return F.log(far / clamp(shortest, far / 50, far))
+        return F.log(far / clamp(F.coalesce(shortest, F.lit(far)), far / 50, far))
 
     acceleration = usable(clamp(forward_acceleration(), -9.0, 9.0))
     own_speed = usable(clamp(speed(), 0.0, 70.0))

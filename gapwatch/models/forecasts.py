@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import closing_speed, direction, is_critical, speed
-from gapwatch.functions.numeric import clamp, quantile_of_sorted
+from gapwatch.functions.numeric import clamp, median_of_three
 from gapwatch.models.cross_fit import fold, predict_amount, predict_chance
 from gapwatch.operators.frames import along_track, previous, track_window
 from gapwatch.schemas import FRAMES_PER_SECOND, SIGHTING
@@ -113,7 +113,9 @@ def forecast_positions(frames: DataFrame) -> DataFrame:
     The model learns how much further the vehicle gets than its despiked velocity would take it.
     """
     velocity = F.col("x_velocity")
-    usual = quantile_of_sorted(F.sort_array(F.collect_list(velocity).over(_last(3))), 0.5)
+    usual = median_of_three(
+        F.first(velocity).over(_last(3)), F.first(velocity).over(_last(2)), velocity
+    )
     despiked = F.when(F.abs(velocity - usual) > VELOCITY_SPIKE, usual).otherwise(velocity)
     features = _following_features()
     features |= {

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import centre
-from gapwatch.functions.numeric import quantile_of_sorted
+from gapwatch.functions.numeric import median_of_three
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert
 from gapwatch.operators.frames import along_track, previous, track_window
 from gapwatch.operators.joins import lookup_join
@@ -34,9 +34,12 @@ _REACH = 2
 
 
 def _despiked(name: str, limit: float) -> Column:
-    nearby = track_window("piece").rowsBetween(-_REACH, _REACH)
-    usual = quantile_of_sorted(F.sort_array(F.collect_list(name).over(nearby)), 0.5)
-    return F.when(F.abs(F.col(name) - usual) > limit, usual).otherwise(F.col(name))
+    """A column with spikes replaced by the median of three rows: the nearest, at a piece's end."""
+    value, piece = F.col(name), track_window("piece")
+    before = F.coalesce(F.lag(name).over(piece), F.lead(name, 2).over(piece), value)
+    after = F.coalesce(F.lead(name).over(piece), F.lag(name, 2).over(piece), value)
+    usual = median_of_three(before, value, after)
+    return F.when(F.abs(value - usual) > limit, usual).otherwise(value)
 
 
 def _step_length() -> Column:

@@ -30,7 +30,7 @@ _ROUNDING_ALLOWANCE = 1e-6
 def _rotated(basis: np.ndarray) -> Column:
     """The row's ``vector`` in another orthonormal basis, which leaves all distances unchanged."""
     sums = (
-        " + ".join(f"vector[{place}] * {weight!r}D" for place, weight in enumerate(direction))
+        " + ".join(f"get(vector, {axis}) * {weight!r}D" for axis, weight in enumerate(direction))
         for direction in basis.tolist()
     )
     return F.expr(f"array({', '.join(sums)})")
@@ -88,11 +88,12 @@ def _partition(points: DataFrame, dimensions: int) -> tuple[DataFrame, list[Data
 
 def _cells_within_radius(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """One row per query and final cell whose box comes within the query's ``radius``."""
-    outside = (
-        F.expr(f"greatest(low[{axis}] - position[{axis}], position[{axis}] - high[{axis}], 0D)")
-        for axis in range(dimensions)
-    )
-    to_box = F.sqrt(sum_of(distance * distance for distance in outside))
+
+    def outside(axis: int) -> Column:
+        low, position, high = (F.get(name, axis) for name in ("low", "position", "high"))
+        return F.greatest(low - position, position - high, F.lit(0.0))
+
+    to_box = F.sqrt(sum_of(outside(axis) ** 2 for axis in range(dimensions)))
     queries = queries.withColumn("cell", F.lit(0))
     for cells in levels:
         boxes = F.collect_list(F.struct("cell", "low", "high"))

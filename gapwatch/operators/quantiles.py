@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwatch.functions.evaluation import once_per_row
 from gapwatch.functions.numeric import interpolate
 from gapwatch.operators.joins import lookup_join, split_by_size
 from gapwatch.operators.running import ranked_values
@@ -71,9 +72,11 @@ def with_quantiles(
     def greatest(candidate: Column) -> Column:
         return F.max(candidate).over(Window.partitionBy(*keys))
 
-    result = _ranked_in_one_task(small, keys, value).select(
-        *rows.columns,
-        *(_quantile(value, p, F.col("size"), greatest).alias(n) for n, p in quantiles.items()),
+    columns = {name: _quantile(value, p, F.col("size"), greatest) for name, p in quantiles.items()}
+    result = (
+        _ranked_in_one_task(small, keys, value)
+        .withColumns(columns)
+        .select(*rows.columns, once_per_row(**{name: F.col(name) for name in quantiles}))
     )
     if large is None:
         return result

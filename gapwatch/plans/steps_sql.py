@@ -12,7 +12,10 @@ from gapwatch.plans.common_sql import (
     summaries,
 )
 
-SCAN_TEXT_LINES = "SELECT file_name, line_no, line FROM track_lines"
+SCAN_TEXT_LINES = r"""
+SELECT file_name, line_no, if(line_no = 1, regexp_replace(line, '^\x{FEFF}', ''), line) AS line
+FROM track_lines
+"""
 
 DROP_MALFORMED_ROWS = f"SELECT file_name, line_no, {TRACK_COLUMNS} FROM {VALID_LINES}"
 

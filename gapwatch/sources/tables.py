@@ -107,15 +107,16 @@ class Table:
         """Bring the catalog's entry up to date with the files."""
         if self._catalog_name is None:
             return
-        catalog = self._spark.catalog
-        if not catalog.tableExists(self._catalog_name):
-            writer = self._scan(self._folder).limit(0).write.partitionBy(*self._partition_by)
-            writer.saveAsTable(self._catalog_name, "parquet", "append", path=str(self._folder))
+        names = {"table": self._catalog_name, "folder": str(self._folder)}
+        layout = f"PARTITIONED BY ({', '.join(self._partition_by)})" if self._partition_by else ""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self._stored_columns.toDDL()})"
+            f" USING parquet {layout} LOCATION :folder",
+            names,
+        )
         if self._partition_by:
-            self._spark.sql(
-                "REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": self._catalog_name}
-            )
-        catalog.refreshTable(self._catalog_name)
+            self._spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", names)
+        self._spark.catalog.refreshTable(self._catalog_name)
 
     def _staged(self, change_id: str) -> StoragePath:
         return self._folder / f"_staged/{change_id}"

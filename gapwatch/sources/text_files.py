@@ -1,7 +1,8 @@
 """CSV deliveries as raw lines, headers included.
 
 A delivery is either a plain file, or a folder ``file_name=<name>`` that holds the file in one or
-more parts. The second form lets many tasks write one huge file.
+more parts. The second form lets many tasks write one huge file. A byte-order mark at the start of
+a file and a carriage return at the end of a line are not part of any line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

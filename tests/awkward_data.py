@@ -72,7 +72,7 @@ def _tracks(rng: random.Random) -> list[dict]:
 
 def _lines(rng: random.Random) -> list[tuple]:
     files = {"a b.csv": 10, "ü+%41=:#.csv": 10, "_c.csv": 11, "d.csv": 13}
-    rows = [("header.csv", 1, 14, at(0), ",".join(TRACK.names))]
+    rows = [("header.csv", 1, 14, at(0), "\ufeff" + ",".join(TRACK.names))]
     for name, recording_id in files.items():
         delivered_at = at(rng.choice([30, 605, 100_000]))
         for line_no in range(1, 90):

@@ -52,6 +52,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def limits(spark):
     """A function that lowers the size limits, so that small inputs take the routes for huge ones."""

@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,22 @@ from gapwatch.sources.dataset import TABLES, table_path
 START = datetime(2024, 3, 4, 23, 50, tzinfo=timezone.utc)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at(owner: type, method: str, call: int = 1):
+    """A context in which the given call of a method raises ``Stopped`` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments)
+
+    return mock.patch.object(owner, method, interrupted)
+
+
 def at(seconds: float) -> datetime:
     """A time shortly before midnight, plus some seconds."""
     return START + timedelta(seconds=seconds)
