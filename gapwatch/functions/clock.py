@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gapwatch.schemas import FRAMES_PER_SECOND
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
@@ -30,4 +32,10 @@ def hour_start(moment: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from start to end in seconds, with its fraction."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start)) / MICROS_PER_SECOND
+
+
+def frame_time() -> Column:
+    """When a row's ``frame`` was filmed, given ``started_at``; null if beyond any calendar."""
+    elapsed = F.try_multiply("frame", F.lit(MICROS_PER_SECOND // FRAMES_PER_SECOND))
+    return F.timestamp_micros(F.try_add(F.unix_micros("started_at"), elapsed))

@@ -29,7 +29,7 @@ def _unquoted(text: Column) -> Column:
 
 
 def with_track_fields(lines: DataFrame) -> DataFrame:
-    """Add the 25 typed track columns parsed from ``line``, and ``valid``, which vouches for them."""
+    """Add the 25 track columns parsed from ``line``, and ``valid``, which vouches for them."""
     line = F.col("line")
     # Numbers hold no commas, so a plain split is exact once the spelling has been checked.
     fields = F.when(line.rlike(_WELL_SPELLED_LINE), F.split(_unquoted(line), ",", len(TRACK) + 1))

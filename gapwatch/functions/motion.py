@@ -68,4 +68,4 @@ def positive_ttc() -> Column:
 
 def names_another(neighbour: str) -> Column:
     """Whether a neighbour column holds a vehicle other than the row's own."""
-    return (F.col(neighbour) != 0) & (F.col(neighbour) != F.col("id"))
+    return ~F.col(neighbour).isin(0, F.col("id"))

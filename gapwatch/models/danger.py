@@ -1,5 +1,7 @@
 """A danger score learned from human verdicts, as an alternative to the fixed risk ratio."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from gapwatch.functions.motion import (
     speed,
 )
 from gapwatch.functions.numeric import clamp, share
+from gapwatch.functions.risk import is_alert
 from gapwatch.models.cross_fit import fold, predict_chance
+from gapwatch.operators.totals import rows_of_totals
+from gapwatch.plans.scoring import vehicle_risks
 from gapwatch.schemas import VEHICLE
 from gapwatch.sources.dataset import load
 from gapwatch.sources.scratch import materialise
@@ -46,20 +51,55 @@ def _driving_record() -> dict[str, Column]:
     }
 
 
+def majority_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Per vehicle, whether over half of its decided verdicts say ``dangerous``; null if none is."""
+    return verdicts.groupBy(*VEHICLE).agg((share(F.col("dangerous")) > 0.5).alias("dangerous"))
+
+
 def score_danger(tracks: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every vehicle's majority verdict, if any, and its out-of-fold chance of being dangerous."""
     features = _driving_record()
-    majorities = verdicts.groupBy(*VEHICLE).agg((share(F.col("dangerous")) > 0.5).alias("dangerous"))
     examples = materialise(
         tracks.withColumn("usable", is_usable())
         .groupBy(*VEHICLE)
         .agg(fold(), *(F.zeroifnull(value).alias(name) for name, value in features.items()))
-        .join(majorities, VEHICLE, "left")
+        .join(majority_verdicts(verdicts), VEHICLE, "left")
     )
     score = predict_chance(examples, list(features), "dangerous", PENALTY)
     return examples.select(*VEHICLE, "fold", "dangerous", score.alias("score"))
 
 
+def judge_tolerances(
+    risks: DataFrame,
+    verdicts: DataFrame,
+    tolerances: Sequence[float] = (0.5, 1.0, 2.0, 3.0, 5.0, 10.0),
+) -> DataFrame:
+    """Precision and recall of the alerts at each tolerance, over the vehicles with a verdict."""
+    dangerous = F.col("dangerous")
+
+    def outcome(tolerance: float) -> dict[str, Column]:
+        alerts = F.count_if(is_alert(tolerance))
+        confirmed = F.count_if(is_alert(tolerance) & dangerous)
+        return {
+            "risk_tolerance": F.lit(float(tolerance)),
+            "judged": F.count("*"),
+            "judged_dangerous": F.count_if(dangerous),
+            "alerts": alerts,
+            "confirmed": confirmed,
+            "precision": F.try_divide(confirmed, alerts),
+            "recall": F.try_divide(confirmed, F.count_if(dangerous)),
+        }
+
+    judged = risks.join(majority_verdicts(verdicts).dropna(), VEHICLE)
+    return rows_of_totals(judged, map(outcome, tolerances))
+
+
 def danger_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's chance of having driven dangerously, learned from human verdicts."""
     return score_danger(load(spark, data_dir, "tracks"), load(spark, data_dir, "vehicle_reviews"))
+
+
+def alert_accuracy_by_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the alerts at each risk tolerance agree with human verdicts."""
+    risks = vehicle_risks(load(spark, data_dir, "tracks"))
+    return judge_tolerances(risks, load(spark, data_dir, "vehicle_reviews"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.motion import closing_speed, direction, is_critical, speed
 from gapwatch.functions.numeric import clamp, median_of_three
 from gapwatch.models.cross_fit import fold, predict_amount, predict_chance
-from gapwatch.operators.frames import along_track, previous, track_window
+from gapwatch.operators.frames import along_track, frames_ahead, previous, track_window
 from gapwatch.schemas import FRAMES_PER_SECOND, SIGHTING
 from gapwatch.sources.dataset import load_frames
 from gapwatch.sources.scratch import materialise
@@ -41,7 +41,7 @@ def _examples(
 ) -> DataFrame:
     """Features and other columns for the rows whose vehicle is seen throughout the horizon."""
     columns = {name: feature.cast("double") for name, feature in features.items()} | others
-    is_complete = F.lead("frame", HORIZON).over(track_window()) - F.col("frame") == HORIZON
+    is_complete = frames_ahead(HORIZON) == HORIZON
     return (
         along_track(frames, {**columns, "is_complete": is_complete}, before=MEMORY, after=HORIZON)
         .where("is_complete")

@@ -19,7 +19,7 @@ from gapwatch.operators.running import Running, with_running
 from gapwatch.plans.scoring import vehicle_risks
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
 from gapwatch.sources.dataset import load, load_frames
-from gapwatch.sources.scratch import materialise
+from gapwatch.sources.scratch import LoopState, materialise
 
 STATE = ["lane_id", "x", "y", "width", "height", "x_velocity", "x_acceleration"]
 STEP_S = 1 / FRAMES_PER_SECOND
@@ -93,7 +93,7 @@ def _separate_within_lanes(frames: DataFrame) -> DataFrame:
     slack = F.col("x") - (F.col("room_so_far") - room)
     forwards, backwards = [centre().asc(), F.asc("id")], [centre().desc(), F.desc("id")]
     bounded = with_running(
-        materialise(frames),
+        frames,
         LANE,
         Running("room_so_far", "sum", room, forwards),
         Running("pushed_up", "max", slack, forwards),
@@ -104,7 +104,7 @@ def _separate_within_lanes(frames: DataFrame) -> DataFrame:
 
 
 def _separate_across_lanes(frames: DataFrame) -> DataFrame:
-    """Move boxes that still overlap, being in different lanes, sideways by half the overlap each."""
+    """Move overlapping boxes of different lanes sideways, each by half the overlap."""
     boxes = frames.select(
         *SIGHTING,
         "x",
@@ -115,7 +115,7 @@ def _separate_across_lanes(frames: DataFrame) -> DataFrame:
     axes = [Axis("x", "x_end", cell_size=48.0), Axis("y", "y_end", cell_size=16.0)]
     up, down = F.col("b.y_end") - F.col("a.y"), F.col("a.y_end") - F.col("b.y")
     move = F.when(up < down, up + CLEARANCE).otherwise(-down - CLEARANCE) / 2
-    both = (F.struct(f"{side}.id", (move * way).alias("move")) for side, way in (("a", 1), ("b", -1)))
+    both = F.struct("a.id", move.alias("move")), F.struct("b.id", (-move).alias("move"))
     net_move = F.greatest(F.max("move"), F.lit(0.0)) + F.least(F.min("move"), F.lit(0.0))
     moves = (
         overlapping_pairs(boxes, SCENE, axes)
@@ -156,9 +156,10 @@ def reconstruct(frames: DataFrame, passes: int = 2) -> DataFrame:
     as in the tracks, so the result can be summarised and scored like them.
     """
     rows = frames.select(*SIGHTING, *STATE, F.col("x").alias("measured_x"))
+    store = LoopState()
     for number in range(passes):
-        rows = _separate_within_lanes(_follow_motion(rows, despike=number == 0))
-    rows = _separate_across_lanes(materialise(_derive_motion(rows)))
+        rows = _separate_within_lanes(store.advance(_follow_motion(rows, despike=number == 0)))
+    rows = _separate_across_lanes(store.advance(_derive_motion(rows)))
     return with_leaders(rows).select(
         *SIGHTING,
         *STATE,

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import is_usable
+from gapwatch.functions.numeric import all_of
 from gapwatch.schemas import LOADED_TRACK, SIGHTING, TRACK, VEHICLE
 
 BLOCK_BITS = 12
 _BLOCK = "_block"
+# A frame counted from the start of its block, so that arithmetic on it cannot overflow.
+_TICK = "_tick"
 _PRECEDENCE = ["loaded_at", *(name for name in TRACK.names if name not in SIGHTING)]
 
 # Runs are joined within ever larger stretches of 2**bits frames; the last has no limit.
@@ -30,8 +33,10 @@ def latest_frames(tracks: DataFrame, *columns: str) -> DataFrame:
     copies = Window.partitionBy("id", "frame", "recording_id").orderBy(
         *(F.desc(name) for name in _PRECEDENCE[: last_needed + 1])
     )
+    # Joins would infer this filter for one side only; stated here, both sides share one shuffle.
+    has_key = all_of(F.col(name).isNotNull() for name in SIGHTING)
     return (
-        tracks.where(is_usable())
+        tracks.where(has_key & is_usable())
         .withColumn("_place", F.row_number().over(copies))
         .where(F.col("_place") == 1)
         .select(*wanted)
@@ -45,7 +50,7 @@ def frame_block() -> Column:
 
 def track_window(*same: str) -> WindowSpec:
     """A vehicle's rows in frame order, for the steps of ``along_track``; optionally subdivided."""
-    return Window.partitionBy("id", "recording_id", _BLOCK, *same).orderBy("frame")
+    return Window.partitionBy("id", "recording_id", _BLOCK, *same).orderBy(_TICK)
 
 
 def along_track(
@@ -64,17 +69,28 @@ def along_track(
     first = block - (place < after).cast("long")
     last = block + (place >= block_size - before).cast("long")
     rows = frames.withColumn(_BLOCK, F.explode(F.sequence(first, last)))
+    rows = rows.withColumn(_TICK, place + (block - F.col(_BLOCK)) * block_size)
     for step in steps:
         rows = rows.withColumns(step)
-    return rows.where(F.col(_BLOCK) == block).drop(_BLOCK)
+    return rows.where(F.col(_BLOCK) == block).drop(_BLOCK, _TICK)
 
 
 def previous(column: Column | str, within: int = 1) -> Column:
     """The value in the vehicle's previous row, if that is at most ``within`` frames earlier."""
-    near = F.lag("frame").over(track_window()) >= F.col("frame") - within
+    near = F.lag(_TICK).over(track_window()) >= F.col(_TICK) - within
     return F.when(near, F.lag(column).over(track_window()))
 
 
+def frames_ahead(rows: int = 1) -> Column:
+    """How many frames later the vehicle's next row, or the one that many rows on, comes."""
+    return F.lead(_TICK, rows).over(track_window()) - F.col(_TICK)
+
+
+def each_frame(origin: str, first: int, last: int) -> Column:
+    """A generator of the frames from ``first`` to ``last`` after an origin, as keys for a join."""
+    return F.explode(F.array(*(F.try_add(origin, F.lit(step)) for step in range(first, last + 1))))
+
+
 def consecutive_runs(
     frames: DataFrame,
     totals: dict[str, Callable[[str], Column]],
@@ -95,7 +111,7 @@ def consecutive_runs(
     finished = F.lit(False)
     for bits in _RUN_STRETCH_BITS:
         # The frames left out before a piece are the same for all pieces of one run.
-        skipped = end - F.sum("frames").over(Window.partitionBy(*group).orderBy(start))
+        skipped = end - (F.sum("frames").over(Window.partitionBy(*group).orderBy(start)) - 1)
         stretch = F.shiftright(start, bits) if bits else F.lit(0)
         pieces = (
             pieces.withColumns({"_stretch": stretch, "_finished": F.when(finished, start)})

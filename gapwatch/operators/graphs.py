@@ -1,11 +1,13 @@
 """Graph traversal by repeated joins, in a number of passes logarithmic in the longest path.
 
 Graphs are separate per value of ``keys``, but are partitioned by node, so one may be of any size.
+All joins are lookups, so neither does a hub with most of the edges hold up a pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwatch.operators.joins import lookup_join
 from gapwatch.sources.scratch import LoopState
 
 
@@ -26,22 +28,19 @@ def follow_links(links: DataFrame, keys: list[str]) -> DataFrame:
             F.lit(False).alias("settled"),
         )
     )
-    unsettled, unsettled_before = paths.count(), None
+    size = paths.count()
+    unsettled, unsettled_before = size, None
     # The shortest open path that has an end settles in every pass; what is left over is cyclic.
     while unsettled not in (0, unsettled_before):
         onward = paths.select(
             *keys, F.col("node").alias("root"), F.struct("root", "depth", settled).alias("onward")
         )
-        extended = (
-            paths.where(~settled)
-            .join(onward, [*keys, "root"], "left")
-            .select(
-                *keys,
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-                F.coalesce("onward.settled", F.lit(True)).alias("settled"),
-            )
+        extended = lookup_join(paths.where(~settled), onward, [*keys, "root"], "left", size).select(
+            *keys,
+            "node",
+            F.coalesce("onward.root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+            F.coalesce("onward.settled", F.lit(True)).alias("settled"),
         )
         paths = store.advance(extended.unionByName(paths.where(settled)))
         unsettled, unsettled_before = paths.where(~settled).count(), unsettled
@@ -58,21 +57,23 @@ def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
     return edges.select(*keys, F.inline(F.array(*ends)))
 
 
-def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Hang each node's larger neighbours on its smallest one. Edges run from large to small."""
-    smallest = edges.groupBy(*keys, "a").agg(F.min("b").alias("least")).withColumnRenamed("a", "b")
-    return edges.join(smallest, [*keys, "b"], "left").select(
-        *keys, "a", F.coalesce("least", "b").alias("b")
-    )
+def _with_least_neighbour(edges: DataFrame, keys: list[str], end: str, size: int) -> DataFrame:
+    """Add the ``least`` of one end's smaller neighbours. On every edge, ``a`` exceeds ``b``."""
+    least = edges.groupBy(*keys, F.col("a").alias(end)).agg(F.min("b").alias("least"))
+    return lookup_join(edges, least, [*keys, end], "left", size)
 
 
-def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+def _large_star(edges: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest one."""
+    linked = _with_least_neighbour(edges, keys, "b", size)
+    return linked.select(*keys, "a", F.coalesce("least", "b").alias("b"))
+
+
+def _small_star(edges: DataFrame, keys: list[str], size: int) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    smallest = edges.groupBy(*keys, "a").agg(F.min("b").alias("least"))
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return edges.join(smallest, [*keys, "a"]).select(
-        *keys, moved.alias("a"), F.col("least").alias("b")
-    )
+    linked = _with_least_neighbour(edges, keys, "a", size)
+    return linked.select(*keys, moved.alias("a"), F.col("least").alias("b"))
 
 
 def _only_stars(edges: DataFrame, keys: list[str]) -> bool:
@@ -95,7 +96,8 @@ def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     store = LoopState()
     downhill = edges.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = store.advance(downhill.distinct())
+    size = edges.count()
     while not _only_stars(edges, keys):
-        edges = store.advance(_small_star(_large_star(edges, keys), keys).distinct())
+        edges = store.advance(_small_star(_large_star(edges, keys, size), keys, size).distinct())
     ends = F.explode(F.array("a", "b"))
     return edges.select(*keys, ends.alias("node"), F.col("b").alias("component")).distinct()

@@ -7,26 +7,33 @@ from gapwatch.settings import max_broadcast_rows, max_group_rows
 from gapwatch.sources.scratch import materialise
 
 
+def _oversized(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The keys with more rows than a limit, from one pre-aggregated pass over the key columns."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
-    """Join rows to a narrow, stored table that has at most one row per key.
+    """Join rows to a narrow table that has at most one row per key.
 
-    The lookup is counted, and broadcast if it is small. Otherwise only its entries for the most
-    frequent keys of ``rows`` are broadcast, as many as the limit allows, and the other rows are
-    shuffled. None of their keys can then hold more than one part in that limit of all rows.
-    ``how`` is an inner, left, left semi or left anti join. ``size`` stands in for the count, if
-    that is known already or if wide entries should weigh more.
+    The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, except
+    for the rows of oversized keys: those stay where they are, and just their entries are broadcast.
+    ``how`` is an inner, left, left semi or left anti join. ``size`` stands in for the count, if a
+    bound on it is known already or if wide entries should weigh more.
     """
-    limit = max_broadcast_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = max_broadcast_rows(spark)
     if (lookup.count() if size is None else size) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(limit)
-    hot = F.broadcast(materialise(most_frequent.select(*keys)))
+    largest = _oversized(rows, keys, max_group_rows(spark)).orderBy(F.desc("count")).limit(limit)
+    hot = F.broadcast(materialise(largest.select(*keys)))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
     hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    broadcast = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
+    in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
     shuffled = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return broadcast.unionByName(shuffled)
+    return in_place.unionByName(shuffled)
 
 
 def split_by_size(
@@ -34,14 +41,15 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups that fit in a task from those of larger ones, if there are any.
 
-    The check is one pre-aggregated pass over the key columns. It lets ordinary groups take a
-    single shuffle, while only the oversized ones pay for being spread over many tasks.
+    Ordinary groups can then take a single shuffle, while only the oversized ones pay for being
+    spread over many tasks. ``rows`` is read more than once, so it should be cheap to scan.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    oversized = materialise(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if oversized.isEmpty():
+    oversized = materialise(_oversized(rows, keys, limit).select(*keys))
+    count = oversized.count()
+    if count == 0:
         return rows, None
     return (
-        lookup_join(rows, oversized, keys, "left_anti"),
-        lookup_join(rows, oversized, keys, "left_semi"),
+        lookup_join(rows, oversized, keys, "left_anti", count),
+        lookup_join(rows, oversized, keys, "left_semi", count),
     )

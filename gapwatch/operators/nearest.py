@@ -109,7 +109,7 @@ def _cells_within_radius(queries: DataFrame, levels: list[DataFrame], dimensions
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """For each query, the ``count`` nearest points of its ``cell`` within its ``radius``, and ties."""
+    """Each query's ``count`` nearest points in its ``cell`` and ``radius``, with any ties."""
 
     def as_matrix(rows: pa.Table) -> np.ndarray:
         return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)

@@ -24,12 +24,21 @@ _FUNCTIONS = {
 
 @dataclass(frozen=True)
 class Running:
-    """A column ``name``: the ``function`` of ``value`` over all rows so far, in a tie-free order."""
+    """A column ``name``: the ``function`` of ``value`` over a group's rows so far.
+
+    ``order`` must tell the rows apart. The row itself counts unless ``inclusive`` is false.
+    """
 
     name: str
     function: Literal["min", "max", "sum"]
     value: Column
     order: list[Column]
+    inclusive: bool = True
+
+    def within(self, keys: list[str]) -> Column:
+        """The aggregate as a window function over the rows that share the given keys."""
+        aggregate, _ = _FUNCTIONS[self.function]
+        return aggregate(self.value).over(_up_to(keys, self.order, 0 if self.inclusive else -1))
 
 
 def _in_slices(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -73,11 +82,6 @@ def ranked_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def _run_in_one_task(rows: DataFrame, keys: list[str], running: Running) -> DataFrame:
-    aggregate, _ = _FUNCTIONS[running.function]
-    return rows.withColumn(running.name, aggregate(running.value).over(_up_to(keys, running.order)))
-
-
 def _run_in_slices(rows: DataFrame, keys: list[str], running: Running) -> DataFrame:
     aggregate, combine = _FUNCTIONS[running.function]
     sliced = _in_slices(rows, keys, running.order)
@@ -86,10 +90,9 @@ def _run_in_slices(rows: DataFrame, keys: list[str], running: Running) -> DataFr
         .agg(aggregate(running.value).alias("_carried"))
         .withColumn("_carried", aggregate("_carried").over(_up_to(keys, [F.col(_SLICE)], -1)))
     )
-    in_own_slice = aggregate(running.value).over(_up_to([*keys, _SLICE], running.order))
     return (
         lookup_join(sliced, materialise(carried), [*keys, _SLICE])
-        .withColumn(running.name, combine(F.col("_carried"), in_own_slice))
+        .withColumn(running.name, combine(F.col("_carried"), running.within([*keys, _SLICE])))
         .drop(_SLICE, "_carried")
     )
 
@@ -98,7 +101,7 @@ def with_running(rows: DataFrame, keys: list[str], *aggregates: Running) -> Data
     """Add running aggregates per group, one after the other. Only oversized groups are sliced."""
     small, large = split_by_size(rows, keys)
     for running in aggregates:
-        small = _run_in_one_task(small, keys, running)
+        small = small.withColumn(running.name, running.within(keys))
         if large is not None:
             large = _run_in_slices(large, keys, running)
     return small if large is None else small.unionByName(large)

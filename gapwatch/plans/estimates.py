@@ -11,6 +11,7 @@ from gapwatch.functions.clock import utc_date
 from gapwatch.functions.fences import QUARTILES, fence_columns
 from gapwatch.functions.numeric import is_finite
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert
+from gapwatch.operators.totals import rows_of_totals
 from gapwatch.plans.messages import valid_risks
 from gapwatch.schemas import DATE, LONG, schema
 from gapwatch.sources.dataset import load
@@ -83,23 +84,19 @@ def suggest_tolerances(
     alert_shares: Sequence[float] = (0.001, 0.01, 0.05, 0.1, 0.25),
     rank_error: float = 0.0001,
 ) -> DataFrame:
-    """For each share, the tolerance that lets it through and the exact number of alerts it gives."""
+    """For each share, the tolerance that lets it through and the exact number of its alerts."""
     risks = materialise(valid_risks(risk_messages).where(is_finite("risk")).select("risk"))
     tolerances = risks.approxQuantile("risk", [1 - share for share in alert_shares], rank_error)
-    outcomes = [
-        F.struct(
-            F.lit(share).alias("alert_share"),
-            F.lit(tolerance).cast("double").alias("risk_tolerance"),
-            F.count("*").alias("messages"),
-            F.count_if(F.col("risk") > F.lit(tolerance)).alias("alerts"),
-        )
+    outcomes = (
+        {
+            "alert_share": F.lit(share),
+            "risk_tolerance": F.lit(tolerance).cast("double"),
+            "messages": F.count("*"),
+            "alerts": F.count_if(F.col("risk") > F.lit(tolerance)),
+        }
         for share, tolerance in zip_longest(alert_shares, tolerances)
-    ]
-    return (
-        risks.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .where(F.col("messages") > 0)
     )
+    return rows_of_totals(risks, outcomes).where(F.col("messages") > 0)
 
 
 def approx_ttc_fences(spark: SparkSession, data_dir: str) -> DataFrame:

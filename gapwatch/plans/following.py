@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import is_braking_hard, is_under, names_another, speed
-from gapwatch.operators.frames import along_track, previous
+from gapwatch.operators.frames import along_track, each_frame, previous
 from gapwatch.operators.graphs import follow_links
 from gapwatch.operators.joins import lookup_join, split_by_size
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
@@ -57,7 +57,7 @@ def braking_onsets(frames: DataFrame, max_delay: int = 3 * FRAMES_PER_SECOND) ->
             "recording_id",
             F.col("id").alias("leader_id"),
             frame.alias("trigger_frame"),
-            F.explode(F.sequence(frame + 1, frame + max_delay)).alias("frame"),
+            each_frame("frame", 1, max_delay).alias("frame"),
         )
         .groupBy(*SCENE, "leader_id")
         .agg(F.max("trigger_frame").alias("trigger_frame"))
@@ -152,9 +152,8 @@ def find_platoons(frames: DataFrame, max_thw: float = 3.0) -> DataFrame:
     All three are null where the leaders named by the tracker run in a circle.
     """
     follows = (F.col("preceding_id") != 0) & is_under("thw", max_thw)
-    vehicles = frames.select(
-        *SCENE, F.col("id").alias("node"), F.when(follows, F.col("preceding_id")).alias("parent")
-    )
+    leader = F.when(follows, F.col("preceding_id"))
+    vehicles = materialise(frames.select(*SCENE, F.col("id").alias("node"), leader.alias("parent")))
     limit = min(MAX_WALKED_SCENE, max_group_rows(frames.sparkSession))
     ordinary, crowded = split_by_size(vehicles, SCENE, limit)
     platoons = _platoons_by_walking(ordinary)

@@ -12,7 +12,7 @@ from gapwatch.functions.motion import (
     positive_ttc,
     speed,
 )
-from gapwatch.operators.frames import along_track, previous
+from gapwatch.operators.frames import along_track, each_frame, previous
 from gapwatch.operators.proximity import Axis, overlapping_pairs
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING
 from gapwatch.sources.dataset import load_frames
@@ -46,19 +46,18 @@ def find_cut_ins(
     frames: DataFrame, max_thw: float = 2.0, aftermath: int = 3 * FRAMES_PER_SECOND
 ) -> DataFrame:
     """Lane changes close in front of a follower, with its lowest TTC and hardest braking after."""
-    frame = F.col("frame")
     watched = (
         _first_rows_in_new_lane(frames)
         .where(names_another("following_id"))
         .select(
             *SIGHTING,
             F.col("following_id").alias("follower_id"),
-            F.explode(F.sequence(frame, frame + aftermath)).alias("seen_at"),
+            each_frame("frame", 0, aftermath).alias("seen_at"),
         )
     )
     followers = frames.withColumnsRenamed({"id": "follower_id", "frame": "seen_at"})
     is_cut_off = (
-        (F.col("seen_at") == frame)
+        (F.col("seen_at") == F.col("frame"))
         & (F.col("preceding_id") == F.col("id"))
         & is_under("thw", max_thw)
     )

@@ -1,17 +1,22 @@
 """The summary and risk topics: publishing to the first, and what counts as valid on either."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch.functions.clock import seconds_between, utc_date
 from gapwatch.functions.json_messages import decode_messages, decoding_fault, encode_messages
 from gapwatch.functions.numeric import all_of
 from gapwatch.functions.risk import has_no_ttc
+from gapwatch.operators.quantiles import group_quantiles
 from gapwatch.schemas import RISK, SUMMARY
-from gapwatch.sources.dataset import table_path
-from gapwatch.sources.scratch import scratch_path
+from gapwatch.sources.dataset import load, table_path
+from gapwatch.sources.scratch import materialise, scratch_path
 from gapwatch.sources.tables import read_table
 from gapwatch.sources.topics import FolderTopic, Topic
 
+MAX_DELAY_S = 600
+DELAY_QUANTILES = {"median_delay_s": 0.5, "p99_delay_s": 0.99}
+
 
 def publish(spark: SparkSession, summary_name: str, summary_topic: Topic) -> None:
     """The publisher: send every row of the summary table to the topic, on every run."""
@@ -47,8 +52,45 @@ def rejected_messages(summary_messages: DataFrame, risk_messages: DataFrame) ->
     return summaries.union(risks).where(F.col("reason").isNotNull())
 
 
+def is_late() -> Column:
+    """Whether a message has no time of sending, or arrived over ten minutes after it."""
+    return F.col("sent_at").isNull() | (seconds_between("sent_at", "arrived_at") > MAX_DELAY_S)
+
+
+def delivery_health(messages: DataFrame) -> DataFrame:
+    """Per ``topic`` and arrival day: volume, redeliveries, late messages and exact delays."""
+    day = ["topic", "arrival_day"]
+    distinct = materialise(
+        messages.groupBy("topic", "message_id", "sent_at", "arrived_at")
+        .count()
+        .select(
+            "topic",
+            utc_date("arrived_at").alias("arrival_day"),
+            (F.col("count") - 1).alias("redeliveries"),
+            is_late().alias("is_late"),
+            seconds_between("sent_at", "arrived_at").alias("delay"),
+        )
+    )
+    volumes = distinct.groupBy(*day).agg(
+        F.count("*").alias("messages"),
+        F.sum("redeliveries").alias("redeliveries"),
+        F.count_if("is_late").alias("late"),
+    )
+    delays = group_quantiles(distinct.dropna(subset="delay"), day, "delay", DELAY_QUANTILES)
+    return volumes.join(delays.drop("size"), day, "left")
+
+
 def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored summaries to a new topic, and return its messages decoded."""
     topic = FolderTopic(scratch_path(spark))
     publish(spark, table_path(data_dir, "stored_summaries"), topic)
     return decode_messages(topic.read(spark), SUMMARY).select(*SUMMARY.names, "payload")
+
+
+def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably and promptly each topic delivered, day by day."""
+    summaries, risks = (
+        load(spark, data_dir, f"{topic}_messages").withColumn("topic", F.lit(topic))
+        for topic in ("summary", "risk")
+    )
+    return delivery_health(summaries.union(risks))

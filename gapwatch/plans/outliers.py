@@ -1,6 +1,7 @@
 """Studies of outlier removal itself: what it discards, what that hides, and other settings."""
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from gapwatch.functions.risk import is_alert, risk_ratio
 from gapwatch.operators.joins import lookup_join, split_by_size
 from gapwatch.operators.quantiles import quantiles_of_ranked
 from gapwatch.operators.running import ranked_values
+from gapwatch.operators.totals import rows_of_totals
 from gapwatch.plans.summary import is_kept, summarise, summary_figures, with_fate, with_quartiles
 from gapwatch.sources.dataset import load
 from gapwatch.sources.scratch import LoopState, materialise
@@ -60,27 +62,25 @@ def sweep_settings(
 ) -> DataFrame:
     """Kept rows, scored ids and alerts for every pair of settings. Quartiles are found once."""
 
-    def outcome(factor: float, tolerance: float) -> Column:
+    def outcome(factor: float, tolerance: float) -> dict[str, Column]:
         chosen = F.col("factor") == factor
-        return F.struct(
-            F.lit(float(factor)).alias("fence_factor"),
-            F.lit(float(tolerance)).alias("risk_tolerance"),
-            F.coalesce(F.sum(F.when(chosen, F.col("kept"))), F.lit(0)).alias("kept_rows"),
-            F.count_if(chosen & (F.col("min_ttc") != 0)).alias("scored"),
-            F.count_if(chosen & is_alert(tolerance)).alias("alerts"),
-        )
-
-    outcomes = [outcome(factor, tolerance) for factor in factors for tolerance in tolerances]
-    return (
+        return {
+            "fence_factor": F.lit(float(factor)),
+            "risk_tolerance": F.lit(float(tolerance)),
+            "kept_rows": F.zeroifnull(F.sum(F.when(chosen, F.col("kept")))),
+            "scored": F.count_if(chosen & (F.col("min_ttc") != 0)),
+            "alerts": F.count_if(chosen & is_alert(tolerance)),
+        }
+
+    summaries = (
         with_quartiles(tracks)
         .withColumn("factor", F.explode(F.lit(sorted(set(map(float, factors))))))
         .withColumn("fate", reading_fate(F.col("factor")))
         .groupBy("id", "factor")
         .agg(*summary_figures(), F.count_if(is_kept()).alias("kept"))
         .withColumn("risk", risk_ratio())
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
     )
+    return rows_of_totals(summaries, starmap(outcome, product(factors, tolerances)))
 
 
 def _trim_sorted(state: Column, _: Column) -> Column:

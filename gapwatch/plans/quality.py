@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import is_usable
-from gapwatch.functions.numeric import is_finite
+from gapwatch.functions.numeric import all_of, exceeds, is_finite
+from gapwatch.functions.risk import STANDARD_TOLERANCE, risk_ratio
 from gapwatch.operators.frames import along_track, previous
-from gapwatch.schemas import MEASUREMENTS, NEIGHBOURS, SCENE, SIGHTING, TRACK, VEHICLE
+from gapwatch.operators.joins import lookup_join
+from gapwatch.operators.totals import rows_of_totals
+from gapwatch.plans.summary import summarise
+from gapwatch.schemas import MEASUREMENTS, NEIGHBOURS, SCENE, SIGHTING, SUMMARY, TRACK, VEHICLE
 from gapwatch.sources.dataset import load, load_frames
 from gapwatch.sources.scratch import materialise
 
 SAME_LANE_NEIGHBOURS = ["preceding_id", "following_id"]
 LINK_VERDICTS = ["self_links", "dangling", "wrong_lane", "sound"]
+# Means may differ by this much from the order in which rows were added up.
+SUMMATION_ERROR = 1e-9
 
 
 def _vehicle_faults(tracks: DataFrame) -> DataFrame:
@@ -68,24 +74,23 @@ def assess_recordings(tracks: DataFrame, recordings: DataFrame) -> DataFrame:
 def profile_measurements(tracks: DataFrame) -> DataFrame:
     """Counts of NaN, infinite and zero values per measured column, and the finite ones' spread."""
 
-    def profile(name: str) -> Column:
+    def profile(name: str) -> dict[str, Column]:
         value = F.col(name)
         finite = F.when(is_finite(value), value)
         nans = F.count_if(F.isnan(value))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            nans.alias("nan_count"),
-            (F.count("*") - nans - F.count(finite)).alias("infinite_count"),
-            F.count(finite).alias("finite_count"),
-            F.count_if(value == 0).alias("zero_count"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
-            F.stddev_pop(finite).alias("std_value"),
-        )
+        return {
+            "column_name": F.lit(name),
+            "nan_count": nans,
+            "infinite_count": F.count("*") - nans - F.count(finite),
+            "finite_count": F.count(finite),
+            "zero_count": F.count_if(value == 0),
+            "min_value": F.min(finite),
+            "max_value": F.max(finite),
+            "mean_value": F.avg(finite),
+            "std_value": F.stddev_pop(finite),
+        }
 
-    profiles = F.array(*map(profile, MEASUREMENTS))
-    return tracks.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return rows_of_totals(tracks, map(profile, MEASUREMENTS))
 
 
 def audit_links(frames: DataFrame) -> DataFrame:
@@ -93,20 +98,21 @@ def audit_links(frames: DataFrame) -> DataFrame:
 
     The vehicles ahead and behind belong in the same lane, the other six in an adjoining one.
     """
-    links = frames.unpivot([*SIGHTING, "lane_id"], NEIGHBOURS, "link_column", "target")
+    named = frames.withColumns({name: F.nullifzero(name) for name in NEIGHBOURS})
+    links = named.unpivot([*SIGHTING, "lane_id"], NEIGHBOURS, "link_column", "target")
     targets = frames.select(
         *SCENE, F.col("id").alias("target"), F.col("lane_id").alias("target_lane")
     )
-    lanes_apart = F.abs(F.col("lane_id") - F.col("target_lane"))
-    expected_apart = F.when(F.col("link_column").isin(SAME_LANE_NEIGHBOURS), 0).otherwise(1)
+    lanes_apart = F.try_subtract("lane_id", "target_lane")
+    expected = F.when(F.col("link_column").isin(SAME_LANE_NEIGHBOURS), 0).otherwise(1)
     verdict = (
         F.when(F.col("target") == F.col("id"), "self_links")
         .when(F.col("target_lane").isNull(), "dangling")
-        .when(lanes_apart != expected_apart, "wrong_lane")
-        .otherwise("sound")
+        .when(lanes_apart.isin(expected, -expected), "sound")
+        .otherwise("wrong_lane")
     )
     return (
-        links.where(F.col("target") != 0)
+        links.where(F.col("target").isNotNull())
         .join(targets, [*SCENE, "target"], "left")
         .groupBy("recording_id", "link_column")
         .agg(
@@ -116,6 +122,41 @@ def audit_links(frames: DataFrame) -> DataFrame:
     )
 
 
+def find_stale_summaries(stored: DataFrame, tracks: DataFrame, tolerance: float) -> DataFrame:
+    """Ids whose stored summary is ``missing`` or ``outdated``, and whether each version alerts.
+
+    An id is up to date if all of its stored rows have the figures that its tracks now give.
+    """
+
+    def agrees(name: str) -> Column:
+        old, new = F.col(name), F.col(f"now.{name}")
+        return old.eqNullSafe(new) | (F.abs(old - new) <= SUMMATION_ERROR)
+
+    figures = SUMMARY.names[1:]
+    alerts = exceeds(risk_ratio(), tolerance)
+    current = materialise(
+        summarise(tracks).select("id", F.struct(*figures).alias("now"), alerts.alias("alerts_now"))
+    )
+    comparison = (
+        lookup_join(stored, current, ["id"])
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_if(all_of(map(agrees, figures))).alias("right_rows"),
+            F.bool_or(alerts).alias("alerts_as_stored"),
+        )
+    )
+    fault = F.when(F.col("stored_rows").isNull(), "missing").when(
+        F.col("right_rows") < F.col("stored_rows"), "outdated"
+    )
+    return (
+        current.join(comparison, "id", "left")
+        .select("id", fault.alias("fault"), "alerts_as_stored", "alerts_now")
+        .dropna(subset="fault")
+        .fillna(False)
+    )
+
+
 def recording_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, conflicts, non-finite values, tracking gaps and reused ids of each recording."""
     return assess_recordings(load(spark, data_dir, "tracks"), load(spark, data_dir, "recordings"))
@@ -129,3 +170,9 @@ def track_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vehicles named as neighbours exist in that frame, and in the right lane."""
     return audit_links(load_frames(spark, data_dir, *NEIGHBOURS, "lane_id"))
+
+
+def stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose stored summary no longer matches their tracks, and what that does to alerts."""
+    stored, tracks = load(spark, data_dir, "stored_summaries"), load(spark, data_dir, "tracks")
+    return find_stale_summaries(stored, tracks, STANDARD_TOLERANCE)

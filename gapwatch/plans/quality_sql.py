@@ -1,7 +1,7 @@
 """The results of ``quality`` in plain DuckDB SQL."""
 
-from gapwatch.plans.common_sql import FRAMES, TRACK_COLUMNS, USABLE
-from gapwatch.schemas import MEASUREMENTS, NEIGHBOURS
+from gapwatch.plans.common_sql import FRAMES, TRACK_COLUMNS, USABLE, summaries
+from gapwatch.schemas import MEASUREMENTS, NEIGHBOURS, SUMMARY
 
 RECORDING_QUALITY_REPORT = f"""
 WITH sightings AS (
@@ -48,3 +48,17 @@ SELECT recording_id, link_column, count(*) AS links,
        count(*) FILTER (verdict = 'sound') AS sound
 FROM judged GROUP BY ALL
 """
+
+_AGREES = " AND ".join(
+    f"coalesce(s.{name} = n.{name} OR abs(s.{name} - n.{name}) <= 1e-9, false)"
+    for name in SUMMARY.names[1:]
+)
+_ALERTS = "coalesce(nullif(abs(average_velocity / nullif(min_ttc, 0)), 'NaN'::DOUBLE) > 1, false)"
+
+STALE_SUMMARIES = f"""
+SELECT n.id, if(count(s.id) = 0, 'missing', 'outdated') AS fault,
+       coalesce(bool_or(s.alerts), false) AS alerts_as_stored, n.alerts AS alerts_now
+FROM (SELECT *, {_ALERTS} AS alerts FROM {summaries()}) n
+LEFT JOIN (SELECT *, {_ALERTS} AS alerts FROM stored_summaries) s ON s.id = n.id
+GROUP BY n.id, n.alerts HAVING NOT bool_and({_AGREES})
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.numeric import quantile_of_sorted
-from gapwatch.operators.frames import along_track, track_window
+from gapwatch.operators.frames import along_track, frames_ahead, track_window
 from gapwatch.operators.graphs import follow_links
 from gapwatch.operators.joins import lookup_join
 from gapwatch.operators.leaders import with_leaders
@@ -17,17 +17,16 @@ INTERPOLATED = ["x", "y", "x_velocity", "x_acceleration"]
 
 def fill_gaps(frames: DataFrame, max_missing: int = FRAMES_PER_SECOND) -> DataFrame:
     """Add the frames of short dropouts, ``filled`` in on a straight line in the earlier lane."""
-    following = F.lead(F.struct("frame", *INTERPOLATED)).over(track_window())
-    span = F.col("next.frame") - F.col("frame")
+    ahead = {"next": F.lead(F.struct(*INTERPOLATED)).over(track_window()), "span": frames_ahead()}
+    step, span = F.col("step"), F.col("span")
     missing = F.when(span <= max_missing + 1, span - 1).otherwise(0)
-    step = F.col("step")
 
     def between(name: str) -> Column:
         start, end = F.col(name), F.col("next")[name]
         return F.when(step == 0, start).otherwise(start + (end - start) * step / span).alias(name)
 
     return (
-        along_track(frames, {"next": following}, after=max_missing + 1)
+        along_track(frames, ahead, after=max_missing + 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), missing)))
         .select(
             *VEHICLE,
@@ -63,7 +62,7 @@ def smooth(frames: DataFrame, reach: int = 2) -> DataFrame:
 def check_leaders(frames: DataFrame) -> DataFrame:
     """Leader, gap and TTC from positions, and whether the tracker named the same leader."""
     agrees = F.col("preceding_id") == F.zeroifnull("leader_id")
-    return with_leaders(frames).select(
+    return with_leaders(materialise(frames)).select(
         *SIGHTING, "leader_id", "gap", "rebuilt_ttc", agrees.alias("leader_agrees")
     )
 
@@ -71,7 +70,8 @@ def check_leaders(frames: DataFrame) -> DataFrame:
 def _continuations(fragments: DataFrame, max_gap: int, tolerance: float) -> DataFrame:
     """Pairs of a fragment (``parent``) and one (``node``) that starts where it was heading.
 
-    Each end is projected over the possible gaps and looked up in a grid of the starts.
+    Each end is projected over the possible gaps and looked up in a grid of the starts. Of several
+    identical ends or starts only the smallest id can win a match, so the others do not compete.
     """
     cell_size = 4 * tolerance
 
@@ -81,16 +81,22 @@ def _continuations(fragments: DataFrame, max_gap: int, tolerance: float) -> Data
     def cells_near(name: str) -> Column:
         return F.explode(F.sequence(cell(name, -tolerance), cell(name, tolerance)))
 
-    starts = fragments.select("recording_id", F.col("id").alias("node"), "first.*").withColumns(
-        {"x_cell": cell("x"), "y_cell": cell("y")}
+    def distinct(row: str, name: str) -> DataFrame:
+        return fragments.groupBy("recording_id", row).agg(F.min("id").alias(name))
+
+    starts = (
+        distinct("first", "node")
+        .select("recording_id", "node", "first.*")
+        .withColumns({"x_cell": cell("x"), "y_cell": cell("y")})
     )
     travelled = F.col("last.x_velocity") * F.col("gap") / FRAMES_PER_SECOND
     ends = (
-        fragments.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
+        distinct("last", "parent")
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
         .select(
             "recording_id",
-            F.col("id").alias("parent"),
-            (F.col("last.frame") + F.col("gap")).alias("frame"),
+            "parent",
+            F.try_add("last.frame", "gap").alias("frame"),
             (F.col("last.x") + travelled).alias("expected_x"),
             F.col("last.y").alias("expected_y"),
         )

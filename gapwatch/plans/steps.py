@@ -1,4 +1,4 @@
-"""The way from CSV lines to alerts, one step at a time, for finding out where a vehicle was lost."""
+"""The way from CSV lines to alerts, one step at a time, to find out where a vehicle was lost."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

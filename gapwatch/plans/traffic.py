@@ -1,14 +1,19 @@
-"""Plain descriptions of traffic, without outlier removal: trips, trajectories and flow."""
+"""Plain descriptions of traffic, without outlier removal: trips, trajectories, flow and jams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.clock import SECONDS_PER_HOUR
-from gapwatch.functions.motion import forward_acceleration, is_critical, speed
-from gapwatch.functions.numeric import share
-from gapwatch.operators.frames import frame_block
-from gapwatch.schemas import FRAMES_PER_SECOND, VEHICLE
+from gapwatch.functions.motion import centre, forward_acceleration, is_critical, speed
+from gapwatch.functions.numeric import share, weighted_mean
+from gapwatch.operators.frames import along_track, frame_block, previous
+from gapwatch.operators.graphs import connected_components
+from gapwatch.operators.running import Running, with_running
+from gapwatch.schemas import FRAMES_PER_SECOND, SIGHTING, VEHICLE
 from gapwatch.sources.dataset import load_frames
+from gapwatch.sources.scratch import materialise
 
 METRES_PER_KM = 1000
 # The lists of a trajectory record, and the track column that each one holds.
@@ -79,6 +84,65 @@ def measure_flow(frames: DataFrame, cell_seconds: int = 10, cell_metres: int = 1
     )
 
 
+def find_jams(flow: DataFrame, max_speed: float = 15.0) -> DataFrame:
+    """Join the slow cells of ``measure_flow`` that share a side, in time or along the lane.
+
+    One row per jam, named by its first cell, with its extent and how dense and critical it was.
+    """
+    lane, place = ["recording_id", "lane_id"], ["time_cell", "road_cell"]
+
+    def shifted(*steps: int) -> Column:
+        return F.struct(*(F.try_add(n, F.lit(step)).alias(n) for n, step in zip(place, steps)))
+
+    cells = flow.withColumn("node", shifted(0, 0))
+    slow = materialise(cells.where(F.col("mean_speed") < max_speed))
+    sides = slow.select(
+        *lane, F.col("node").alias("a"), F.explode(F.array(shifted(1, 0), shifted(0, 1))).alias("b")
+    ).join(slow.withColumnRenamed("node", "b"), [*lane, "b"], "left_semi")
+    return (
+        slow.join(connected_components(sides, lane), [*lane, "node"], "left")
+        .withColumn("origin", F.coalesce("component", "node"))
+        .groupBy(*lane, *(F.col("origin")[name].alias(f"first_{name}") for name in place))
+        .agg(
+            F.max("time_cell").alias("last_time_cell"),
+            F.min("road_cell").alias("lowest_road_cell"),
+            F.max("road_cell").alias("highest_road_cell"),
+            F.count("*").alias("cells"),
+            F.max("density_per_km").alias("peak_density_per_km"),
+            weighted_mean("mean_speed", "density_per_km").alias("mean_speed"),
+            weighted_mean("critical_share", "density_per_km").alias("critical_share"),
+        )
+    )
+
+
+def pass_detectors(frames: DataFrame, positions: Sequence[float] = (50, 150, 250)) -> DataFrame:
+    """What induction loops at the given x would record: each passage, its speed and its headway.
+
+    A vehicle passes when its centre crosses the line between two consecutive frames. The time is
+    interpolated, in seconds from the recording's start, and the headway runs from the passage
+    before it in the same lane.
+    """
+    line, was_at, now_at = F.col("detector_x"), F.col("was_at"), centre()
+    overshoot = (now_at - line) / (now_at - was_at)
+    passages = materialise(
+        along_track(frames, {"was_at": previous(centre())}, before=1)
+        .withColumn("detector_x", F.explode(F.lit([float(x) for x in positions])))
+        .where((was_at < line) != (now_at < line))
+        .select(
+            *SIGHTING,
+            "lane_id",
+            "detector_x",
+            ((F.col("frame") - overshoot) / FRAMES_PER_SECOND).alias("passed_s"),
+            speed().alias("speed"),
+        )
+    )
+    time = F.col("passed_s")
+    in_order = [time, F.col("id"), F.col("frame")]
+    earlier = Running("earlier_s", "max", time, in_order, inclusive=False)
+    timed = with_running(passages, ["recording_id", "lane_id", "detector_x"], earlier)
+    return timed.select(*passages.columns, (time - F.col("earlier_s")).alias("headway_s"))
+
+
 def vehicle_speed_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's time in view, top speed, average speed and average acceleration."""
     return describe_trips(load_frames(spark, data_dir, "x_velocity", "x_acceleration"))
@@ -92,3 +156,13 @@ def assemble_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_flow_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow, density and mean speed per lane, over cells of 10 seconds by 100 metres."""
     return measure_flow(load_frames(spark, data_dir, "x", "x_velocity", "ttc", "lane_id"))
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connected stretch of time and road in which a lane moved at under 15 metres a second."""
+    return find_jams(lane_flow_density(spark, data_dir))
+
+
+def detector_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages and headways at virtual detectors, comparable with roadside induction loops."""
+    return pass_detectors(load_frames(spark, data_dir, "x", "width", "x_velocity", "lane_id"))

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gapwatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.gapwatch.maxBroadcastRows"
+TABLE_BUCKETS = "spark.gapwatch.tableBuckets"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a narrow lookup table that are sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many folders a new table for upserts is split; more make each upsert smaller."""
+    return int(spark.conf.get(TABLE_BUCKETS, "256"))

@@ -2,7 +2,8 @@
 
 A table is named by a path (anything with a slash) or by a catalog name. Appends and merges are
 first written in full to a hidden folder of the table and then applied. A job that stops halfway
-finds the staged change again and applies it, instead of computing it twice.
+finds the staged change again and applies it, instead of computing it twice. A run removes only
+the staging folders that it wrote itself.
 """
 
 import uuid
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 from gapwatch.functions.clock import SECONDS_PER_DAY, period_number
 from gapwatch.operators.joins import lookup_join
 from gapwatch.schemas import INT, schema, types_of
+from gapwatch.settings import table_buckets
 from gapwatch.sources.storage import StoragePath
 
-BUCKETS = 256
 _COMPLETE = "_COMPLETE"
 
 
@@ -76,19 +77,15 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace all of its rows."""
         require_replaceable(self._folder)
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(str(self._folder))
-        self._announce()
+        self._overwrite(self._writer(rows), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for, and leave the others alone."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self._folder))
-        self._announce()
+        self._overwrite(self._writer(rows), "dynamic")
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows, unless a change with this id has been applied before."""
-        self._change_once(change_id, lambda: rows, self._move_in)
+        self._change_once("appends", change_id, lambda: rows, self._move_in)
 
     def _scan(self, folder: StoragePath) -> DataFrame:
         return self._spark.read.schema(self._stored_columns).parquet(str(folder))
@@ -103,6 +100,10 @@ class Table:
         # Rebalancing gives small folders one file each and spreads a large one over many tasks.
         return rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
 
+    def _overwrite(self, writer: DataFrameWriter, extent: str) -> None:
+        writer.option("partitionOverwriteMode", extent).mode("overwrite").parquet(str(self._folder))
+        self._announce()
+
     def _announce(self) -> None:
         """Bring the catalog's entry up to date with the files."""
         if self._catalog_name is None:
@@ -118,27 +119,41 @@ class Table:
             self._spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", names)
         self._spark.catalog.refreshTable(self._catalog_name)
 
-    def _staged(self, change_id: str) -> StoragePath:
-        return self._folder / f"_staged/{change_id}"
-
     def _receipt(self, change_id: str) -> StoragePath:
         return self._folder / f"_applied/{change_id}"
 
+    def _record(self, change_id: str) -> None:
+        self._receipt(change_id).touch()
+
+    def _unfinished(self, kind: str) -> dict[str, StoragePath]:
+        """The changes of one kind that were staged in full but have no receipt, by change id."""
+        staging = self._folder / f"_{kind}"
+        attempts = ((name.rpartition(".")[0], staging / name) for name in staging.names())
+        return {
+            change_id: staged
+            for change_id, staged in attempts
+            if (staged / _COMPLETE).exists() and not self._receipt(change_id).exists()
+        }
+
     def _change_once(
-        self, change_id: str, compute: Callable[[], DataFrame], apply: Callable[[StoragePath], None]
+        self,
+        kind: str,
+        change_id: str,
+        compute: Callable[[], DataFrame],
+        apply: Callable[[StoragePath], None],
     ) -> None:
-        receipt, staged = self._receipt(change_id), self._staged(change_id)
-        if receipt.exists():
+        if self._receipt(change_id).exists():
+            return
+        if left_behind := self._unfinished(kind).get(change_id):
+            apply(left_behind)
+            self._record(change_id)
             return
-        left_by_earlier_run = staged.exists()
-        if not (staged / _COMPLETE).exists():
-            writer = self._writer(compute()).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(str(staged))
-            (staged / _COMPLETE).touch()
+        staged = self._folder / f"_{kind}/{change_id}.{uuid.uuid4().hex}"
+        self._writer(compute()).parquet(str(staged))
+        (staged / _COMPLETE).touch()
         apply(staged)
-        receipt.touch()
-        if not left_by_earlier_run:
-            staged.remove()
+        self._record(change_id)
+        staged.remove()
 
     def _move_in(self, staged: StoragePath) -> None:
         for file in list(staged.data_files()):
@@ -150,13 +165,16 @@ class MergeTable(Table):
     """A table for upserts by one writer at a time, which rewrite only the folders they touch.
 
     ``locality`` is an integer that rows changing together tend to share, such as a range of ids
-    or a day. It must follow from the merge key. Its remainder picks one of ``BUCKETS`` folders.
+    or a day. It must follow from the merge key. Its remainder picks one of a number of folders
+    that is fixed when the table is created.
     """
 
     def __init__(self, spark: SparkSession, name: str, columns: StructType, locality: Column):
         super().__init__(spark, name, columns, ["bucket"])
         self._stored_columns = schema(**types_of(columns), bucket=INT)
-        self._bucket = F.pmod(locality, F.lit(BUCKETS)).cast("int")
+        recorded = (self._folder / "_buckets").names()
+        self._buckets = int(recorded[0]) if recorded else table_buckets(spark)
+        self._bucket = F.pmod(locality, F.lit(self._buckets)).cast("int")
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the folders that ``rows`` belong in."""
@@ -176,6 +194,7 @@ class MergeTable(Table):
         """
         self.recover()
         self._change_once(
+            "merges",
             change_id or uuid.uuid4().hex,
             lambda: combine(self.read_near(changes), changes),
             self._copy_in,
@@ -193,17 +212,19 @@ class MergeTable(Table):
     def recover(self) -> None:
         """Create the table if needed, and finish any merge that stopped while being applied."""
         self.create()
-        for change_id in (self._folder / "_staged").names():
-            staged, receipt = self._staged(change_id), self._receipt(change_id)
-            if (staged / _COMPLETE).exists() and not receipt.exists():
-                self._copy_in(staged)
-                receipt.touch()
+        for change_id, staged in self._unfinished("merges").items():
+            self._copy_in(staged)
+            self._record(change_id)
+
+    def _announce(self) -> None:
+        (self._folder / f"_buckets/{self._buckets}").touch()
+        super()._announce()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return super()._as_stored(rows).withColumn("bucket", self._bucket)
 
     def _copy_in(self, staged: StoragePath) -> None:
-        self.replace_partitions(self._scan(staged))
+        self._overwrite(self._scan(staged).write.partitionBy("bucket"), "dynamic")
 
 
 def id_range() -> Column:

@@ -74,7 +74,8 @@ def start_dead_letters(
 
 def score_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job over the summary topic, and return the risk topic it fills, decoded."""
-    summaries, risks = recorded_topic(data_dir, "summary_messages"), FolderTopic(scratch_path(spark))
+    summaries = recorded_topic(data_dir, "summary_messages")
+    risks = FolderTopic(scratch_path(spark))
     start_scoring(spark, summaries, risks, scratch_path(spark)).awaitTermination()
     return valid_risks(risks.read(spark)).select(*RISK.names)
 

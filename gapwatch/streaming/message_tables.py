@@ -12,7 +12,17 @@ from gapwatch.functions.clock import utc_date
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert
 from gapwatch.plans.messages import decoded_summaries, valid_risks
 from gapwatch.plans.scoring import alerts_above
-from gapwatch.schemas import ALERT, BOOLEAN, DATE, DOUBLE, LONG, SUMMARY, TIMESTAMP, schema, types_of
+from gapwatch.schemas import (
+    ALERT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    LONG,
+    SUMMARY,
+    TIMESTAMP,
+    schema,
+    types_of,
+)
 from gapwatch.sources.replay import recorded_topic
 from gapwatch.sources.scratch import scratch_path
 from gapwatch.sources.tables import MergeTable, Table, id_range, read_table

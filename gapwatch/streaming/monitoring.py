@@ -13,7 +13,7 @@ from gapwatch.functions.clock import SECONDS_PER_DAY, hour_start, period_number,
 from gapwatch.functions.numeric import is_finite, weighted_mean
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable
 from gapwatch.operators.running import Running, with_running
-from gapwatch.plans.messages import decoded_summaries, valid_risks
+from gapwatch.plans.messages import decoded_summaries, is_late, valid_risks
 from gapwatch.schemas import DOUBLE, LONG, RISK, TIMESTAMP, schema, types_of
 from gapwatch.sources.replay import replay
 from gapwatch.sources.scratch import scratch_path
@@ -21,7 +21,6 @@ from gapwatch.sources.tables import MergeTable, Table, day_of, id_range, read_ta
 from gapwatch.sources.topics import FolderTopic, Topic
 from gapwatch.streaming.runner import start_batches
 
-MAX_DELAY_S = 600
 MAX_PAUSE_S = 600
 MAX_SCORING_LAG_S = 600
 # How far a topic may stray from the order of arrival; message ids are remembered this long.
@@ -44,10 +43,6 @@ def _first_deliveries(messages: DataFrame) -> DataFrame:
     return watermarked.dropDuplicates(["message_id", "arrived_at"])
 
 
-def _is_late() -> Column:
-    return F.col("sent_at").isNull() | (seconds_between("sent_at", "arrived_at") > MAX_DELAY_S)
-
-
 def _add_to_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)
@@ -77,8 +72,8 @@ def start_hourly_risk(
     late.create()
 
     def count(batch: DataFrame, change_id: str) -> None:
-        late.append(batch.where(_is_late()), change_id)
-        on_time = batch.where(~_is_late()).select(
+        late.append(batch.where(is_late()), change_id)
+        on_time = batch.where(~is_late()).select(
             hour_start("sent_at").alias("window_start"),
             F.lit(1).alias("messages"),
             is_alert(tolerance).cast("long").alias("alerts"),
@@ -136,7 +131,7 @@ def start_alert_sessions(
         singles = batch.select("id", "sent_at", "sent_at", F.lit(1), "risk").toDF(*SESSION.names)
         table.merge(singles, _extend_sessions, change_id)
 
-    alerts = valid_risks(risk_topic.read_stream(spark)).where(is_alert(tolerance) & ~_is_late())
+    alerts = valid_risks(risk_topic.read_stream(spark)).where(is_alert(tolerance) & ~is_late())
     return start_batches(_first_deliveries(alerts), merge, checkpoint, interval)
 
 

@@ -46,10 +46,11 @@ def write_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alerts table that a stream from each of the two topics appends to at the same time."""
     alerts = scratch_path(spark)
-    starters = {"risk_messages": start_alerting, "summary_messages": start_direct_alerting}
+    risks = recorded_topic(data_dir, "risk_messages")
+    summaries = recorded_topic(data_dir, "summary_messages")
     jobs = [
-        begin(spark, recorded_topic(data_dir, name), alerts, STANDARD_TOLERANCE, scratch_path(spark))
-        for name, begin in starters.items()
+        start_alerting(spark, risks, alerts, STANDARD_TOLERANCE, scratch_path(spark)),
+        start_direct_alerting(spark, summaries, alerts, STANDARD_TOLERANCE, scratch_path(spark)),
     ]
     for job in jobs:
         job.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapwatch.functions.clock import MICROS_PER_SECOND, seconds_between
+from gapwatch.functions.clock import frame_time, seconds_between
 from gapwatch.functions.motion import is_critical, speed
 from gapwatch.functions.numeric import is_finite, weighted_mean
 from gapwatch.operators.frames import along_track, track_window
@@ -111,9 +111,9 @@ def start_warnings(
     warnings.create()
 
     def keep_earliest(stored: DataFrame, stretches: DataFrame) -> DataFrame:
-        nearby = lookup_join(log.read_near(stretches), stretches, VEHICLE).where(
-            F.col("frame").between(F.col("first") - WARNING_FRAMES, F.col("last") + WARNING_FRAMES)
-        )
+        outside = F.greatest(F.try_subtract("first", "frame"), F.try_subtract("frame", "last"))
+        history = lookup_join(log.read_near(stretches), stretches, VEHICLE)
+        nearby = history.where(outside < WARNING_FRAMES)
         return (
             stored.unionByName(completed_runs(nearby))
             .groupBy(*VEHICLE)
@@ -133,10 +133,9 @@ def start_warnings(
 def lane_speeds(tracks: DataFrame, recordings: DataFrame) -> DataFrame:
     """Figures per site and lane in one-minute windows every half minute, over timely rows."""
     starts = recordings.select("recording_id", "site_id", "started_at").dropna()
-    elapsed = F.col("frame") * (MICROS_PER_SECOND // FRAMES_PER_SECOND)
     return (
         lookup_join(tracks.where(is_finite("x_velocity")), starts, ["recording_id"])
-        .withColumn("seen_at", F.timestamp_micros(F.unix_micros("started_at") + elapsed))
+        .withColumn("seen_at", frame_time())
         .where(seconds_between("seen_at", "loaded_at") <= MAX_LOAD_DELAY_S)
         .groupBy("site_id", "lane_id", F.window("seen_at", "60 seconds", "30 seconds"))
         .agg(

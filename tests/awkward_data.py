@@ -3,6 +3,7 @@
 All of its corrupted lines and payloads are deliberate.
 """
 
+import itertools
 import json
 import math
 import random
@@ -96,11 +97,25 @@ def _messages(rng: random.Random, names: list[str]) -> list[tuple]:
         payload = rng.choice([text] * 30 + [None, "", "[]", text[:-1], text.replace('"', "'")])
         arrival = rng.randrange(50) * 300 + rng.choice([0, 0, 0, 0.25])
         delay = rng.choice([0, 0, 0, 300, 600, 600.001, -200_000, None])
-        rows.append((message_id, None if delay is None else at(arrival - delay), at(arrival), payload))
+        sent_at = None if delay is None else at(arrival - delay)
+        rows.append((message_id, sent_at, at(arrival), payload))
     return rows + rng.choices(rows, k=60)
 
 
-def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
+def _extremes(rng: random.Random) -> list[dict]:
+    """Rows at the ends of the number ranges: valid for ingestion, but apt to overflow."""
+    integers, doubles = [-(2**63), 2**63 - 1], [-1.7e308, -1e200, 5e-324, 1e155, 1.7e308]
+    rows = []
+    for recording_id, first in itertools.product([10, 11, *integers], [-(2**63), 1, 2**63 - 14]):
+        for vehicle, frame in itertools.product([1, 2, *integers], range(first, first + 14)):
+            row = _sighting(rng, recording_id, vehicle, frame)
+            row |= {name: rng.choice(doubles) for name in rng.sample(MEASUREMENTS, 3)}
+            row |= {name: rng.choice(integers) for name in rng.sample([*NEIGHBOURS, "lane_id"], 4)}
+            rows.append(row)
+    return rows
+
+
+def write_awkward_dataset(folder: Path, seed: int = 1, with_extremes: bool = False) -> str:
     rng = random.Random(seed)
     recordings = [
         (10, 101, at(0), " Rain "),
@@ -110,12 +125,12 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         (77, 102, at(0), "fog"),
     ]
     verdicts = [
-        (review_id, rng.choice([10, 11, 99]), rng.choice(IDS), rng.choice([True, False, None]), None)
-        for review_id in range(40)
+        (number, rng.choice([10, 11, 99]), rng.choice(IDS), rng.choice([True, False, None]), None)
+        for number in range(40)
     ]
     return write_dataset(
         folder,
-        tracks=_tracks(rng),
+        tracks=_tracks(rng) + (_extremes(rng) if with_extremes else []),
         track_lines=_lines(rng),
         stored_summaries=[_figures(rng, SUMMARY.names) | {"id": n % 70} for n in range(200)],
         summary_messages=_messages(rng, SUMMARY.names),

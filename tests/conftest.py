@@ -1,6 +1,7 @@
 """Fixtures: one local Spark session, the sample datasets, and lowered size limits."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from gapwatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from gapwatch.sources.scratch import scratch_scope
 from tests.awkward_data import write_awkward_dataset
-from tests.helpers import write_dataset
+from tests.helpers import configured, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -59,13 +63,11 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def limits(spark):
-    """A function that lowers the size limits, so that small inputs take the routes for huge ones."""
+    """A function that lowers the size limits, so that small inputs are treated as huge ones."""
 
     def lower(group_rows=None, broadcast_rows=None):
-        for setting, value in ((MAX_GROUP_ROWS, group_rows), (MAX_BROADCAST_ROWS, broadcast_rows)):
-            if value is not None:
-                spark.conf.set(setting, value)
+        settings = {MAX_GROUP_ROWS: group_rows, MAX_BROADCAST_ROWS: broadcast_rows}
+        changes.enter_context(configured(spark, settings))
 
-    yield lower
-    spark.conf.unset(MAX_GROUP_ROWS)
-    spark.conf.unset(MAX_BROADCAST_ROWS)
+    with ExitStack() as changes:
+        yield lower

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -34,6 +35,22 @@ def stop_at(owner: type, method: str, call: int = 1):
     return mock.patch.object(owner, method, interrupted)
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    """A context in which session settings are changed; a value of None leaves one alone."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            if value is not None:
+                spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
 def at(seconds: float) -> datetime:
     """A time shortly before midnight, plus some seconds."""
     return START + timedelta(seconds=seconds)
@@ -105,8 +122,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """Compare column names, column types and rows with those of a DuckDB statement."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, statement)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(result, expected)
+    assert _columns(actual) == _columns(expected)
+    assert_same_rows(actual, expected)

@@ -32,7 +32,7 @@ REJECTED = [
     (csv_line(x='"1', y='2"'), "too_few_fields", None),
     (csv_line(x='"1'), "too_few_fields", None),
     (",".join(TRACK.names), "bad_value", 0),
-    ("﻿" + csv_line(), "bad_value", 0),
+    ("\ufeff" + csv_line(), "bad_value", 0),
     (csv_line(id="7.0", y="abc"), "bad_value", 1),
     (csv_line(id=2**63), "bad_value", 1),
     (csv_line(id="٧"), "bad_value", 1),

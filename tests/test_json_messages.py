@@ -82,7 +82,8 @@ def test_randomly_damaged_payloads(spark):
         payload = rng.choice(seeds)
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(payload) + 1)
-            payload = payload[:place] + rng.choice(insertions) + payload[place + rng.randint(0, 2) :]
+            rest = payload[place + rng.randint(0, 2) :]
+            payload = payload[:place] + rng.choice(insertions) + rest
         payloads.append(payload)
     assert_decodes_like_python(spark, payloads)
 

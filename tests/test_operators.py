@@ -35,8 +35,9 @@ def skewed(spark, rng):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_too_large_to_broadcast(spark, skewed, limits, how):
-    limits(broadcast_rows=3)
+@pytest.mark.parametrize("group_rows", [None, 5], ids=["no hot keys", "too many hot keys"])
+def test_lookup_too_large_to_broadcast(spark, skewed, limits, how, group_rows):
+    limits(group_rows=group_rows, broadcast_rows=3)
     lookup = spark.range(1, 60, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
@@ -119,9 +120,9 @@ def test_links_are_followed_down_long_chains_and_out_of_cycles(spark):
     )
 
 
-@pytest.mark.parametrize("group_rows", [None, 5])
-def test_components_of_a_shuffled_path_a_hub_and_a_pair(spark, rng, limits, group_rows):
-    limits(group_rows=group_rows)
+@pytest.mark.parametrize("limit", [None, 50], ids=["broadcast", "shuffled"])
+def test_components_of_a_shuffled_path_a_hub_and_a_pair(spark, rng, limits, limit):
+    limits(group_rows=limit, broadcast_rows=limit)
     path = rng.sample(range(200), 200)
     hub = [(1, 900, spoke) for spoke in range(500, 600)]
     edges = [(1, a, b) for a, b in itertools.pairwise(path)] + hub * 2 + [(2, 900, 3)]

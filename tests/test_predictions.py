@@ -61,9 +61,9 @@ def test_without_another_fold_nothing_is_learned(spark):
     assert forecast and all(row.predicted_x == row.baseline_x for row in forecast)
 
 
-@pytest.mark.parametrize("frames_seen", [11, 12, 30])
-def test_a_few_identical_examples_are_enough_for_a_forecast(spark, frames_seen):
-    rows = [track_row(recording_id=r, frame=n, x=5.0 * n) for r in (1, 2) for n in range(frames_seen)]
+@pytest.mark.parametrize("length", [11, 12, 30])
+def test_a_few_identical_examples_are_enough_for_a_forecast(spark, length):
+    rows = [track_row(recording_id=r, frame=n, x=5.0 * n) for r in (1, 2) for n in range(length)]
     forecast = forecasts.forecast_positions(frame_of(spark, rows)).collect()
     assert [row.predicted_x for row in forecast] == pytest.approx([r.actual_x for r in forecast])
 

@@ -1,30 +1,56 @@
 """Every query that plain SQL can state returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gapwatch.catalogue import named_queries, plain_sql
-from tests.helpers import assert_matches_sql
+from gapwatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from gapwatch.sources.scratch import scratch_scope
+from tests.awkward_data import write_awkward_dataset
+from tests.helpers import assert_matches_sql, configured
+
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+SITUATIONS = {
+    "sample data": ("data_dir", {}),
+    "awkward data": ("awkward_dir", {}),
+    "groups and lookups count as huge": ("awkward_dir", {MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 2}),
+    "empty tables": ("empty_dir", {}),
+}
+
+
+def run_side_by_side(spark, data_dir: str, names) -> dict:
+    """Finished futures of the results. Small queries mostly wait, so several run at once."""
+
+    def run(name: str):
+        with scratch_scope(spark):
+            return QUERIES[name](spark, data_dir).toArrow()
 
-STATED = {name: query for name, query in named_queries().items() if plain_sql(query)}
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-@each_query
-def test_on_sample_data(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query))
+@pytest.fixture(scope="module", params=SITUATIONS)
+def situation(request, spark):
+    dataset, settings = SITUATIONS[request.param]
+    folder = request.getfixturevalue(dataset)
+    with configured(spark, settings):
+        return folder, run_side_by_side(spark, folder, STATED)
 
 
-@each_query
-def test_on_awkward_data(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, plain_sql(query))
+@pytest.fixture(scope="module")
+def on_extreme_numbers(spark, tmp_path_factory):
+    folder = write_awkward_dataset(tmp_path_factory.mktemp("extreme"), with_extremes=True)
+    return run_side_by_side(spark, folder, QUERIES)
 
 
-@each_query
-def test_when_groups_and_lookups_count_as_huge(spark, awkward_dir, limits, query):
-    limits(group_rows=6, broadcast_rows=2)
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, plain_sql(query))
+@pytest.mark.parametrize("name", STATED)
+def test_result_equals_plain_sql(situation, name):
+    folder, results = situation
+    assert_matches_sql(results[name].result(), folder, plain_sql(QUERIES[name]))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, plain_sql(query))
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_number_is_large_enough_to_stop_a_query(on_extreme_numbers, name):
+    assert on_extreme_numbers[name].result().num_rows > 0

@@ -36,7 +36,8 @@ def assert_kinematics_agree(rows: pd.DataFrame) -> None:
 
 def test_every_frame_is_kept_and_no_lane_has_overlaps(spark, any_dir):
     result = reconstruct_trajectories(spark, any_dir)
-    assert_matches_sql(result.select(*SIGHTING), any_dir, f"SELECT {', '.join(SIGHTING)} FROM {FRAMES}")
+    all_frames = f"SELECT recording_id, id, frame FROM {FRAMES}"
+    assert_matches_sql(result.select(*SIGHTING), any_dir, all_frames)
     rows = in_order(result)
     assert np.isfinite(rows[["x", "y", "x_velocity", "x_acceleration", "ttc"]]).all(axis=None)
     assert overlapping(rows, [*SCENE, "lane_id"], ("x", "width")).empty
@@ -64,7 +65,7 @@ def noisy_trip(first_frame: int) -> tuple[list[dict], pd.DataFrame]:
     seen = truth + generator.normal(size=truth.shape) * [0.1, 0.05, 0.1]
     seen.loc[[0, 100], "x"] += 20
     seen.loc[[150, 299], "x_velocity"] *= 2
-    rows = [track_row(frame=first_frame + n, **row) for n, row in enumerate(seen.to_dict("records"))]
+    rows = [track_row(frame=first_frame + n, **row) for n, row in seen.iterrows()]
     return rows, truth
 
 

@@ -51,12 +51,13 @@ class Rehearsal:
     def topic(self, table: str, order: str | None = None) -> FolderTopic:
         return FolderTopic(self.feed(table, order))
 
-    def run(self, job, *arguments, crash_at=(StoragePath, "touch", 2)) -> None:
+    def run(self, job, *arguments, crash_at=(Table, "_record")) -> None:
         """By default the crash comes when a change has been applied but not yet recorded."""
         for step in range(INSTALMENTS):
             for table, rows in self._inputs.items():
                 size = len(rows) // INSTALMENTS + 1
-                pq.write_table(rows.slice(step * size, size), self.folder / table / f"{step}.parquet")
+                file = self.folder / table / f"{step}.parquet"
+                pq.write_table(rows.slice(step * size, size), file)
             if step == 1 and crash_at:
                 with pytest.raises(StreamingQueryException, match="Stopped"), stop_at(*crash_at):
                     job(self.spark, *arguments, self.checkpoint).awaitTermination()
@@ -122,7 +123,7 @@ def test_current_risk(stage):
     stage.assert_table_is(message_tables.CURRENT_RISK, message_tables_sql.STREAM_LATEST_RISK)
 
 
-@pytest.mark.parametrize("crash_at", [(StoragePath, "touch", 4), (StoragePath, "remove", 2)])
+@pytest.mark.parametrize("crash_at", [(Table, "_record", 2), (StoragePath, "remove", 2)])
 def test_hourly_risk_sets_late_messages_aside(spark, stage, crash_at):
     topic, late = stage.topic("risk_messages", "arrived_at"), f"{stage.table}_late"
     stage.run(monitoring.start_hourly_risk, topic, stage.table, late, 1.0, crash_at=crash_at)
@@ -167,7 +168,8 @@ def test_plain_files_are_ingested_once_despite_a_crash_between_the_two_tables(sp
     landing = tmp_path / "landing"
     paths = [str(tmp_path / name) for name in ("landing", "tracks", "ledger", "checkpoint")]
     file_ingest.start_file_ingest(spark, *paths).awaitTermination()
-    (landing / "a+b 1.csv").write_text(f"frame,id\n{csv_line()}\n\n{csv_line()}\n{csv_line(id=8)}\n")
+    lines = ["frame,id", csv_line(), "", csv_line(), csv_line(id=8)]
+    (landing / "a+b 1.csv").write_text("\n".join(lines))
     with pytest.raises(StreamingQueryException), stop_at(Table, "append", call=2):
         file_ingest.start_file_ingest(spark, *paths).awaitTermination()
     (landing / "later.csv").write_text("frame,id\n")
@@ -214,7 +216,7 @@ def test_every_unusable_sample_message_is_quarantined(spark, data_dir):
 
 def test_kafka_records_become_messages(spark):
     # The broker address is made up for the test, and is never contacted.
-    assert open_topic("kafka://broker.invalid:9092/risk") == KafkaTopic("broker.invalid:9092", "risk")
+    assert open_topic("kafka://mq.invalid:9092/risk") == KafkaTopic("mq.invalid:9092", "risk")
     records = spark.createDataFrame(
         [(0, 5, at(0), b"{}"), (1, 5, at(1), None)],
         "partition int, offset long, timestamp timestamp, value binary",

@@ -42,7 +42,7 @@ CASES = {
         [(10, 0, 5.4), (20, 0, 5.49), (20, 0, 5.51), (20, 0, 5.52)],
         (20, 0, 5.49, 5.52),
     ),
-    "one NaN ttc voids the vehicle": ([(30, 1, t) for t in (1, 2, 3, 4, 5, math.nan)], (0, 0, 0, 0)),
+    "a NaN ttc voids the vehicle": ([(30, 1, t) for t in (1, 2, 3, 4, 5, math.nan)], (0, 0, 0, 0)),
     "a NaN velocity spreads to its mean": ([(math.nan, 1, 2), (30, 1, 2)], (math.nan, 1, 2, 2)),
 }
 

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from gapwatch.plans import ingest, maintenance
 from gapwatch.plans.summary import summary_table
 from gapwatch.schemas import LONG, RECORDING, SUMMARY, TRACK, TRACK_LINE, schema
+from gapwatch.settings import TABLE_BUCKETS
 from gapwatch.sources.scratch import materialise, scratch_path, scratch_scope
 from gapwatch.sources.storage import StoragePath
 from gapwatch.sources.tables import MergeTable, Table, read_table
 from gapwatch.sources.text_files import read_numbered_lines
-from tests.helpers import Stopped, assert_same_rows, at, csv_line, frame_of, stop_at, track_row
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    at,
+    configured,
+    csv_line,
+    frame_of,
+    stop_at,
+    track_row,
+)
 
 COUNTS = schema(key=LONG, total=LONG)
 
@@ -42,7 +52,7 @@ def test_a_new_table_has_its_declared_schema(spark, name):
 def test_an_append_is_applied_once_even_if_it_stopped_halfway(spark, name):
     table = Table(spark, name, COUNTS)
     table.replace(frame_of(spark, [(0, 0)], COUNTS))
-    rows = spark.range(1, 9, numPartitions=4).select(F.col("id").alias("key"), F.lit(1).alias("total"))
+    rows = spark.range(1, 9, numPartitions=4).selectExpr("id AS key", "1 AS total")
     with pytest.raises(Stopped), stop_at(StoragePath, "move_to", call=3):
         table.append(rows, "load")
     table.append(rows, "load")
@@ -50,12 +60,13 @@ def test_an_append_is_applied_once_even_if_it_stopped_halfway(spark, name):
     assert_same_rows(read_table(spark, name, COUNTS), [(0, 0), *rows.collect()])
 
 
-def test_a_merge_that_stopped_halfway_is_finished_before_the_next(spark, name):
+def test_a_merge_that_stopped_and_left_a_damaged_folder_is_finished_first(spark, name):
     table = MergeTable(spark, name, COUNTS, F.col("key"))
     table.merge(frame_of(spark, [(1, 1), (2, 1)], COUNTS), add_up, "first")
     second = frame_of(spark, [(2, 10), (3, 10)], COUNTS)
-    with pytest.raises(Stopped), stop_at(MergeTable, "replace_partitions"):
+    with pytest.raises(Stopped), stop_at(MergeTable, "_copy_in"):
         table.merge(second, add_up, "second")
+    table.replace_partitions(frame_of(spark, [(2, -1)], COUNTS))
     table.merge(frame_of(spark, [(3, 100)], COUNTS), add_up, "third")
     table.merge(second, add_up, "second")
     assert_same_rows(read_table(spark, name, COUNTS), [(1, 1), (2, 11), (3, 110)])
@@ -67,7 +78,16 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
     untouched = set((tmp_path / "bucket=1").iterdir())
     table.merge(frame_of(spark, [(2, 1)], COUNTS), add_up)
     assert set((tmp_path / "bucket=1").iterdir()) == untouched
-    assert not list((tmp_path / "_staged").iterdir())
+    assert not list((tmp_path / "_merges").iterdir())
+
+
+def test_a_table_keeps_the_number_of_buckets_it_was_created_with(spark, tmp_path):
+    one = frame_of(spark, [(7, 1)], COUNTS)
+    with configured(spark, {TABLE_BUCKETS: 4}):
+        MergeTable(spark, str(tmp_path), COUNTS, F.col("key")).replace(one)
+    table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key"))
+    table.merge(one, add_up)
+    assert_same_rows(table.read(), [(7, 2)])
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
@@ -121,7 +141,7 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, tmp_path):
     table.replace(frame_of(spark, [old, old, newer, newer]))
     delivered = [("a.csv", n, 1, at(5), csv_line(frame=n, x=9.0)) for n in (1, 2, 3)]
     lines = frame_of(spark, delivered, TRACK_LINE)
-    with pytest.raises(Stopped), stop_at(MergeTable, "replace_partitions"):
+    with pytest.raises(Stopped), stop_at(MergeTable, "_copy_in"):
         maintenance.merge_deliveries(lines, str(tmp_path))
     expected = [newer, newer, *(track_row(frame=n, x=9.0, loaded_at=at(5)) for n in (1, 3))]
     for _ in range(2):
