@@ -62,6 +62,8 @@ JOBS: dict[str, Callable] = {
     "quarantine": quarantine_files,
     "export-json": ingest.export_json,
     "compact": maintenance.compact,
+    "store-tracks": maintenance.store_tracks,
+    "store-summaries": maintenance.store_summaries,
     "merge-deliveries": maintenance.merge_deliveries,
     "refresh-summaries": maintenance.refresh_summaries,
     "archive": maintenance.archive,

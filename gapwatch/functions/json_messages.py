@@ -12,17 +12,18 @@ the plain layout that publishers produce skip the parser, which is several times
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from gapwatch.functions.evaluation import once_per_row
-from gapwatch.schemas import LONG, STRING, schema
+from gapwatch.schemas import STRING, schema
 
 # Put at the start of every JSON string, keys included, so that "7" and 7 differ as text.
 _QUOTED = "quoted_"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+(?:"|\\?\z))'
 _NUMBER_LITERAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _FOREIGN_INFINITIES = ("INF", "+Inf")
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# A non-finite number as the parser hands it back, if it was quoted and if it was bare.
+_NON_FINITE = rf'^(?:{_QUOTED}(NaN|-?Infinity)|"(NaN|-?Infinity)")\z'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -54,16 +55,6 @@ def _parse(payload: Column, fields: StructType) -> Column:
     return F.from_json(document, schema(items=ArrayType(item), corrupt=STRING), _OPTIONS)
 
 
-def _convert(text: Column, field: StructField) -> Column:
-    if field.dataType == LONG:
-        return text.try_cast("long")
-    value = text.try_cast("double")
-    for word in _NON_FINITE:
-        # The parser hands a bare non-finite number back inside double quotes.
-        value = F.when(text.isin(_QUOTED + word, f'"{word}"'), float(word)).otherwise(value)
-    return value
-
-
 def decode_messages(messages: DataFrame, fields: StructType) -> DataFrame:
     """Add ``is_object`` and one column per field, null where the payload has no usable value.
 
@@ -75,16 +66,18 @@ def decode_messages(messages: DataFrame, fields: StructType) -> DataFrame:
         F.col("_parsed.corrupt").isNull() & body.isNotNull() & F.get(items, 1)["end"].isNotNull()
     )
 
-    def value(place: int, field: StructField) -> Column:
-        if_plain = F.substring_index(plain[place], ":", -1).try_cast(field.dataType.simpleString())
-        if_parsed = _convert(body[_QUOTED + field.name], field)
+    def text(place: int, name: str) -> Column:
+        if_plain = F.substring_index(F.get(plain, place), ":", -1)
+        if_parsed = F.regexp_replace(body[_QUOTED + name], _NON_FINITE, "$1$2")
         return F.when(plain.isNotNull(), if_plain).when(is_parsed, if_parsed)
 
-    values = {field.name: value(place, field) for place, field in enumerate(fields)}
+    texts = {name: text(place, name) for place, name in enumerate(fields.names)}
+    values = {f.name: F.col(f.name).try_cast(f.dataType.simpleString()) for f in fields}
     return (
         messages.withColumn("_plain", _split_if_plain(payload, fields))
         .withColumn("_parsed", F.when(plain.isNull(), _parse(payload, fields)))
-        .select(*messages.columns, once_per_row(is_object=plain.isNotNull() | is_parsed, **values))
+        .withColumns({"is_object": plain.isNotNull() | is_parsed, **texts})
+        .select(*messages.columns, once_per_row(is_object=F.col("is_object"), **values))
     )
 
 

@@ -16,7 +16,7 @@ _TICK = "_tick"
 _PRECEDENCE = ["loaded_at", *(name for name in TRACK.names if name not in SIGHTING)]
 
 # Runs are joined within ever larger stretches of 2**bits frames; the last has no limit.
-_RUN_STRETCH_BITS = (16, 32, None)
+_RUN_STRETCH_BITS = (BLOCK_BITS, 26, None)
 
 
 def latest_frames(tracks: DataFrame, *columns: str) -> DataFrame:

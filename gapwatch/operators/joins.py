@@ -27,9 +27,10 @@ def lookup_join(
     if (lookup.count() if size is None else size) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     largest = _oversized(rows, keys, max_group_rows(spark)).orderBy(F.desc("count")).limit(limit)
-    hot = F.broadcast(materialise(largest.select(*keys)))
-    if hot.isEmpty():
+    hot_keys = materialise(largest.select(*keys))
+    if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
+    hot = F.broadcast(hot_keys)
     hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
     in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
     shuffled = rows.join(hot, keys, "left_anti").join(lookup, keys, how)

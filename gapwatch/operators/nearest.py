@@ -9,13 +9,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.numeric import sum_of
 from gapwatch.operators.joins import lookup_join
 from gapwatch.schemas import DOUBLE, schema
-from gapwatch.settings import max_group_rows
+from gapwatch.settings import max_group_rows, shuffle_partitions
 from gapwatch.sources.scratch import LoopState, materialise
 
 CELL_POINTS = 768
@@ -36,22 +36,12 @@ def _rotated(basis: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _describe_cells(points: DataFrame, dimensions: int, capacity: int) -> DataFrame:
-    """Each cell's bounding box and, if it is too full, the ``cuts`` along its widest ``axis``."""
-    axes = [F.col("position")[axis] for axis in range(dimensions)]
-    grid = F.lit([step / _QUANTILE_STEPS for step in range(_QUANTILE_STEPS)])
+def _describe_cells(points: DataFrame, dimensions: int) -> DataFrame:
+    """Each cell's number of ``points``, its bounding box, and the ``axis`` they vary most along."""
 
     def per_axis(aggregate: Callable[[Column], Column]) -> Column:
-        return F.array(*map(aggregate, axes))
+        return F.array(*(aggregate(F.get("position", axis)) for axis in range(dimensions)))
 
-    axis = F.col("axis")
-    # Aiming below the capacity keeps slightly uneven pieces from being cut again.
-    pieces = F.least(F.ceil(F.col("points") / (0.75 * capacity)), F.lit(_FAN_OUT)).cast("int")
-    cuts = F.transform(
-        F.sequence(F.lit(1), pieces - 1),
-        lambda piece: F.col("quantiles")[axis][(piece * _QUANTILE_STEPS / pieces).cast("int")],
-    )
-    useful_cuts = F.filter(cuts, lambda cut: cut < F.col("high")[axis])
     return (
         points.groupBy("parent", "cell")
         .agg(
@@ -59,31 +49,57 @@ def _describe_cells(points: DataFrame, dimensions: int, capacity: int) -> DataFr
             per_axis(F.min).alias("low"),
             per_axis(F.max).alias("high"),
             per_axis(F.var_pop).alias("spread"),
-            per_axis(lambda values: F.percentile_approx(values, grid, 200)).alias("quantiles"),
         )
         .withColumn("axis", (F.array_position("spread", F.array_max("spread")) - 1).cast("int"))
-        .withColumn("cuts", F.when(F.col("points") > capacity, useful_cuts).otherwise(F.array()))
-        .select("parent", "cell", "low", "high", "axis", "cuts")
+        .drop("spread")
+    )
+
+
+def _along_axis(vector: str) -> Column:
+    return F.get(vector, F.col("axis"))
+
+
+def _cut_cells(points: DataFrame, full: DataFrame, count: int, capacity: int) -> DataFrame:
+    """Move all points a level down, cutting the ``count`` full cells into pieces of like size."""
+    value, top = _along_axis("position"), F.col("top")
+    # Aiming below the capacity keeps slightly uneven pieces from being cut again.
+    pieces = F.least(F.ceil(F.col("points") / (0.75 * capacity)), F.lit(_FAN_OUT)).cast("int")
+    plans = full.select("cell", "axis", _along_axis("high").alias("top"), pieces.alias("pieces"))
+    grid = F.lit([step / _QUANTILE_STEPS for step in range(_QUANTILE_STEPS)])
+    chosen = F.transform(
+        F.sequence(F.lit(1), F.col("pieces") - 1),
+        lambda piece: F.col("quantiles")[(piece * _QUANTILE_STEPS / F.col("pieces")).cast("int")],
+    )
+    cuts = (
+        lookup_join(points, plans, ["cell"], size=count)
+        .groupBy(*plans.columns)
+        .agg(F.percentile_approx(value, grid, 200).alias("quantiles"))
+        .select("cell", "axis", "top", chosen.alias("cuts"))
+    )
+    # The greatest value always lands in the last piece, so even a cell full of ties is divided.
+    piece = F.array_size(F.filter("cuts", lambda cut: (cut < value) | (value == top)))
+    cell = F.col("cell").cast("long")
+    return (
+        lookup_join(points, cuts, ["cell"], "left", count)
+        .withColumns({"parent": cell, "cell": cell * _FAN_OUT + F.zeroifnull(piece)})
+        .select(*points.columns)
     )
 
 
 def _partition(points: DataFrame, dimensions: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points, each with its final ``cell``, and the cells of every level below the first."""
     capacity = min(CELL_POINTS, max_group_rows(points.sparkSession))
+    is_full = (F.col("points") > capacity) & (_along_axis("low") < _along_axis("high"))
     store = LoopState()
     points = store.advance(points.withColumns(dict.fromkeys(["parent", "cell"], F.lit(0))))
     levels = []
     while True:
-        levels.append(materialise(_describe_cells(points, dimensions, capacity)))
-        if levels[-1].where(F.size("cuts") > 0).isEmpty():
+        levels.append(materialise(_describe_cells(points, dimensions)))
+        full = levels[-1].where(is_full)
+        count = full.count()
+        if count == 0:
             return points, levels[1:]
-        piece = F.size(F.filter("cuts", lambda cut: cut < F.col("position")[F.col("axis")]))
-        cell = F.col("cell").cast("long")
-        points = store.advance(
-            lookup_join(points, levels[-1].select("cell", "axis", "cuts"), ["cell"])
-            .withColumns({"parent": cell, "cell": cell * _FAN_OUT + piece})
-            .drop("axis", "cuts")
-        )
+        points = store.advance(_cut_cells(points, full, count, capacity))
 
 
 def _cells_within_radius(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
@@ -128,14 +144,15 @@ def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFram
         columns = [asking["key"].take(askers), present["match"].take(matches), distances]
         return pa.table(columns, ["key", "match", "distance"])
 
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # The search is much work on few bytes, so its tasks must not be merged for being small.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
+
     key_type = points.schema["key"].dataType
-    candidates = points.select("cell", "key", "vector").toDF("cell", "match", "vector")
-    return (
-        queries.select("cell", "key", "vector", "radius")
-        .groupBy("cell")
-        .cogroup(candidates.groupBy("cell"))
-        .applyInArrow(search, schema(key=key_type, match=key_type, distance=DOUBLE))
-    )
+    asking = by_cell(queries.select("cell", "key", "vector", "radius"))
+    present = by_cell(points.select("cell", "key", "vector").toDF("cell", "match", "vector"))
+    pairs = schema(key=key_type, match=key_type, distance=DOUBLE)
+    return asking.cogroup(present).applyInArrow(search, pairs)
 
 
 def _candidates(points: DataFrame, count: int, basis: np.ndarray) -> DataFrame:

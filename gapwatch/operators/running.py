@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwatch.operators.joins import lookup_join, split_by_size
+from gapwatch.settings import shuffle_partitions
 from gapwatch.sources.scratch import materialise
 
 _SLICE = "_slice"
@@ -43,8 +44,7 @@ class Running:
 
 def _in_slices(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Number each row's slice. Slice borders are sampled, so the result has to be stored."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     return materialise(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 

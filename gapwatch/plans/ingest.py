@@ -45,7 +45,7 @@ def quarantine(lines: DataFrame, quarantine_name: str) -> Table:
 
 def export_json(tracks: DataFrame, folder: str) -> None:
     """Write the 25 track fields as JSON lines, without loss, in place of an earlier export."""
-    require_replaceable(StoragePath(tracks.sparkSession, folder))
+    require_replaceable(StoragePath(tracks.sparkSession, folder), tracks)
     tracks.select(*TRACK.names).write.mode("overwrite").json(folder)
 
 

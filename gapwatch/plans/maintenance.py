@@ -22,6 +22,20 @@ def loaded_tracks_table(spark: SparkSession, name: str) -> MergeTable:
     return MergeTable(spark, name, LOADED_TRACK, recording_range())
 
 
+def store_tracks(tracks: DataFrame, target_name: str) -> MergeTable:
+    """Copy loaded tracks into a table that later deliveries can be merged into."""
+    table = loaded_tracks_table(tracks.sparkSession, target_name)
+    table.replace(tracks)
+    return table
+
+
+def store_summaries(summaries: DataFrame, target_name: str) -> MergeTable:
+    """Copy summaries into a table that can be refreshed in part, like the batch job's own."""
+    table = summary_table(summaries.sparkSession, target_name)
+    table.replace(summaries)
+    return table
+
+
 def compact(tracks: DataFrame, compacted_name: str) -> Table:
     """Replace a second table with the latest usable row per vehicle and frame."""
     table = Table(tracks.sparkSession, compacted_name, LOADED_TRACK)
@@ -123,8 +137,7 @@ def compact_track_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_track_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the tracks table with the waiting files, corrections included, merged in."""
     name = scratch_path(spark)
-    table = loaded_tracks_table(spark, name)
-    table.replace(load(spark, data_dir, "tracks"))
+    table = store_tracks(load(spark, data_dir, "tracks"), name)
     merge_deliveries(load(spark, data_dir, "track_lines"), name)
     return table.read()
 
@@ -132,8 +145,7 @@ def merge_track_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_vehicle_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the summary table, refreshed for just the vehicles in the waiting files."""
     name = scratch_path(spark)
-    table = summary_table(spark, name)
-    table.replace(load(spark, data_dir, "stored_summaries"))
+    table = store_summaries(load(spark, data_dir, "stored_summaries"), name)
     lines, tracks = load(spark, data_dir, "track_lines"), load(spark, data_dir, "tracks")
     changes = refresh_summaries(lines, tracks, name)
     return lookup_join(table.read(), changes, ["id"], "left").fillna("untouched", "change_kind")

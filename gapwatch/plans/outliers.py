@@ -15,6 +15,7 @@ from gapwatch.operators.quantiles import quantiles_of_ranked
 from gapwatch.operators.running import ranked_values
 from gapwatch.operators.totals import rows_of_totals
 from gapwatch.plans.summary import is_kept, summarise, summary_figures, with_fate, with_quartiles
+from gapwatch.settings import shuffle_partitions
 from gapwatch.sources.dataset import load
 from gapwatch.sources.scratch import LoopState, materialise
 
@@ -104,7 +105,8 @@ def _trim_in_arrays(readings: DataFrame) -> DataFrame:
     """Run all passes on one array per id. An id never needs more passes than it has values."""
     start = _trim_state(F.col("values"), F.lit(-1), F.lit(0))
     return (
-        readings.groupBy("id")
+        readings.repartition(shuffle_partitions(readings.sparkSession), "id")
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list("ttc")).alias("values"))
         .withColumn("final", F.aggregate("values", start, _trim_sorted))
         .select(

@@ -7,8 +7,9 @@ from gapwatch.functions.csv_lines import valid_tracks
 from gapwatch.functions.json_messages import decode_messages, encode_messages
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable, risk_ratio
 from gapwatch.plans.ingest import restore_files
+from gapwatch.plans.maintenance import store_summaries
 from gapwatch.plans.scoring import alerts_above, score
-from gapwatch.plans.summary import is_kept, quartile_fences, summarise, summary_table
+from gapwatch.plans.summary import is_kept, quartile_fences, summarise
 from gapwatch.schemas import RISK, SUMMARY, TRACK
 from gapwatch.sources.dataset import load, table_path
 from gapwatch.sources.scratch import scratch_path
@@ -93,9 +94,7 @@ def empty_group_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table rebuilt from the loaded tracks and stored."""
-    table = summary_table(spark, scratch_path(spark))
-    table.replace(summarise(load(spark, data_dir, "tracks")))
-    return table.read()
+    return store_summaries(summarise(load(spark, data_dir, "tracks")), scratch_path(spark)).read()
 
 
 def scan_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:

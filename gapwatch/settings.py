@@ -7,9 +7,14 @@ MAX_BROADCAST_ROWS = "spark.gapwatch.maxBroadcastRows"
 TABLE_BUCKETS = "spark.gapwatch.tableBuckets"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Spark's number of shuffle partitions, for shuffles that must not be coalesced by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task sorts; larger groups are spread out."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:

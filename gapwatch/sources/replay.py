@@ -18,7 +18,7 @@ INSTALMENTS = 2
 
 def recorded_topic(data_dir: str, table: str) -> FolderTopic:
     """One of a dataset's message tables, to be read in place as a topic."""
-    return FolderTopic(table_path(data_dir, table))
+    return FolderTopic(table_path(data_dir, table), must_exist=True)
 
 
 def _periods(times: DataFrame, count: int) -> Iterator[Column]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,11 @@ class StoragePath:
             else:
                 yield from (f"{name}/{below}" for below in entry.data_files())
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether the path of any of the URIs lies below this folder."""
+        prefix = self._file_system.makeQualified(self._path).toUri().getPath() + "/"
+        return any(unquote(urlsplit(uri).path).startswith(prefix) for uri in uris)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this file, creating the target's folder if needed."""
         self._file_system.mkdirs(target._path.getParent())

@@ -20,19 +20,26 @@ from gapwatch.settings import table_buckets
 from gapwatch.sources.storage import StoragePath
 
 _COMPLETE = "_COMPLETE"
+_WRITE_SALTS = 16
 
 
-def require_replaceable(folder: StoragePath) -> None:
-    """Refuse to overwrite a path that holds anything other than earlier Spark output."""
-    for name in folder.names():
+def require_replaceable(folder: StoragePath, rows: DataFrame) -> None:
+    """Refuse to overwrite anything but earlier Spark output, or the input of the new rows."""
+    names = folder.names()
+    for name in names:
         if not name.startswith(("part-", "_", ".")) and "=" not in name:
             raise ValueError(f"{folder} holds {name}, which is not part of a table")
+    if names and folder.holds_any(rows.inputFiles()):
+        raise ValueError(f"{folder} cannot be replaced by rows that are read from it")
 
 
 def _catalog_location(spark: SparkSession, name: str) -> str:
     if spark.catalog.tableExists(name):
         details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
-        return details.where(F.col("col_name") == "Location").first()["data_type"]
+        facts = {row.col_name: row.data_type for row in details.collect()}
+        if facts.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{name} is not a Parquet table")
+        return facts["Location"]
     database, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{home}/{table.lower()}"
@@ -62,7 +69,9 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if self._folder.names():
+        names = self._folder.names()
+        if names:
+            self._require_own_layout(names)
             return
         self._folder.make_folder()
         if not self._partition_by:
@@ -76,17 +85,29 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace all of its rows."""
-        require_replaceable(self._folder)
+        require_replaceable(self._folder, rows)
+        self._require_own_layout([])
         self._overwrite(self._writer(rows), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for, and leave the others alone."""
+        self._require_own_layout(self._folder.names())
         self._overwrite(self._writer(rows), "dynamic")
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows, unless a change with this id has been applied before."""
         self._change_once("appends", change_id, lambda: rows, self._move_in)
 
+    def _require_own_layout(self, staying: list[str]) -> None:
+        """Refuse a table that is declared or partitioned otherwise, as rows would go unseen."""
+        prefix = f"{self._partition_by[0]}=" if self._partition_by else ""
+        if not all(name.startswith((prefix, "_", ".")) for name in staying):
+            raise ValueError(f"{self._folder} must first be stored in {prefix} folders")
+        if self._catalog_name and self._spark.catalog.tableExists(self._catalog_name):
+            declared = self._spark.table(self._catalog_name).schema
+            if types_of(declared) != types_of(self._stored_columns):
+                raise ValueError(f"the catalog has other columns for {self._catalog_name}")
+
     def _scan(self, folder: StoragePath) -> DataFrame:
         return self._spark.read.schema(self._stored_columns).parquet(str(folder))
 
@@ -97,8 +118,10 @@ class Table:
         rows = self._as_stored(rows)
         if not self._partition_by:
             return rows.write
-        # Rebalancing gives small folders one file each and spreads a large one over many tasks.
-        return rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
+        # Rebalancing gives small folders few files and spreads a large one over many tasks.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+        balanced = salted.hint("rebalance", *self._partition_by, "_salt").drop("_salt")
+        return balanced.write.partitionBy(*self._partition_by)
 
     def _overwrite(self, writer: DataFrameWriter, extent: str) -> None:
         writer.option("partitionOverwriteMode", extent).mode("overwrite").parquet(str(self._folder))

@@ -35,7 +35,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for the files that land in a folder; they must appear whole."""
     StoragePath(spark, folder).make_folder()
-    return spark.readStream.text(folder, **_TEXT_OPTIONS).select(*_name_and_line())
+    # By default Spark would skip a file whose own date is a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.text(folder, **_TEXT_OPTIONS).select(*_name_and_line())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -41,18 +41,19 @@ class FolderTopic:
 
     path: str
     max_files_per_batch: int | None = None
+    must_exist: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """All messages from the first on, as a stream. The topic need not exist yet."""
+        """All messages from the first on, as a stream. Readers may start before any writer."""
         location, pattern = StoragePath(spark, self.path), self.path
         if location.is_file():
             # File streams take a folder or a pattern, but not the plain path of one file.
             pattern = re.sub(r"([^/]+)$", r"{\1}", self.path)
-        elif not location.exists():
+        elif not self.must_exist:
             location.make_folder()
         reader = spark.readStream.schema(MESSAGE)
         if self.max_files_per_batch:

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables whatever the batch boundaries, restarts and crashes."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from gapwatch.plans.messages_sql import PUBLISHED_FIGURES
 from gapwatch.plans.steps import encode_json_messages
 from gapwatch.plans.steps_sql import PROJECT_RISK_EVENT
 from gapwatch.schemas import ALERT, RISK, TRACK
-from gapwatch.sources.dataset import table_path
+from gapwatch.sources.dataset import load, table_path
 from gapwatch.sources.storage import StoragePath
 from gapwatch.sources.tables import Table, read_table
 from gapwatch.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -92,6 +93,16 @@ def test_alerting_keeps_earlier_rows(spark, stage, crash_at):
     stage.assert_table_is(ALERT, with_old_row)
 
 
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, stage):
+    backlog = str(stage.folder / "backlog")
+    load(spark, stage.data_dir, "risk_messages").repartition(3).write.parquet(backlog)
+    topic = FolderTopic(backlog, max_files_per_batch=1)
+    job = alerting.start_alerting(spark, topic, stage.table, 1.0, stage.checkpoint)
+    job.awaitTermination()
+    assert len(job.recentProgress) == 3
+    stage.assert_table_is(ALERT, alerting_sql.STORE_ALERTS_STREAM)
+
+
 def test_direct_alerting(stage):
     stage.run(alerting.start_direct_alerting, stage.topic("summary_messages"), stage.table, 1.0)
     stage.assert_table_is(ALERT, alerting_sql.STREAM_SUMMARIES_TO_ALERTS)
@@ -173,6 +184,7 @@ def test_plain_files_are_ingested_once_despite_a_crash_between_the_two_tables(sp
     with pytest.raises(StreamingQueryException), stop_at(Table, "append", call=2):
         file_ingest.start_file_ingest(spark, *paths).awaitTermination()
     (landing / "later.csv").write_text("frame,id\n")
+    os.utime(landing / "later.csv", (1_000_000_000, 1_000_000_000))
     file_ingest.start_file_ingest(spark, *paths).awaitTermination()
     ledger = [("a+b 1.csv", 5, 3, 2, 2), ("later.csv", 1, 0, 1, 0)]
     assert_same_rows(read_table(spark, paths[2]), ledger)

@@ -99,6 +99,30 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_without_buckets_is_not_merged_into(spark, name):
+    rows = frame_of(spark, [(1, 1)], COUNTS)
+    Table(spark, name, COUNTS).replace(rows)
+    with pytest.raises(ValueError, match="bucket= folders"):
+        MergeTable(spark, name, COUNTS, F.col("key")).merge(rows, add_up)
+    assert_same_rows(read_table(spark, name), rows)
+
+
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+def test_an_unrelated_catalog_table_is_not_replaced(spark, kind):
+    spark.range(3).write.format(kind).saveAsTable(f"unrelated_{kind}")
+    with pytest.raises(ValueError, match=f"unrelated_{kind}"):
+        Table(spark, f"unrelated_{kind}", COUNTS).replace(frame_of(spark, [], COUNTS))
+    assert spark.table(f"unrelated_{kind}").count() == 3
+
+
+def test_a_table_is_never_replaced_from_itself(spark, tmp_path):
+    name = str(tmp_path / "my tracks")
+    table = maintenance.compact(frame_of(spark, [track_row()]), name)
+    with pytest.raises(ValueError, match="read from it"):
+        maintenance.compact(table.read(), name)
+    assert table.read().count() == 1
+
+
 def test_working_files_go_when_their_scope_ends(spark):
     with scratch_scope(spark):
         folder = StoragePath(spark, scratch_path(spark).rpartition("/")[0])
