@@ -29,7 +29,7 @@ CLEARANCE = 0.1
 POSITION_SPIKE = 0.5
 VELOCITY_SPIKE = 2.5
 # A lasting shift of more metres than this in one frame is a break in the track, not motion.
-JUMP = 2.0
+JUMP = 1.0
 _REACH = 2
 
 

@@ -28,7 +28,7 @@ def latest_frames(tracks: DataFrame, *columns: str) -> DataFrame:
     shuffle, so a frame repeated any number of times does no harm.
     """
     wanted = [*SIGHTING, *columns] if columns else LOADED_TRACK.names
-    last_needed = max(_PRECEDENCE.index(name) for name in wanted if name not in SIGHTING)
+    last_needed = max((n for n, name in enumerate(_PRECEDENCE) if name in wanted), default=0)
     # The most selective key comes first because the sort compares that one fastest.
     copies = Window.partitionBy("id", "frame", "recording_id").orderBy(
         *(F.desc(name) for name in _PRECEDENCE[: last_needed + 1])

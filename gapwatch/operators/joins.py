@@ -13,19 +13,27 @@ def _oversized(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    size: int | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join rows to a narrow table that has at most one row per key.
 
     The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, except
     for the rows of oversized keys: those stay where they are, and just their entries are broadcast.
     ``how`` is an inner, left, left semi or left anti join. ``size`` stands in for the count, if a
-    bound on it is known already or if wide entries should weigh more.
+    bound on it is known already or if wide entries should weigh more. The shuffled route reads the
+    rows more than once, and stores them first if they are ``costly`` to compute.
     """
     spark = rows.sparkSession
     limit = max_broadcast_rows(spark)
     if (lookup.count() if size is None else size) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
+    if costly:
+        rows = materialise(rows)
     largest = _oversized(rows, keys, max_group_rows(spark)).orderBy(F.desc("count")).limit(limit)
     hot_keys = materialise(largest.select(*keys))
     if hot_keys.isEmpty():

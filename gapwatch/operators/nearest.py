@@ -115,8 +115,9 @@ def _cells_within_radius(queries: DataFrame, levels: list[DataFrame], dimensions
         boxes = F.collect_list(F.struct("cell", "low", "high"))
         children = cells.groupBy("parent").agg(boxes.alias("children"))
         at_parents = queries.withColumnRenamed("cell", "parent")
+        size = cells.count() * _BOX_WEIGHT
         queries = (
-            lookup_join(at_parents, children, ["parent"], size=cells.count() * _BOX_WEIGHT)
+            lookup_join(at_parents, children, ["parent"], size=size, costly=True)
             .select(*(name for name in queries.columns if name != "cell"), F.inline("children"))
             .where(to_box <= F.col("radius") + _ROUNDING_ALLOWANCE)
             .drop("low", "high")

@@ -7,7 +7,7 @@ from gapwatch.functions.motion import is_braking_hard, is_under, names_another,
 from gapwatch.operators.frames import along_track, each_frame, previous
 from gapwatch.operators.graphs import follow_links
 from gapwatch.operators.joins import lookup_join, split_by_size
-from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
+from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, VEHICLE
 from gapwatch.settings import max_group_rows
 from gapwatch.sources.dataset import load_frames
 from gapwatch.sources.scratch import materialise

@@ -21,7 +21,7 @@ SPEEDING_MARGIN = 1e-9
 def at_sites(rows: DataFrame, recordings: DataFrame, how: str = "inner") -> DataFrame:
     """Add the recording's ``site_id``. Rows without one are dropped, unless ``how`` is left."""
     located = recordings.where(F.col("site_id").isNotNull()).select("recording_id", "site_id")
-    return lookup_join(rows, located, ["recording_id"], how)
+    return lookup_join(rows, located, ["recording_id"], how, costly=True)
 
 
 def riskiest_per_site(
@@ -33,7 +33,7 @@ def riskiest_per_site(
     """
     riskiest_first = Window.partitionBy("site_id").orderBy(F.desc("risk"), *VEHICLE)
     return (
-        at_sites(risks.where(F.col("risk").isNotNull()), recordings, "left")
+        at_sites(risks.select(*VEHICLE, "risk").dropna(), recordings, "left")
         .withColumn("risk_rank", F.row_number().over(riskiest_first))
         .where(F.col("risk_rank") <= count)
         .join(sites, "site_id", "left")

@@ -1,66 +1,79 @@
-"""Replay of recorded tables through the streaming jobs, for backfills and rehearsals."""
+"""Replay of recorded tables through the streaming jobs, for backfills and rehearsals.
 
-from collections.abc import Iterator
+All rows are replayed, unchanged and oldest first, in a few instalments. After each one the job is
+started from its checkpoint, catches up and stops. A job is any ``start_...`` function; it is given
+its input, then the ``settings`` of the call, then the checkpoint.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gapwatch.operators.joins import lookup_join
 from gapwatch.sources.dataset import load, table_path
-from gapwatch.sources.scratch import materialise
+from gapwatch.sources.scratch import materialise, scratch_path, scratch_scope
 from gapwatch.sources.text_files import write_files
 from gapwatch.sources.topics import FolderTopic
 
 INSTALMENTS = 2
 
+Job = Callable[..., StreamingQuery]
+
 
 def recorded_topic(data_dir: str, table: str) -> FolderTopic:
     """One of a dataset's message tables, to be read in place as a topic."""
     return FolderTopic(table_path(data_dir, table), must_exist=True)
 
 
-def _periods(times: DataFrame, count: int) -> Iterator[Column]:
+def _periods(times: DataFrame) -> Iterator[Column]:
     """Conditions that cut a one-column table of times into successive periods of like size."""
     micros = F.unix_micros(times.columns[0])
-    quantiles = F.percentile_approx(micros, [step / count for step in range(1, count + 1)], 100)
-    ends = times.agg(quantiles).first()[0] or []
-    for start, end in pairwise([None, *sorted(set(ends[:-1])), None]):
+    shares = [step / INSTALMENTS for step in range(1, INSTALMENTS)]
+    borders = times.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
+    for start, end in pairwise([None, *sorted(set(borders)), None]):
         after_start = F.lit(True) if start is None else micros > start
         yield after_start if end is None else after_start & (micros <= end)
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    folders: dict[str, str],
-    time_column: str,
-    instalments: int = INSTALMENTS,
-) -> Iterator[None]:
-    """Copy tables, unchanged, to the folders that a job reads, oldest rows first.
-
-    ``folders`` maps table names to folders. The generator pauses after each instalment, so that
-    the caller can let its job catch up and stop before the next one lands.
-    """
-    tables = {folder: load(spark, data_dir, name) for name, folder in folders.items()}
+def _land_in_order(tables: dict[str, DataFrame], time_column: str) -> Iterator[None]:
+    """Append each table to its folder period by period, pausing after each period."""
     times = reduce(DataFrame.union, (rows.select(time_column) for rows in tables.values()))
-    for period in _periods(times, instalments):
+    for period in _periods(times):
         for folder, rows in tables.items():
             rows.where(period).write.mode("append").parquet(folder)
         yield
 
 
-def replay_files(
-    spark: SparkSession, data_dir: str, landing_path: str, instalments: int = INSTALMENTS
-) -> Iterator[None]:
-    """Land all of a dataset's waiting CSV files, each one whole, in order of delivery.
+def replay_tracks(spark: SparkSession, data_dir: str, job: Job, *settings: object) -> None:
+    """Feed a dataset's tracks to a job in the order in which they were loaded."""
+    with scratch_scope(spark):
+        feed, checkpoint = scratch_path(spark), scratch_path(spark)
+        for _ in _land_in_order({feed: load(spark, data_dir, "tracks")}, "loaded_at"):
+            job(spark, feed, *settings, checkpoint).awaitTermination()
+
 
-    Like ``replay``, the generator pauses after each instalment.
-    """
+def replay_topics(
+    spark: SparkSession, data_dir: str, tables: list[str], job: Job, *settings: object
+) -> None:
+    """Deliver a dataset's message tables to a job, each as a topic, in order of arrival."""
+    with scratch_scope(spark):
+        messages = {scratch_path(spark): load(spark, data_dir, table) for table in tables}
+        checkpoint = scratch_path(spark)
+        for _ in _land_in_order(messages, "arrived_at"):
+            job(spark, *map(FolderTopic, messages), *settings, checkpoint).awaitTermination()
+
+
+def replay_files(spark: SparkSession, data_dir: str, job: Job, *settings: object) -> None:
+    """Land a dataset's waiting CSV files for a job, each one whole, in order of delivery."""
     lines = load(spark, data_dir, "track_lines")
-    files = materialise(lines.groupBy("file_name").agg(F.max("delivered_at").alias("complete_at")))
-    for period in _periods(files.select("complete_at"), instalments):
-        due = files.where(period).select("file_name")
-        write_files(lookup_join(lines, due, ["file_name"], "left_semi"), landing_path)
-        yield
+    with scratch_scope(spark):
+        landing, checkpoint = scratch_path(spark), scratch_path(spark)
+        files = materialise(lines.groupBy("file_name").agg(F.max("delivered_at").alias("due_at")))
+        for period in _periods(files.select("due_at")):
+            due = files.where(period).select("file_name")
+            write_files(lookup_join(lines, due, ["file_name"], "left_semi"), landing)
+            job(spark, landing, *settings, checkpoint).awaitTermination()

@@ -1,15 +1,18 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 Intermediate results are written there as Parquet. They survive the loss of any executor, cut the
-lineage of loops, and give the planner exact sizes.
+lineage of loops, and give the planner exact sizes. They are removed at the end of their
+``scratch_scope``, or else when the program exits.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.sources.storage import StoragePath
@@ -28,9 +31,21 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_path(spark: SparkSession) -> str:
+    return f"{_scope.get() or _shared_root(spark)}/gapwatch-{uuid.uuid4().hex}"
+
+
+def _remove_if_reachable(folder: StoragePath) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A new, unused path in the working space."""
-    return f"{_scope.get() or _shared_root(spark)}/gapwatch-{uuid.uuid4().hex}"
+    path = _new_path(spark)
+    if _scope.get() is None:
+        atexit.register(_remove_if_reachable, StoragePath(spark, path))
+    return path
 
 
 @contextmanager
@@ -39,7 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built inside may read those files, so they must be consumed inside as well.
     """
-    folder = StoragePath(spark, scratch_path(spark))
+    folder = StoragePath(spark, _new_path(spark))
     token = _scope.set(str(folder))
     try:
         yield

@@ -24,7 +24,7 @@ _WRITE_SALTS = 16
 
 
 def require_replaceable(folder: StoragePath, rows: DataFrame) -> None:
-    """Refuse to overwrite anything but earlier Spark output, or the input of the new rows."""
+    """Refuse to overwrite a folder that holds foreign files, or the input of the new rows."""
     names = folder.names()
     for name in names:
         if not name.startswith(("part-", "_", ".")) and "=" not in name:

@@ -49,7 +49,6 @@ def start_file_ingest(
 
 def stream_ingest_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the waiting CSV files as they land, across a restart, and return the ledger."""
-    landing, tracks, ledger, checkpoint = (scratch_path(spark) for _ in range(4))
-    for _ in replay_files(spark, data_dir, landing):
-        start_file_ingest(spark, landing, tracks, ledger, checkpoint).awaitTermination()
+    tracks, ledger = scratch_path(spark), scratch_path(spark)
+    replay_files(spark, data_dir, start_file_ingest, tracks, ledger)
     return read_table(spark, ledger, LEDGER)

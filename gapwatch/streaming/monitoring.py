@@ -15,10 +15,10 @@ from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable
 from gapwatch.operators.running import Running, with_running
 from gapwatch.plans.messages import decoded_summaries, is_late, valid_risks
 from gapwatch.schemas import DOUBLE, LONG, RISK, TIMESTAMP, schema, types_of
-from gapwatch.sources.replay import replay
+from gapwatch.sources.replay import replay_topics
 from gapwatch.sources.scratch import scratch_path
 from gapwatch.sources.tables import MergeTable, Table, day_of, id_range, read_table
-from gapwatch.sources.topics import FolderTopic, Topic
+from gapwatch.sources.topics import Topic
 from gapwatch.streaming.runner import start_batches
 
 MAX_PAUSE_S = 600
@@ -200,29 +200,22 @@ def start_scoring_lag(
 
 def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, alerts and risk levels of the risk topic by hour, with late messages set aside."""
-    feed, hours, late, checkpoint = (scratch_path(spark) for _ in range(4))
-    topic = FolderTopic(feed)
-    for _ in replay(spark, data_dir, {"risk_messages": feed}, "arrived_at"):
-        job = start_hourly_risk(spark, topic, hours, late, STANDARD_TOLERANCE, checkpoint)
-        job.awaitTermination()
+    hours, late = scratch_path(spark), scratch_path(spark)
+    settings = hours, late, STANDARD_TOLERANCE
+    replay_topics(spark, data_dir, ["risk_messages"], start_hourly_risk, *settings)
     return read_table(spark, hours, HOURLY_RISK)
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's bursts of alerts grouped into incidents."""
-    feed, sessions, checkpoint = (scratch_path(spark) for _ in range(3))
-    topic = FolderTopic(feed)
-    for _ in replay(spark, data_dir, {"risk_messages": feed}, "arrived_at"):
-        job = start_alert_sessions(spark, topic, sessions, STANDARD_TOLERANCE, checkpoint)
-        job.awaitTermination()
+    sessions = scratch_path(spark)
+    settings = sessions, STANDARD_TOLERANCE
+    replay_topics(spark, data_dir, ["risk_messages"], start_alert_sessions, *settings)
     return read_table(spark, sessions, SESSION)
 
 
 def stream_scoring_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each summary waited for a risk message, and which got none."""
-    summaries, risks, lags, checkpoint = (scratch_path(spark) for _ in range(4))
-    feeds = {"summary_messages": summaries, "risk_messages": risks}
-    for _ in replay(spark, data_dir, feeds, "arrived_at"):
-        job = start_scoring_lag(spark, FolderTopic(summaries), FolderTopic(risks), lags, checkpoint)
-        job.awaitTermination()
+    lags = scratch_path(spark)
+    replay_topics(spark, data_dir, ["summary_messages", "risk_messages"], start_scoring_lag, lags)
     return read_table(spark, lags, SCORING_LAG).drop("arrived_at")

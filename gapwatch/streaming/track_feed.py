@@ -25,7 +25,7 @@ from gapwatch.schemas import (
     schema,
 )
 from gapwatch.sources.dataset import table_path
-from gapwatch.sources.replay import replay
+from gapwatch.sources.replay import replay_tracks
 from gapwatch.sources.scratch import materialise, scratch_path
 from gapwatch.sources.storage import StoragePath
 from gapwatch.sources.tables import MergeTable, day_of, read_table, recording_range
@@ -186,24 +186,20 @@ def start_traffic_board(
 
 def stream_vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's summary and risk, kept current while its track rows stream in."""
-    feed, risks, checkpoint = (scratch_path(spark) for _ in range(3))
-    for _ in replay(spark, data_dir, {"tracks": feed}, "loaded_at"):
-        start_live_risk(spark, feed, risks, checkpoint).awaitTermination()
+    risks = scratch_path(spark)
+    replay_tracks(spark, data_dir, start_live_risk, risks)
     return read_table(spark, risks, LIVE_RISK)
 
 
 def stream_low_ttc_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning per vehicle that spent a full second under three seconds from a collision."""
-    feed, warnings, checkpoint = (scratch_path(spark) for _ in range(3))
-    for _ in replay(spark, data_dir, {"tracks": feed}, "loaded_at"):
-        start_warnings(spark, feed, warnings, checkpoint).awaitTermination()
+    warnings = scratch_path(spark)
+    replay_tracks(spark, data_dir, start_warnings, warnings)
     return read_table(spark, warnings, WARNING)
 
 
 def stream_site_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live traffic board: sliding one-minute mean speed and critical readings per lane."""
-    feed, board, checkpoint = (scratch_path(spark) for _ in range(3))
-    recordings = table_path(data_dir, "recordings")
-    for _ in replay(spark, data_dir, {"tracks": feed}, "loaded_at"):
-        start_traffic_board(spark, feed, recordings, board, checkpoint).awaitTermination()
+    board = scratch_path(spark)
+    replay_tracks(spark, data_dir, start_traffic_board, table_path(data_dir, "recordings"), board)
     return read_table(spark, board, LANE_SPEED)

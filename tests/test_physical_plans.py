@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_lines import valid_tracks
-from gapwatch.plans import following, manoeuvres, quality, scoring, sites, traffic
+from gapwatch.plans import conflicts, following, manoeuvres, quality, scoring, sites, traffic
 from gapwatch.plans.messages import valid_risks
 from gapwatch.plans.summary import with_quartiles
 from gapwatch.sources.dataset import load
@@ -63,6 +63,10 @@ def test_self_joins_read_and_compact_the_tracks_once(spark, data_dir, plan_of, q
     assert plan_of(query(spark, data_dir)).count("FileScan") == 1
 
 
+def test_scenarios_compact_the_tracks_once_for_egos_and_neighbours(spark, data_dir, plan_of):
+    assert plan_of(conflicts.extract_alert_scenarios(spark, data_dir)).count("1, Partial") == 1
+
+
 def test_an_id_with_half_of_the_rows_is_not_gathered_in_one_task(spark):
     vehicle = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
     tracks = spark.range(400_000, numPartitions=8).select(vehicle, F.rand(1)).toDF("id", "ttc")

@@ -1,7 +1,9 @@
 """Tables and batch jobs under reruns and stops midway."""
 
 import json
+from contextvars import Context
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +133,14 @@ def test_working_files_go_when_their_scope_ends(spark):
     assert not folder.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    # A made-up session that stands for a cluster without the setting.
+    cluster = mock.Mock(conf={}, **{"sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Context().run(scratch_path, cluster)
+
+
 def test_the_batch_job_can_be_rerun_after_a_stop(spark, tmp_path, name):
     source = tmp_path / "recording.csv"
     lines = [",".join(TRACK.names), csv_line(ttc=5.0), "", csv_line(ttc=7.0, x_velocity=35.0)]
