@@ -16,6 +16,7 @@ from gapwatch.operators.joins import lookup_join
 from gapwatch.operators.leaders import LANE, with_leaders
 from gapwatch.operators.proximity import Axis, overlapping_pairs
 from gapwatch.operators.running import Running, with_running
+from gapwatch.plans.conflicts import CELL_LENGTH, CELL_WIDTH
 from gapwatch.plans.scoring import vehicle_risks
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
 from gapwatch.sources.dataset import load, load_frames
@@ -112,7 +113,7 @@ def _separate_across_lanes(frames: DataFrame) -> DataFrame:
         (F.col("x") + F.col("width")).alias("x_end"),
         (F.col("y") + F.col("height")).alias("y_end"),
     ).where("x < x_end AND y < y_end")
-    axes = [Axis("x", "x_end", cell_size=48.0), Axis("y", "y_end", cell_size=16.0)]
+    axes = [Axis("x", "x_end", CELL_LENGTH), Axis("y", "y_end", CELL_WIDTH)]
     up, down = F.col("b.y_end") - F.col("a.y"), F.col("a.y_end") - F.col("b.y")
     move = F.when(up < down, up + CLEARANCE).otherwise(-down - CLEARANCE) / 2
     both = F.struct("a.id", move.alias("move")), F.struct("b.id", (-move).alias("move"))

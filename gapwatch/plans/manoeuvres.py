@@ -99,7 +99,7 @@ def find_overtakes(frames: DataFrame) -> DataFrame:
     a_leads = F.col("a.now") > F.col("b.now")
     ahead, behind = whichever(a_leads), whichever(~a_leads)
     return (
-        overlapping_pairs(moves, [*SCENE, "direction"], [Axis("low", "high", cell_size=32.0)])
+        overlapping_pairs(moves, [*SCENE, "direction"], [Axis("low", "high", cell_size=16.0)])
         .where((ahead["now"] > behind["now"]) & (ahead["before"] <= behind["before"]))
         .where(ahead["lane_id"] != behind["lane_id"])
         .select(
