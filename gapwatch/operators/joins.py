@@ -12,6 +12,26 @@ def _oversized(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table of any size that has at most one row per key.
+
+    Both sides are shuffled, except for the rows of oversized keys: those stay where they are, and
+    just their entries are broadcast. ``how`` is an inner, left, left semi or left anti join.
+    ``rows`` is read more than once, so it should be cheap to scan.
+    """
+    spark = rows.sparkSession
+    oversized = _oversized(rows, keys, max_group_rows(spark))
+    largest = oversized.orderBy(F.desc("count")).limit(max_broadcast_rows(spark))
+    hot_keys = materialise(largest.select(*keys))
+    if hot_keys.isEmpty():
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(hot_keys)
+    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
+    shuffled = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
+    return in_place.unionByName(shuffled)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -22,27 +42,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a narrow table that has at most one row per key.
 
-    The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, except
-    for the rows of oversized keys: those stay where they are, and just their entries are broadcast.
-    ``how`` is an inner, left, left semi or left anti join. ``size`` stands in for the count, if a
-    bound on it is known already or if wide entries should weigh more. The shuffled route reads the
-    rows more than once, and stores them first if they are ``costly`` to compute.
+    The lookup is counted, and broadcast if it is small. Otherwise this is a ``skew_join``, for
+    which the rows are first stored if they are ``costly`` to compute. ``size`` stands in for the
+    count, if a bound on it is known already or if wide entries should weigh more.
     """
-    spark = rows.sparkSession
-    limit = max_broadcast_rows(spark)
-    if (lookup.count() if size is None else size) <= limit:
+    if (lookup.count() if size is None else size) <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
-    if costly:
-        rows = materialise(rows)
-    largest = _oversized(rows, keys, max_group_rows(spark)).orderBy(F.desc("count")).limit(limit)
-    hot_keys = materialise(largest.select(*keys))
-    if hot_keys.isEmpty():
-        return rows.join(lookup, keys, how)
-    hot = F.broadcast(hot_keys)
-    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
-    shuffled = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return in_place.unionByName(shuffled)
+    return skew_join(materialise(rows) if costly else rows, lookup, keys, how)
 
 
 def split_by_size(

@@ -82,19 +82,21 @@ def ranked_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def _run_in_slices(rows: DataFrame, keys: list[str], running: Running) -> DataFrame:
-    aggregate, combine = _FUNCTIONS[running.function]
-    sliced = _in_slices(rows, keys, running.order)
-    carried = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(aggregate(running.value).alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(_up_to(keys, [F.col(_SLICE)], -1)))
-    )
-    return (
-        lookup_join(sliced, materialise(carried), [*keys, _SLICE])
-        .withColumn(running.name, combine(F.col("_carried"), running.within([*keys, _SLICE])))
-        .drop(_SLICE, "_carried")
-    )
+def run_in_slices(rows: DataFrame, keys: list[str], *aggregates: Running) -> DataFrame:
+    """Add running aggregates that share one order; with no keys, the whole table is one group.
+
+    The keys must not be null.
+    """
+    sliced = _in_slices(rows, keys, aggregates[0].order)
+    totals, carried, results = [], {}, {}
+    for running in aggregates:
+        aggregate, combine = _FUNCTIONS[running.function]
+        name = f"_carried_{running.name}"
+        totals.append(aggregate(running.value).alias(name))
+        carried[name] = aggregate(name).over(_up_to(keys, [F.col(_SLICE)], -1))
+        results[running.name] = combine(F.col(name), running.within([*keys, _SLICE]))
+    starts = materialise(sliced.groupBy(*keys, _SLICE).agg(*totals).withColumns(carried))
+    return lookup_join(sliced, starts, [*keys, _SLICE]).withColumns(results).drop(_SLICE, *carried)
 
 
 def with_running(rows: DataFrame, keys: list[str], *aggregates: Running) -> DataFrame:
@@ -103,5 +105,5 @@ def with_running(rows: DataFrame, keys: list[str], *aggregates: Running) -> Data
     for running in aggregates:
         small = small.withColumn(running.name, running.within(keys))
         if large is not None:
-            large = _run_in_slices(large, keys, running)
+            large = run_in_slices(large, keys, running)
     return small if large is None else small.unionByName(large)
