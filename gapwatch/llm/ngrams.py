@@ -14,8 +14,8 @@ _GRAMS_AT_ONCE = 1 << 19
 
 
 def suffix_mask(length: int, bits: int) -> int:
-    """The mask that keeps the newest ``length`` symbols of a gram."""
-    return (1 << bits * length) - 1
+    """The mask that keeps the newest ``length`` symbols of a gram. No gram uses the sign bit."""
+    return (1 << min(bits * length, 63)) - 1
 
 
 def packed_grams(

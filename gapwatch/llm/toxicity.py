@@ -1,7 +1,7 @@
 """A toxicity classifier: subword vectors, averaged over a text, into a linear softmax.
 
-A word is the bag of its character n-grams, so a misspelling that was never seen still shares most
-vectors with the word that was (Joulin and others, "Bag of Tricks for Efficient Text
+A word is a bag of itself and its character n-grams, so a misspelling that was never seen still
+shares most vectors with the word that was (Joulin and others, "Bag of Tricks for Efficient Text
 Classification", 2017). Vectors and softmax are trained jointly in NumPy on a bounded sample. The
 model has a fixed greatest size and travels with the tasks, so scoring shuffles nothing.
 """
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,21 +36,23 @@ class Training:
     max_subwords: int = 20_000
     dimensions: int = 16
     min_evidence: float = 8.0
+    min_log_odds: float = 1.0
     steps: int = 200
     learning_rate: float = 0.05
-    weight_decay: float = 0.1
+    weight_decay: float = 0.003
     seed: int = 0
 
 
 def subword_buckets(text: bytes) -> Iterator[np.ndarray]:
-    """In arrays, the hash bucket of every character n-gram of every lower-cased word of a text."""
+    """In arrays, the hash buckets of every lower-cased word of a text and its character n-grams."""
     for piece in pieces(text):
-        spaced = b" %b " % b" ".join(piece.translate(_SEPARATE).split())
-        lowered = spaced.decode(errors="replace").lower().encode("utf-32-le")
-        characters = np.frombuffer(lowered, "<u4").astype(np.uint64)
+        words = piece.decode(errors="replace").lower().encode().translate(_SEPARATE).split()
+        spaced = (b" %b " % b" ".join(words)).decode().encode("utf-32-le")
+        characters = np.frombuffer(spaced, "<u4").astype(np.uint64)
         in_word = characters != 0x20
         hashes = (characters[:-1] * _MULTIPLIER + characters[1:]) * _MULTIPLIER
-        whole, found = np.ones(len(hashes), bool), []
+        whole = np.ones(len(hashes), bool)
+        found = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)]
         for length in range(_SHORTEST, _LONGEST + 1):
             hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
             whole = whole[:-1] & in_word[length - 2 : -1]
@@ -123,10 +126,10 @@ def _telling_buckets(
     share = (texts_with.sum(axis=1, keepdims=True) + 1) / (texts_with.sum() + 2)
     observed = texts_with[:, buckets] + share
     surprise = np.log(observed / (share * observed.sum(axis=0)))
-    evidence = 2 * (observed * surprise).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    best = best[evidence[best] >= training.min_evidence]
-    return buckets[best], np.abs(surprise[1] - surprise[0])[best]
+    evidence, log_odds = 2 * (observed * surprise).sum(axis=0), np.abs(surprise[1] - surprise[0])
+    good = np.flatnonzero((evidence >= training.min_evidence) & (log_odds >= training.min_log_odds))
+    best = good[np.argsort(-evidence[good], kind="stable")[: training.max_subwords]]
+    return buckets[best], log_odds[best]
 
 
 def _sum_rows(targets: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
