@@ -26,8 +26,8 @@ def ingest_and_summarise(
 ) -> Table:
     """The batch job: replace the tracks table from CSV files, then the summary table from that.
 
-    The text is parsed once, and the summary reads four columns of the result. Both tables follow
-    from the input alone, so a job that stopped midway is simply run again.
+    The text is parsed once, and the summary reads four columns of the result. Each table keeps its
+    old rows until its new ones are ready, and a job that stopped midway is simply run again.
     """
     tracks = ingest(spark, input_path, tracks_name)
     summaries = summary_table(spark, summary_name)

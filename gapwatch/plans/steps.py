@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_lines import valid_tracks
 from gapwatch.functions.json_messages import decode_messages, encode_messages
-from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable, risk_ratio
+from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, risk_ratio
 from gapwatch.plans.ingest import restore_files
 from gapwatch.plans.maintenance import store_summaries
 from gapwatch.plans.scoring import alerts_above, score
@@ -109,8 +109,8 @@ def decode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_scorable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summaries that have a velocity and a time to collision to be scored by."""
-    return scan_summary_table(spark, data_dir).where(is_scorable())
+    """The stored summaries that claim a time to collision: not both extremes are zero."""
+    return scan_summary_table(spark, data_dir).where("max_ttc != 0 OR min_ttc != 0")
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,7 @@ from gapwatch.plans.common_sql import (
     summaries,
 )
 
-SCAN_TEXT_LINES = r"""
-SELECT file_name, line_no, if(line_no = 1, regexp_replace(line, '^\x{FEFF}', ''), line) AS line
-FROM track_lines
-"""
+SCAN_TEXT_LINES = "SELECT file_name, line_no, line FROM track_lines"
 
 DROP_MALFORMED_ROWS = f"SELECT file_name, line_no, {TRACK_COLUMNS} FROM {VALID_LINES}"
 
@@ -52,7 +49,7 @@ SCAN_SUMMARY_TABLE = "SELECT * FROM stored_summaries"
 
 DECODE_JSON_MESSAGES = f"SELECT * EXCLUDE (sent_at, arrived_at) FROM {SUMMARY_FIELDS}"
 
-FILTER_SCORABLE = f"{SCAN_SUMMARY_TABLE} WHERE average_velocity IS NOT NULL AND min_ttc <> 0"
+FILTER_SCORABLE = f"{SCAN_SUMMARY_TABLE} WHERE max_ttc <> 0 OR min_ttc <> 0"
 
 RISK_SCORE = "SELECT id, abs(average_velocity / nullif(min_ttc, 0)) AS risk FROM stored_summaries"
 

@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gapwatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.gapwatch.maxBroadcastRows"
-TABLE_BUCKETS = "spark.gapwatch.tableBuckets"
+RANGES_PER_FOLDER = "spark.gapwatch.rangesPerFolder"
+BATCH_SIZE = "spark.gapwatch.batchSize"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """Into how many folders a new table for upserts is split; more make each upsert smaller."""
-    return int(spark.conf.get(TABLE_BUCKETS, "256"))
+def ranges_per_folder(spark: SparkSession) -> int:
+    """How many key ranges share a folder of a new table for upserts; fewer make upserts cheaper."""
+    return int(spark.conf.get(RANGES_PER_FOLDER, "1"))
+
+
+def batch_size(spark: SparkSession) -> int | None:
+    """The most files, or Kafka records, that a stream takes in one batch; None for no limit."""
+    return int(spark.conf.get(BATCH_SIZE, "0")) or None

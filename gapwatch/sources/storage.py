@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 32
+# Below this many calls per thread, connecting another thread to Spark takes longer than they do.
+_CALLS_PER_THREAD = 4
+
+
+def side_by_side(call: Callable, items: Sequence) -> list:
+    """The results of a call for each item. File systems answer slowly, but many calls at once."""
+    threads = min(_CALLS_AT_ONCE, len(items) // _CALLS_PER_THREAD)
+    if threads < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(call, items))
+
 
 class StoragePath:
     """A file or folder, accessed through the session's Hadoop configuration."""
@@ -45,16 +59,19 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
-    def data_files(self) -> Iterator[str]:
-        """The relative paths of all files below this folder that Spark does not treat as hidden."""
-        for name in self.names():
-            if name.startswith(("_", ".")):
-                continue
-            entry = self / name
-            if entry.is_file():
-                yield name
-            else:
-                yield from (f"{name}/{below}" for below in entry.data_files())
+    def visible_names(self) -> list[str]:
+        """The names of this folder's entries that Spark does not treat as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def data_files(self) -> list[str]:
+        """The relative paths of a table's files, in whichever partition folders they lie."""
+        files, paths = [], self.visible_names()
+        while paths:
+            folders = [path for path in paths if "=" in path.rpartition("/")[2]]
+            files += sorted(set(paths) - set(folders))
+            listed = side_by_side(lambda folder: (self / folder).visible_names(), folders)
+            paths = [f"{folder}/{name}" for folder, names in zip(folders, listed) for name in names]
+        return files
 
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether the path of any of the URIs lies below this folder."""
@@ -62,11 +79,11 @@ class StoragePath:
         return any(unquote(urlsplit(uri).path).startswith(prefix) for uri in uris)
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename this file, creating the target's folder if needed."""
+        """Rename this file or folder, creating the target's folder if needed."""
         self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
     def remove(self) -> None:
-        """Delete this folder. Only for working folders that the caller has just made itself."""
+        """Delete this folder. Only for folders that the caller has made itself in this run."""
         self._file_system.delete(self._path, True)

@@ -1,9 +1,10 @@
 """Parquet tables that can be replaced, appended to exactly once, or merged into.
 
-A table is named by a path (anything with a slash) or by a catalog name. Appends and merges are
-first written in full to a hidden folder of the table and then applied. A job that stops halfway
-finds the staged change again and applies it, instead of computing it twice. A run removes only
-the staging folders that it wrote itself.
+A table is named by a path (anything with a slash) or by a catalog name. Every change is first
+written in full to a hidden folder of the table, and then applied by renaming, so its rows are
+written once and a failed write harms nothing. A job that stops halfway finds the staged change
+again and applies it. A run deletes only what it wrote itself: rows of earlier runs that a change
+displaces are kept in the table's ``_replaced`` folder.
 """
 
 import uuid
@@ -13,13 +14,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapwatch.functions.clock import SECONDS_PER_DAY, period_number
+from gapwatch.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_number
 from gapwatch.operators.joins import lookup_join
-from gapwatch.schemas import INT, schema, types_of
-from gapwatch.settings import table_buckets
-from gapwatch.sources.storage import StoragePath
+from gapwatch.schemas import LONG, schema, types_of
+from gapwatch.settings import ranges_per_folder
+from gapwatch.sources.storage import StoragePath, side_by_side
 
-_COMPLETE = "_COMPLETE"
+_APPEND, _MERGE, _REPLACE = "_appends", "_merges", "_replacements"
+_COMPLETE, _CLEARED, _APPLIED = "_COMPLETE", "_CLEARED", "_APPLIED"
 _WRITE_SALTS = 16
 
 
@@ -55,7 +57,10 @@ def read_table(spark: SparkSession, name: str, columns: StructType | None = None
 
 
 class Table:
-    """A table with a declared schema, and one folder per value of ``partition_by``."""
+    """A table with a declared schema, and one folder per value of ``partition_by``.
+
+    A change id is any name without a hyphen, or ``<writer>-<number>`` for a series of changes.
+    """
 
     def __init__(
         self, spark: SparkSession, name: str, columns: StructType, partition_by: Sequence[str] = ()
@@ -66,6 +71,8 @@ class Table:
         self._partition_by = list(partition_by)
         self._catalog_name = None if "/" in name else name
         self._folder = StoragePath(spark, name if "/" in name else _catalog_location(spark, name))
+        # For each folder that a merge of this run has put in place, the names in it.
+        self._own_folders: dict[str, set[str]] = {}
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -81,22 +88,37 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, in its declared columns."""
-        return self._scan(self._folder).select(*self._columns.names)
+        return self._scan(self._folder)
+
+    def annex(self, name: str) -> str:
+        """A path for data that belongs with the table but is hidden from its readers."""
+        return f"{self._folder}/_annexes/{name}"
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table or replace all of its rows."""
+        """Create the table or replace all of its rows. The old stay until the new are ready."""
         require_replaceable(self._folder, rows)
         self._require_own_layout([])
-        self._overwrite(self._writer(rows), "static")
+        self.recover()
+        self._change(_REPLACE, None, lambda: rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for, and leave the others alone."""
         self._require_own_layout(self._folder.names())
-        self._overwrite(self._writer(rows), "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(str(self._folder))
+        self._announce()
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows, unless a change with this id has been applied before."""
-        self._change_once("appends", change_id, lambda: rows, self._move_in)
+        if left_behind := self._unfinished(_APPEND).get(change_id):
+            self._apply(_APPEND, change_id, left_behind)
+        self._change(_APPEND, change_id, lambda: rows)
+
+    def recover(self) -> None:
+        """Finish any replacement or merge that stopped while being applied."""
+        for kind in (_REPLACE, _MERGE):
+            for change_id, staged in self._unfinished(kind).items():
+                self._apply(kind, change_id, staged)
 
     def _require_own_layout(self, staying: list[str]) -> None:
         """Refuse a table that is declared or partitioned otherwise, as rows would go unseen."""
@@ -108,8 +130,9 @@ class Table:
             if types_of(declared) != types_of(self._stored_columns):
                 raise ValueError(f"the catalog has other columns for {self._catalog_name}")
 
-    def _scan(self, folder: StoragePath) -> DataFrame:
-        return self._spark.read.schema(self._stored_columns).parquet(str(folder))
+    def _scan(self, *folders: StoragePath) -> DataFrame:
+        stored = self._spark.read.schema(self._stored_columns).parquet(*map(str, folders))
+        return stored.select(*self._columns.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._columns)
@@ -123,12 +146,8 @@ class Table:
         balanced = salted.hint("rebalance", *self._partition_by, "_salt").drop("_salt")
         return balanced.write.partitionBy(*self._partition_by)
 
-    def _overwrite(self, writer: DataFrameWriter, extent: str) -> None:
-        writer.option("partitionOverwriteMode", extent).mode("overwrite").parquet(str(self._folder))
-        self._announce()
-
-    def _announce(self) -> None:
-        """Bring the catalog's entry up to date with the files."""
+    def _announce(self, touched: list[str] | None = None) -> None:
+        """Bring the catalog up to date with all of the table's folders, or just the named ones."""
         if self._catalog_name is None:
             return
         names = {"table": self._catalog_name, "folder": str(self._folder)}
@@ -138,71 +157,108 @@ class Table:
             f" USING parquet {layout} LOCATION :folder",
             names,
         )
-        if self._partition_by:
+        if len(self._partition_by) == 1 and touched:
+            added = " ".join("PARTITION ({} = '{}')".format(*name.split("=")) for name in touched)
+            self._spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {added}", names)
+        elif self._partition_by and touched != []:
             self._spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", names)
         self._spark.catalog.refreshTable(self._catalog_name)
 
-    def _receipt(self, change_id: str) -> StoragePath:
-        return self._folder / f"_applied/{change_id}"
+    def _is_recorded(self, change_id: str) -> bool:
+        writer, _, number = change_id.partition("-")
+        receipts = (self._folder / f"_receipts/{writer}").names()
+        return any(int(reached) >= int(number or 0) for reached in receipts)
 
     def _record(self, change_id: str) -> None:
-        self._receipt(change_id).touch()
+        """Each writer has a single receipt, which is named for its latest change."""
+        writer, _, number = change_id.partition("-")
+        folder = self._folder / f"_receipts/{writer}"
+        earlier, receipt = folder.names(), folder / (number or "0")
+        if not earlier:
+            receipt.touch()
+        elif not self._is_recorded(change_id):
+            (folder / earlier[0]).move_to(receipt)
 
     def _unfinished(self, kind: str) -> dict[str, StoragePath]:
-        """The changes of one kind that were staged in full but have no receipt, by change id."""
-        staging = self._folder / f"_{kind}"
-        attempts = ((name.rpartition(".")[0], staging / name) for name in staging.names())
+        """The changes of one kind that were staged in full but not applied, by change id."""
+        staging = self._folder / kind
+        attempts = ((name.partition(".")[2], staging / name) for name in staging.names())
         return {
             change_id: staged
             for change_id, staged in attempts
-            if (staged / _COMPLETE).exists() and not self._receipt(change_id).exists()
+            if (staged / _COMPLETE).exists() and not (staged / _APPLIED).exists()
         }
 
-    def _change_once(
-        self,
-        kind: str,
-        change_id: str,
-        compute: Callable[[], DataFrame],
-        apply: Callable[[StoragePath], None],
-    ) -> None:
-        if self._receipt(change_id).exists():
-            return
-        if left_behind := self._unfinished(kind).get(change_id):
-            apply(left_behind)
-            self._record(change_id)
+    def _change(self, kind: str, change_id: str | None, compute: Callable[[], DataFrame]) -> None:
+        if change_id and self._is_recorded(change_id):
             return
-        staged = self._folder / f"_{kind}/{change_id}.{uuid.uuid4().hex}"
+        staged = self._folder / f"{kind}/{uuid.uuid4().hex}{f'.{change_id}' if change_id else ''}"
         self._writer(compute()).parquet(str(staged))
         (staged / _COMPLETE).touch()
-        apply(staged)
-        self._record(change_id)
+        folders = staged.visible_names() if kind == _MERGE else []
+        contents = side_by_side(lambda name: set((staged / name).names()), folders)
+        self._apply(kind, change_id, staged)
+        self._own_folders.update(zip(folders, contents))
         staged.remove()
 
-    def _move_in(self, staged: StoragePath) -> None:
-        for file in list(staged.data_files()):
-            (staged / file).move_to(self._folder / file)
-        self._announce()
+    def _apply(self, kind: str, change_id: str | None, staged: StoragePath) -> None:
+        """Move a staged change into the table. This can be repeated after a stop at any point."""
+        entries, resumed = staged.visible_names(), (staged / _CLEARED).exists()
+        if not resumed:
+            if kind != _APPEND:
+                self._displace(self._folder.visible_names() if kind == _REPLACE else entries)
+            (staged / _CLEARED).touch()
+        moving = staged.data_files() if kind == _APPEND else entries
+        side_by_side(lambda name: (staged / name).move_to(self._folder / name), moving)
+        self._announce(None if resumed or kind == _REPLACE else entries)
+        if change_id:
+            self._record(change_id)
+        (staged / _APPLIED).touch()
+
+    def _displace(self, names: list[str]) -> None:
+        kept = self._folder / f"_replaced/{uuid.uuid4().hex}"
+
+        def displace(name: str) -> None:
+            entry = self._folder / name
+            if name in self._own_folders and self._own_folders[name] == set(entry.names()):
+                entry.remove()
+            elif entry.exists():
+                entry.move_to(kept / name)
+
+        side_by_side(displace, names)
 
 
 class MergeTable(Table):
-    """A table for upserts by one writer at a time, which rewrite only the folders they touch.
+    """A table for upserts by one writer at a time, which cost what they touch and not its history.
 
-    ``locality`` is an integer that rows changing together tend to share, such as a range of ids
-    or a day. It must follow from the merge key. Its remainder picks one of a number of folders
-    that is fixed when the table is created.
+    ``locality`` numbers a short range of keys that tend to change together, such as some ids or an
+    hour. It must follow from the merge key. Each folder holds as many successive ranges as were
+    set when the table was created, so a growing table gets more folders rather than larger ones.
     """
 
     def __init__(self, spark: SparkSession, name: str, columns: StructType, locality: Column):
         super().__init__(spark, name, columns, ["bucket"])
-        self._stored_columns = schema(**types_of(columns), bucket=INT)
-        recorded = (self._folder / "_buckets").names()
-        self._buckets = int(recorded[0]) if recorded else table_buckets(spark)
-        self._bucket = F.pmod(locality, F.lit(self._buckets)).cast("int")
+        self._stored_columns = schema(**types_of(columns), bucket=LONG)
+        self._layout = self._folder / "_ranges_per_folder"
+        self._ranges = int(next(iter(self._layout.names()), ranges_per_folder(spark)))
+        first_range = locality - F.pmod(locality, F.lit(self._ranges))
+        self._bucket = F.zeroifnull(first_range).cast("long")
+
+    def create(self) -> None:
+        """Create the table, empty, unless it exists. An existing one is not listed."""
+        is_new = not self._layout.exists()
+        if is_new and self._folder.visible_names():
+            raise ValueError(f"{self._folder} must first be stored in bucket= folders")
+        self._require_own_layout([])
+        if is_new:
+            self._announce()
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the folders that ``rows`` belong in."""
-        buckets = [row[0] for row in rows.select(self._bucket).distinct().collect()]
-        return self._scan(self._folder).where(F.col("bucket").isin(buckets)).drop("bucket")
+        """The stored rows of just the folders that ``rows`` belong in. No other is even listed."""
+        buckets = rows.select(self._bucket).distinct().collect()
+        folders = [self._folder / f"bucket={bucket}" for (bucket,) in buckets]
+        present = side_by_side(StoragePath.exists, folders)
+        return self._scan(*(folder for folder, found in zip(folders, present) if found))
 
     def merge(
         self,
@@ -216,12 +272,8 @@ class MergeTable(Table):
         read more than once and should be materialised.
         """
         self.recover()
-        self._change_once(
-            "merges",
-            change_id or uuid.uuid4().hex,
-            lambda: combine(self.read_near(changes), changes),
-            self._copy_in,
-        )
+        self.create()
+        self._change(_MERGE, change_id, lambda: combine(self.read_near(changes), changes))
 
     def upsert(self, keys: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
         """Store ``rows`` in place of all stored rows of the given distinct, materialised keys."""
@@ -232,34 +284,29 @@ class MergeTable(Table):
 
         self.merge(keys, supersede, change_id)
 
-    def recover(self) -> None:
-        """Create the table if needed, and finish any merge that stopped while being applied."""
-        self.create()
-        for change_id, staged in self._unfinished("merges").items():
-            self._copy_in(staged)
-            self._record(change_id)
-
-    def _announce(self) -> None:
-        (self._folder / f"_buckets/{self._buckets}").touch()
-        super()._announce()
+    def _announce(self, touched: list[str] | None = None) -> None:
+        (self._layout / str(self._ranges)).touch()
+        super()._announce(touched)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return super()._as_stored(rows).withColumn("bucket", self._bucket)
 
-    def _copy_in(self, staged: StoragePath) -> None:
-        self._overwrite(self._scan(staged).write.partitionBy("bucket"), "dynamic")
-
 
 def id_range() -> Column:
-    """Locality for tables keyed by vehicle id. Ids are handed out in sequence."""
-    return F.shiftright(F.col("id").cast("long"), 20)
+    """Locality for tables keyed by vehicle: 65,536 ids, which are handed out in sequence."""
+    return F.shiftright(F.col("id").cast("long"), 16)
 
 
 def recording_range() -> Column:
-    """Locality for tables keyed by recording. Recordings are numbered as they are made."""
-    return F.shiftright("recording_id", 10)
+    """Locality for tables keyed by recording: 32 of them, which are numbered as they are made."""
+    return F.shiftright("recording_id", 5)
 
 
-def day_of(moment: str) -> Column:
+def hour_of(moment: str) -> Column:
     """Locality for tables keyed by a time."""
+    return period_number(moment, SECONDS_PER_HOUR)
+
+
+def day_of(moment: str) -> Column:
+    """Locality for tables keyed by a time that have a fixed number of rows per day at most."""
     return period_number(moment, SECONDS_PER_DAY)

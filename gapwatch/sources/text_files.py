@@ -1,8 +1,9 @@
 """CSV deliveries as raw lines, headers included.
 
 A delivery is either a plain file, or a folder ``file_name=<name>`` that holds the file in one or
-more parts. The second form lets many tasks write one huge file. A byte-order mark at the start of
-a file and a carriage return at the end of a line are not part of any line.
+more parts. In a plain file, a byte-order mark at the start and carriage returns at the end of a
+line are not part of any line. The second form lets many tasks write one huge file, and gives back
+every line exactly as it was written, wherever the parts were cut.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from gapwatch.operators.joins import lookup_join
 from gapwatch.settings import max_group_rows
+from gapwatch.sources.file_streams import file_stream
 from gapwatch.sources.scratch import materialise
 from gapwatch.sources.storage import StoragePath
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# Spark drops a byte-order mark from the head of each part, so lines that start with one are escaped.
+_ESCAPE, _MARK = "\x1b", "\ufeff"
 
 
 def _unescaped(text: Column) -> Column:
@@ -24,7 +28,13 @@ def _name_and_line() -> list[Column]:
     folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
     # A folder's name is escaped twice: once as a partition value and once as part of a URI.
     name = F.when(folder != "", _unescaped(folder)).otherwise(F.col("_metadata.file_name"))
-    return [_unescaped(name).alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line")]
+    value = F.col("value")
+    line = (
+        F.when(~F.col("_metadata.file_path").contains("/file_name="), F.rtrim(value, F.lit("\r")))
+        .when(value.startswith(_ESCAPE), F.regexp_replace(value, f"^.(?={_ESCAPE}*{_MARK})", ""))
+        .otherwise(value)
+    )
+    return [_unescaped(name).alias("file_name"), line.alias("line")]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,9 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for the files that land in a folder; they must appear whole."""
     StoragePath(spark, folder).make_folder()
-    # By default Spark would skip a file whose own date is a week older than the newest one's.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.text(folder, **_TEXT_OPTIONS).select(*_name_and_line())
+    return file_stream(spark).text(folder, **_TEXT_OPTIONS).select(*_name_and_line())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +76,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_files(lines: DataFrame, folder: str) -> None:
     """Restore the files of a table of numbered lines into a folder, beside those already there."""
     part = F.floor(F.col("line_no") / max_group_rows(lines.sparkSession))
+    marked = F.ltrim("line", F.lit(_ESCAPE)).startswith(_MARK)
+    escaped = F.when(marked, F.concat(F.lit(_ESCAPE), "line")).otherwise(F.col("line"))
     (
         lines.repartitionByRange("file_name", part)
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
+        .select("file_name", escaped)
         .write.mode("append")
         .partitionBy("file_name")
         .text(folder)

@@ -5,13 +5,15 @@ from contextvars import Context
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gapwatch.plans import ingest, maintenance
+from gapwatch.plans import ingest, maintenance, steps
 from gapwatch.plans.summary import summary_table
 from gapwatch.schemas import LONG, RECORDING, SUMMARY, TRACK, TRACK_LINE, schema
-from gapwatch.settings import TABLE_BUCKETS
+from gapwatch.settings import RANGES_PER_FOLDER
 from gapwatch.sources.scratch import materialise, scratch_path, scratch_scope
 from gapwatch.sources.storage import StoragePath
 from gapwatch.sources.tables import MergeTable, Table, read_table
@@ -25,6 +27,7 @@ from tests.helpers import (
     frame_of,
     stop_at,
     track_row,
+    write_dataset,
 )
 
 COUNTS = schema(key=LONG, total=LONG)
@@ -46,6 +49,57 @@ def test_replacing_leaves_only_the_new_rows(spark, name):
     assert_same_rows(read_table(spark, name, COUNTS), [(3, 3)])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["total"]])
+def test_a_replacement_that_fails_midway_leaves_the_old_rows(spark, name, partition_by):
+    table = Table(spark, name, COUNTS, partition_by)
+    table.replace(frame_of(spark, [(1, 1), (2, 2)], COUNTS))
+    rows = spark.range(4, numPartitions=4).withColumnRenamed("id", "key")
+    with pytest.raises(PySparkException, match="broken"):
+        table.replace(rows.withColumn("total", F.expr("if(key < 3, 9, raise_error('broken'))")))
+    assert_same_rows(read_table(spark, name, COUNTS), [(1, 1), (2, 2)])
+    table.replace(frame_of(spark, [(3, 3)], COUNTS))
+    assert_same_rows(read_table(spark, name, COUNTS), [(3, 3)])
+
+
+@pytest.mark.parametrize("call", [1, 2, 3, 4])
+def test_a_merge_can_stop_at_any_rename(spark, tmp_path, call):
+    def restarted() -> MergeTable:
+        return MergeTable(spark, str(tmp_path), COUNTS, F.col("key"))
+
+    rows = frame_of(spark, [(1, 1), (2, 1)], COUNTS)
+    restarted().replace(rows)
+    with pytest.raises(Stopped), stop_at(StoragePath, "move_to", call):
+        restarted().merge(rows, add_up, "writer-0")
+    restarted().merge(rows, add_up, "writer-0")
+    assert_same_rows(restarted().read(), [(1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize("recordings", [100, 1000])
+def test_a_small_merge_reads_and_writes_one_folder_whatever_the_history(spark, tmp_path, recordings):
+    history = [track_row(recording_id=number) for number in range(recordings)]
+    table = maintenance.store_tracks(frame_of(spark, history), str(tmp_path))
+    before = {file.name for file in tmp_path.rglob("*.parquet")}
+    lines = frame_of(spark, [("a.csv", 1, 40, at(5), csv_line(frame=2))], TRACK_LINE)
+    assert table.read_near(lines).count() == 32
+    with mock.patch.object(Table, "_writer", autospec=True, side_effect=Table._writer) as writes:
+        maintenance.merge_deliveries(lines, str(tmp_path))
+    new_files = [file for file in tmp_path.rglob("*.parquet") if file.name not in before]
+    assert sum(pq.read_metadata(file).num_rows for file in new_files) == 33
+    assert writes.call_count == 1 and table.read().count() == recordings + 1
+
+
+def test_a_run_keeps_what_others_wrote_but_leaves_no_trail_of_its_own(spark, tmp_path):
+    one = frame_of(spark, [(1, 1)], COUNTS)
+    MergeTable(spark, str(tmp_path), COUNTS, F.col("key")).replace(one)
+    [original] = tmp_path.rglob("*.parquet")
+    table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key"))
+    for number in (0, 1, 2, 1):
+        table.merge(one, add_up, f"writer-{number}")
+    assert_same_rows(table.read(), [(1, 4)])
+    assert [file.name for file in (tmp_path / "_replaced").rglob("*.parquet")] == [original.name]
+    assert [file.name for file in tmp_path.glob("_receipts/writer/[!.]*")] == ["2"]
+
+
 def test_a_new_table_has_its_declared_schema(spark, name):
     Table(spark, name, COUNTS).create()
     assert read_table(spark, name).schema == COUNTS
@@ -66,7 +120,7 @@ def test_a_merge_that_stopped_and_left_a_damaged_folder_is_finished_first(spark,
     table = MergeTable(spark, name, COUNTS, F.col("key"))
     table.merge(frame_of(spark, [(1, 1), (2, 1)], COUNTS), add_up, "first")
     second = frame_of(spark, [(2, 10), (3, 10)], COUNTS)
-    with pytest.raises(Stopped), stop_at(MergeTable, "_copy_in"):
+    with pytest.raises(Stopped), stop_at(Table, "_apply"):
         table.merge(second, add_up, "second")
     table.replace_partitions(frame_of(spark, [(2, -1)], COUNTS))
     table.merge(frame_of(spark, [(3, 100)], COUNTS), add_up, "third")
@@ -83,9 +137,9 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
     assert not list((tmp_path / "_merges").iterdir())
 
 
-def test_a_table_keeps_the_number_of_buckets_it_was_created_with(spark, tmp_path):
+def test_a_table_keeps_the_folder_size_it_was_created_with(spark, tmp_path):
     one = frame_of(spark, [(7, 1)], COUNTS)
-    with configured(spark, {TABLE_BUCKETS: 4}):
+    with configured(spark, {RANGES_PER_FOLDER: 4}):
         MergeTable(spark, str(tmp_path), COUNTS, F.col("key")).replace(one)
     table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key"))
     table.merge(one, add_up)
@@ -162,6 +216,20 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     assert lines.count() == lines.where(in_place).count() == 120_000
 
 
+@pytest.mark.parametrize("group_rows", [None, 2])
+def test_lines_come_back_unchanged_wherever_a_file_is_cut(spark, tmp_path, limits, group_rows):
+    # The marks and control characters are made up for the test.
+    heads = ["\ufeff", "\ufeff", "", "\ufeff\ufeff", "\x1b\ufeff", "\x1b", ""]
+    texts = [*(head + csv_line() for head in heads), csv_line() + "\r"]
+    rows = [("a.csv", number, 1, at(0), text) for number, text in enumerate(texts, 1)]
+    folder = write_dataset(tmp_path, track_lines=rows)
+    limits(group_rows=group_rows)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_same_rows(steps.scan_text_lines(spark, folder).drop("file_name"), enumerate(texts, 1))
+        assert ingest.ingest_tracks_csv(spark, folder).count() == 3
+    assert ingest.quarantine_track_lines(spark, folder).count() == 5
+
+
 def test_an_export_replaces_the_last_and_is_plain_json(spark, tmp_path):
     for vehicle in (1, 2**63 - 1):
         ingest.export_json(frame_of(spark, [track_row(id=vehicle)]), str(tmp_path))
@@ -175,7 +243,7 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, tmp_path):
     table.replace(frame_of(spark, [old, old, newer, newer]))
     delivered = [("a.csv", n, 1, at(5), csv_line(frame=n, x=9.0)) for n in (1, 2, 3)]
     lines = frame_of(spark, delivered, TRACK_LINE)
-    with pytest.raises(Stopped), stop_at(MergeTable, "_copy_in"):
+    with pytest.raises(Stopped), stop_at(Table, "_apply"):
         maintenance.merge_deliveries(lines, str(tmp_path))
     expected = [newer, newer, *(track_row(frame=n, x=9.0, loaded_at=at(5)) for n in (1, 3))]
     for _ in range(2):
