@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapwatch.catalogue import named_queries
 from gapwatch.plans import estimates, ingest, maintenance, messages
+from gapwatch.settings import BATCH_SIZE
 from gapwatch.sources.scratch import scratch_scope
 from gapwatch.sources.tables import Table, read_table
 from gapwatch.sources.text_files import read_numbered_lines
@@ -91,7 +92,8 @@ def _headline(function: Callable) -> str:
 
 def _option_details(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is Topic:
-        return {"metavar": "TOPIC", "type": open_topic, "help": "a folder, or kafka://servers/name"}
+        kinds = "a folder, or kafka://servers/name?option=value&..."
+        return {"metavar": "TOPIC", "type": open_topic, "help": kinds}
     if parameter.annotation is DataFrame or parameter.name.endswith("_name"):
         return {"metavar": "TABLE", "help": "a path with a slash, or a catalog name"}
     if parameter.name == "name":
@@ -117,10 +119,15 @@ def build_parser() -> argparse.ArgumentParser:
             required = parameter.default is inspect.Parameter.empty
             details = _option_details(parameter)
             command.add_argument(flag, dest=parameter.name, required=required, **details)
+            if parameter.name == "checkpoint":
+                sizes = "files, or Kafka records, per batch; the whole backlog is still worked off"
+                command.add_argument("--batch-size", type=int, help=sizes)
     return parser
 
 
 def _run(job: Callable, options: dict, spark: SparkSession) -> None:
+    if size := options.pop("batch_size", None):
+        spark.conf.set(BATCH_SIZE, size)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is SparkSession:
             options[name] = spark

@@ -2,17 +2,22 @@
 
 import re
 import secrets
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapwatch.schemas import MESSAGE
+from gapwatch.settings import batch_size
+from gapwatch.sources.file_streams import file_stream
 from gapwatch.sources.storage import StoragePath
 
 _KAFKA_OFFSET_BITS = 48
+_SENT_AT_HEADER = "sent_at"
 
 
 class Topic(Protocol):
@@ -55,10 +60,7 @@ class FolderTopic:
             pattern = re.sub(r"([^/]+)$", r"{\1}", self.path)
         elif not self.must_exist:
             location.make_folder()
-        reader = spark.readStream.schema(MESSAGE)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(pattern)
+        return file_stream(spark, self.max_files_per_batch).schema(MESSAGE).parquet(pattern)
 
     def publish(self, payloads: DataFrame) -> None:
         """Append a batch of payloads, all partitions in parallel."""
@@ -75,42 +77,65 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, whose writes are at least once."""
+    """A Kafka topic. It needs Spark's Kafka connector, whose writes are at least once.
+
+    ``options`` are the connector's own, such as ``kafka.security.protocol``, and go to every reader
+    and writer. The time of sending travels in a header, as microseconds since 1970. The record's
+    timestamp is the time of arrival, so the topic should be set to log append time.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """Kafka records as messages; partition and offset together make the message id."""
+        """Kafka records as messages; partition and offset together make the message id.
+
+        A record without the header counts as sent when it arrived; an unreadable one gives null.
+        """
         partition = F.shiftleft(F.col("partition").cast("long"), _KAFKA_OFFSET_BITS)
+        header = F.get(F.filter("headers", lambda each: each["key"] == _SENT_AT_HEADER), 0)
+        stated = F.timestamp_micros(header["value"].cast("string").try_cast("long"))
         return records.select(
             partition.bitwiseOR(F.col("offset")).alias("message_id"),
-            F.col("timestamp").alias("sent_at"),
+            F.when(header.isNull(), F.col("timestamp")).otherwise(stated).alias("sent_at"),
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("payload"),
         )
 
+    @staticmethod
+    def as_records(payloads: DataFrame) -> DataFrame:
+        """Payloads as Kafka records that say when they were sent."""
+        now = F.unix_micros(F.current_timestamp()).cast("string").cast("binary")
+        header = F.struct(F.lit(_SENT_AT_HEADER).alias("key"), now.alias("value"))
+        return payloads.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All retained messages, as a stream."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
+        own = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        if limit := batch_size(spark):
+            own["maxOffsetsPerTrigger"] = str(limit)
+        reader = spark.readStream.format("kafka").options(**self._options(**own))
+        return self.as_messages(reader.load())
 
     def publish(self, payloads: DataFrame) -> None:
         """Append a batch of payloads, all partitions in parallel."""
-        records = payloads.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self._options(topic=self.name)).save()
+        writer = self.as_records(payloads).write.format("kafka")
+        writer.options(**self._options(topic=self.name)).save()
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends a stream of payloads."""
-        records = payloads.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self._options(topic=self.name))
+        writer = self.as_records(payloads).writeStream.format("kafka")
+        return writer.options(**self._options(topic=self.name))
 
-    def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options}
+    def _options(self, **own: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or else in the folder of that path."""
-    kafka = re.fullmatch(r"kafka://([^/]+)/(.+)", address)
-    return KafkaTopic(*kafka.groups()) if kafka else FolderTopic(address)
+    """The topic at ``kafka://<servers>/<name>?<option>=<value>&...``, or else in that folder."""
+    kafka = re.fullmatch(r"kafka://([^/]+)/([^?]+)\??(.*)", address)
+    if kafka is None:
+        return FolderTopic(address)
+    return KafkaTopic(kafka[1], kafka[2], dict(parse_qsl(kafka[3], keep_blank_values=True)))

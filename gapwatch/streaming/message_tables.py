@@ -27,6 +27,7 @@ from gapwatch.sources.replay import recorded_topic
 from gapwatch.sources.scratch import scratch_path
 from gapwatch.sources.tables import MergeTable, Table, id_range, read_table
 from gapwatch.sources.topics import Topic
+from gapwatch.streaming.redeliveries import once_per_message
 from gapwatch.streaming.runner import start_batches
 
 ARCHIVED_SUMMARY = schema(message_id=LONG, arrival_day=DATE, **types_of(SUMMARY))
@@ -52,19 +53,12 @@ def start_summary_archive(
     """Append each summary message once, decoded, to a table with one folder per arrival day."""
     table = Table(spark, archive_name, ARCHIVED_SUMMARY, ["arrival_day"])
     table.create()
-
-    def append_new(batch: DataFrame, change_id: str) -> None:
-        # A redelivery keeps its arrival time, so its original can only be in the batch's own days.
-        first_day, last_day = batch.agg(F.min("arrival_day"), F.max("arrival_day")).first()
-        archived = table.read().where(F.col("arrival_day").between(first_day, last_day))
-        new = batch.dropDuplicates(["message_id"]).join(archived, "message_id", "left_anti")
-        table.append(new, change_id)
-
     summaries = (
         decoded_summaries(summary_topic.read_stream(spark))
         .withColumn("arrival_day", utc_date("arrived_at"))
-        .select(*ARCHIVED_SUMMARY.names)
+        .select(*ARCHIVED_SUMMARY.names, "arrived_at")
     )
+    append_new = once_per_message(spark, table, table.append)
     return start_batches(summaries, append_new, checkpoint, interval)
 
 

@@ -1,30 +1,30 @@
 """Monitors of the topics over time: hourly figures, incidents and scoring lag.
 
-Whether a message is late depends on its own two timestamps, never on a watermark, so a publisher
-with a wrong clock cannot push other messages out. Open hours, open incidents and unanswered
-summaries are rows of the result tables: visible at once, and safe across restarts.
+Whether a message is late depends on its own two timestamps, never on a watermark, so neither a
+wrong clock nor any order of delivery can push other messages out. Open hours, open incidents and
+unanswered summaries are rows of the result tables: visible at once, and safe across restarts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapwatch.functions.clock import SECONDS_PER_DAY, hour_start, period_number, seconds_between
+from gapwatch.functions.clock import SECONDS_PER_HOUR, hour_start, period_number, seconds_between
 from gapwatch.functions.numeric import is_finite, weighted_mean
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert, is_scorable
+from gapwatch.operators.joins import lookup_join
 from gapwatch.operators.running import Running, with_running
 from gapwatch.plans.messages import decoded_summaries, is_late, valid_risks
 from gapwatch.schemas import DOUBLE, LONG, RISK, TIMESTAMP, schema, types_of
 from gapwatch.sources.replay import replay_topics
-from gapwatch.sources.scratch import scratch_path
-from gapwatch.sources.tables import MergeTable, Table, day_of, id_range, read_table
+from gapwatch.sources.scratch import materialise, scratch_path
+from gapwatch.sources.tables import MergeTable, Table, day_of, hour_of, id_range, read_table
 from gapwatch.sources.topics import Topic
+from gapwatch.streaming.redeliveries import once_per_message
 from gapwatch.streaming.runner import start_batches
 
 MAX_PAUSE_S = 600
 MAX_SCORING_LAG_S = 600
-# How far a topic may stray from the order of arrival; message ids are remembered this long.
-MAX_DISORDER = "1 day"
 
 HOURLY_RISK = schema(
     window_start=TIMESTAMP, messages=LONG, alerts=LONG, mean_risk=DOUBLE, max_risk=DOUBLE
@@ -37,12 +37,6 @@ ARRIVAL = schema(message_id=LONG, id=LONG, arrived_at=TIMESTAMP)
 SCORING_LAG = schema(**types_of(ARRIVAL), risk_message_id=LONG, lag_s=DOUBLE)
 
 
-def _first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries. They keep their arrival time, so one behind the watermark is a copy."""
-    watermarked = messages.withWatermark("arrived_at", MAX_DISORDER)
-    return watermarked.dropDuplicates(["message_id", "arrived_at"])
-
-
 def _add_to_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)
@@ -83,7 +77,7 @@ def start_hourly_risk(
         hours.merge(on_time, _add_to_hours, change_id)
 
     risks = valid_risks(risk_topic.read_stream(spark)).where(is_finite("risk"))
-    return start_batches(_first_deliveries(risks), count, checkpoint, interval)
+    return start_batches(risks, once_per_message(spark, hours, count), checkpoint, interval)
 
 
 def _pooled(sessions: DataFrame, group: Column) -> DataFrame:
@@ -104,15 +98,23 @@ def _extend_sessions(stored: DataFrame, alerts: DataFrame) -> DataFrame:
     """Merge new alerts with the stored sessions that they prolong or bridge.
 
     Alerts within one slot of the longest pause always share a session and are pooled before the
-    shuffle. However busy an id is, its window then holds at most two rows per slot of the clock.
+    shuffle. Sessions out of their reach are left as they are. However busy and old an id is, its
+    window then holds at most two rows per slot that the new alerts span.
     """
     slots = _pooled(alerts, period_number("first_sent_at", MAX_PAUSE_S))
+    bounds = F.min("first_sent_at").alias("earliest"), F.max("last_sent_at").alias("latest")
+    placed = lookup_join(stored, materialise(alerts.groupBy("id").agg(*bounds)), ["id"], "left")
+    pause = F.greatest(
+        seconds_between("last_sent_at", "earliest"), seconds_between("latest", "first_sent_at")
+    )
+    in_reach = F.coalesce(pause <= MAX_PAUSE_S, F.lit(False))
+    still_open, closed = (placed.where(c).select(*SESSION.names) for c in (in_reach, ~in_reach))
     in_order = Window.partitionBy("id").orderBy("first_sent_at")
     reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = stored.unionByName(slots).withColumn(
+    spans = still_open.unionByName(slots).withColumn(
         "after_pause", seconds_between(reached, "first_sent_at") > MAX_PAUSE_S
     )
-    return _pooled(spans, F.count_if("after_pause").over(in_order))
+    return _pooled(spans, F.count_if("after_pause").over(in_order)).unionByName(closed)
 
 
 def start_alert_sessions(
@@ -132,7 +134,7 @@ def start_alert_sessions(
         table.merge(singles, _extend_sessions, change_id)
 
     alerts = valid_risks(risk_topic.read_stream(spark)).where(is_alert(tolerance) & ~is_late())
-    return start_batches(_first_deliveries(alerts), merge, checkpoint, interval)
+    return start_batches(alerts, once_per_message(spark, table, merge), checkpoint, interval)
 
 
 def match_answers(summaries: DataFrame, risks: DataFrame) -> DataFrame:
@@ -157,6 +159,14 @@ def match_answers(summaries: DataFrame, risks: DataFrame) -> DataFrame:
     )
 
 
+def _hours_around(arrivals: DataFrame, first: int, last: int) -> DataFrame:
+    """The start of each hour from ``first`` to ``last`` hours after that of any arrival."""
+    hour = hour_of("arrived_at")
+    hours = arrivals.select(F.explode(F.sequence(hour + first, hour + last)).alias("hour"))
+    start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
+    return hours.distinct().select(start.alias("arrived_at"))
+
+
 def start_scoring_lag(
     spark: SparkSession,
     summary_topic: Topic,
@@ -169,27 +179,21 @@ def start_scoring_lag(
 
     Risk arrivals are logged beside the checkpoint, so either topic may run ahead of the other.
     """
-    lags = MergeTable(spark, lags_name, SCORING_LAG, day_of("arrived_at"))
-    risk_log = MergeTable(spark, f"{checkpoint}/risk_arrivals", ARRIVAL, day_of("arrived_at"))
+    lags = MergeTable(spark, lags_name, SCORING_LAG, hour_of("arrived_at"))
+    risk_log = MergeTable(spark, f"{checkpoint}/risk_arrivals", ARRIVAL, hour_of("arrived_at"))
     lags.create()
-    second = F.unix_seconds("arrived_at")
 
     def rematch(batch: DataFrame, change_id: str) -> None:
         risk_log.append(batch.where(~F.col("is_summary")), change_id)
-        first, last = batch.agg(F.min(second), F.max(second)).first()
-        start, end = first - MAX_SCORING_LAG_S, last + MAX_SCORING_LAG_S
-        days = spark.range(start // SECONDS_PER_DAY, end // SECONDS_PER_DAY + 1).select(
-            F.timestamp_seconds(F.col("id") * SECONDS_PER_DAY).alias("arrived_at")
-        )
-        risks = risk_log.read_near(days).where(second.between(start, end))
+        # A risk message may answer a summary of the hour before, so those hours are redone too.
+        redone = materialise(_hours_around(batch, -1, 0))
 
         def combine(stored: DataFrame, _: DataFrame) -> DataFrame:
-            affected = second.between(start, last)
             new = batch.where("is_summary").select(*ARRIVAL.names)
-            summaries = stored.where(affected).select(*ARRIVAL.names).union(new)
-            return stored.where(~affected).unionByName(match_answers(summaries, risks))
+            risks = risk_log.read_near(_hours_around(redone, 0, 1))
+            return match_answers(stored.select(*ARRIVAL.names).union(new), risks)
 
-        lags.merge(days, combine, change_id)
+        lags.merge(redone, combine, change_id)
 
     scorable = decoded_summaries(summary_topic.read_stream(spark)).where(is_scorable())
     arrivals = scorable.select(*ARRIVAL.names, F.lit(True).alias("is_summary")).union(

@@ -36,7 +36,8 @@ def start_appending(
     writer_id = _writer_id(rows.sparkSession, checkpoint)
 
     def append(batch: DataFrame, number: int) -> None:
-        table.append(batch, f"{writer_id}-{number}")
+        # Filters leave little in each task, which would otherwise make a file of its own.
+        table.append(batch.hint("rebalance"), f"{writer_id}-{number}")
 
     return start(rows.writeStream.foreachBatch(append), checkpoint, interval)
 

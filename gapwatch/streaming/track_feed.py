@@ -25,6 +25,7 @@ from gapwatch.schemas import (
     schema,
 )
 from gapwatch.sources.dataset import table_path
+from gapwatch.sources.file_streams import file_stream
 from gapwatch.sources.replay import replay_tracks
 from gapwatch.sources.scratch import materialise, scratch_path
 from gapwatch.sources.storage import StoragePath
@@ -53,7 +54,7 @@ LANE_SPEED = schema(
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """The track rows that land in a folder, as a stream."""
     StoragePath(spark, feed_path).make_folder()
-    return spark.readStream.schema(LOADED_TRACK).parquet(feed_path)
+    return file_stream(spark).schema(LOADED_TRACK).parquet(feed_path)
 
 
 def start_live_risk(
@@ -130,11 +131,14 @@ def start_warnings(
     return start_batches(critical, warn, checkpoint, interval)
 
 
-def lane_speeds(tracks: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Figures per site and lane in one-minute windows every half minute, over timely rows."""
+def lane_speeds(tracks: DataFrame, recordings: DataFrame, size: int | None = None) -> DataFrame:
+    """Figures per site and lane in one-minute windows every half minute, over timely rows.
+
+    ``size`` is the number of recordings, if they have been counted already.
+    """
     starts = recordings.select("recording_id", "site_id", "started_at").dropna()
     return (
-        lookup_join(tracks.where(is_finite("x_velocity")), starts, ["recording_id"])
+        lookup_join(tracks.where(is_finite("x_velocity")), starts, ["recording_id"], size=size)
         .withColumn("seen_at", frame_time())
         .where(seconds_between("seen_at", "loaded_at") <= MAX_LOAD_DELAY_S)
         .groupBy("site_id", "lane_id", F.window("seen_at", "60 seconds", "30 seconds"))
@@ -176,9 +180,10 @@ def start_traffic_board(
     board = MergeTable(spark, board_name, LANE_SPEED, day_of("window_start"))
     board.create()
     recordings = read_table(spark, recordings_name, RECORDING)
+    size = recordings.count()
 
     def add(batch: DataFrame, change_id: str) -> None:
-        board.merge(materialise(lane_speeds(batch, recordings)), _add_to_board, change_id)
+        board.merge(materialise(lane_speeds(batch, recordings, size)), _add_to_board, change_id)
 
     columns = ["recording_id", "frame", "lane_id", "x_velocity", "ttc", "loaded_at"]
     return start_batches(read_feed(spark, feed_path).select(*columns), add, checkpoint, interval)

@@ -5,9 +5,10 @@ import pytest
 from gapwatch.catalogue import named_queries
 from gapwatch.cli import JOBS, main
 from gapwatch.plans.summary_sql import VEHICLE_SUMMARY
+from gapwatch.settings import BATCH_SIZE
 from gapwatch.sources.dataset import load, table_path
 from gapwatch.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, csv_line
+from tests.helpers import assert_matches_sql, assert_same_rows, configured, csv_line
 
 
 def run(command: str, **options) -> None:
@@ -38,6 +39,17 @@ def test_running_everything_twice_appends_the_alerts_twice(spark, tmp_path, reco
     assert sorted(row.id for row in spark.table("cli_alerts").collect()) == ["1", "1", "2", "2"]
 
 
+def test_a_stream_works_off_its_backlog_in_batches_of_the_given_size(spark, tmp_path):
+    folders = {name: tmp_path / name for name in ("landing_path", "tracks", "ledger", "checkpoint")}
+    folders["landing_path"].mkdir()
+    for number in range(3):
+        (folders["landing_path"] / f"{number}.csv").write_text(csv_line(id=number))
+    with configured(spark, {BATCH_SIZE: None}):
+        run("watch-files", batch_size=2, **folders)
+    assert len(list(folders["checkpoint"].glob("commits/[0-9]*"))) == 2
+    assert read_table(spark, str(folders["tracks"])).count() == 3
+
+
 def test_the_tolerance_has_no_default(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("alert", risk_topic=tmp_path, alerts=tmp_path, checkpoint=tmp_path)

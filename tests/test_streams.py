@@ -1,18 +1,22 @@
 """Streaming jobs give the same tables whatever the batch boundaries, restarts and crashes."""
 
+import json
 import os
 import random
+import time
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapwatch.plans.common_sql import VALID_RISKS
-from gapwatch.plans.messages import publish, publish_summaries, valid_risks
+from gapwatch.plans.messages import is_late, publish, publish_summaries, valid_risks
 from gapwatch.plans.messages_sql import PUBLISHED_FIGURES
 from gapwatch.plans.steps import encode_json_messages
 from gapwatch.plans.steps_sql import PROJECT_RISK_EVENT
 from gapwatch.schemas import ALERT, RISK, TRACK
+from gapwatch.settings import BATCH_SIZE
 from gapwatch.sources.dataset import load, table_path
 from gapwatch.sources.storage import StoragePath
 from gapwatch.sources.tables import Table, read_table
@@ -28,13 +32,23 @@ from gapwatch.streaming import (
     track_feed,
     track_feed_sql,
 )
-from tests.helpers import assert_matches_sql, assert_same_rows, at, csv_line, frame_of, stop_at
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    configured,
+    csv_line,
+    frame_of,
+    stop_at,
+    write_dataset,
+)
 
 INSTALMENTS = 3
+DAY_S = 86_400
 
 
 class Rehearsal:
-    """Feeds a job the awkward dataset in instalments, and makes it crash on the second."""
+    """Feeds a job a dataset in instalments, each dated a month earlier, and crashes the second."""
 
     def __init__(self, spark, data_dir, folder):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
@@ -59,6 +73,7 @@ class Rehearsal:
                 size = len(rows) // INSTALMENTS + 1
                 file = self.folder / table / f"{step}.parquet"
                 pq.write_table(rows.slice(step * size, size), file)
+                os.utime(file, (time.time() - 30 * DAY_S * step,) * 2)
             if step == 1 and crash_at:
                 with pytest.raises(StreamingQueryException, match="Stopped"), stop_at(*crash_at):
                     job(self.spark, *arguments, self.checkpoint).awaitTermination()
@@ -151,6 +166,29 @@ def test_alert_sessions(stage):
     stage.assert_table_is(monitoring.SESSION, monitoring_sql.STREAM_ALERT_SESSIONS)
 
 
+@pytest.fixture
+def week(spark, tmp_path):
+    """A rehearsal of bursts of punctual messages over a week, some of them redelivered."""
+    draw, rows = random.Random(7), []
+    for number in range(150):
+        sent = draw.randrange(7) * DAY_S + draw.randrange(12) * 300
+        figures = {"id": number % 2, "risk": number / 50, "average_velocity": 20, "min_ttc": 5}
+        rows.append((number, at(sent), at(sent + 1), json.dumps(figures)))
+    data_dir = write_dataset(tmp_path / "week", risk_messages=rows + draw.choices(rows, k=40))
+    return Rehearsal(spark, data_dir, tmp_path)
+
+
+def test_hourly_risk_in_any_order(week):
+    late = f"{week.table}_late"
+    week.run(monitoring.start_hourly_risk, week.topic("risk_messages"), week.table, late, 1.0)
+    week.assert_table_is(monitoring.HOURLY_RISK, monitoring_sql.STREAM_HOURLY_RISK)
+
+
+def test_alert_sessions_in_any_order(week):
+    week.run(monitoring.start_alert_sessions, week.topic("risk_messages"), week.table, 1.0)
+    week.assert_table_is(monitoring.SESSION, monitoring_sql.STREAM_ALERT_SESSIONS)
+
+
 @pytest.mark.parametrize("order", ["arrived_at", None])
 def test_scoring_lag(stage, order):
     topics = stage.topic("summary_messages", order), stage.topic("risk_messages", order)
@@ -226,12 +264,40 @@ def test_every_unusable_sample_message_is_quarantined(spark, data_dir):
     assert_matches_sql(explained.drop("reason"), data_dir, alerting_sql.REJECTED_DELIVERIES)
 
 
-def test_kafka_records_become_messages(spark):
-    # The broker address is made up for the test, and is never contacted.
-    assert open_topic("kafka://mq.invalid:9092/risk") == KafkaTopic("mq.invalid:9092", "risk")
+def test_kafka_records_become_messages_that_can_be_late(spark):
+    sent = [("other", b"x"), ("sent_at", str(int(at(0).timestamp()) * 10**6).encode())]
     records = spark.createDataFrame(
-        [(0, 5, at(0), b"{}"), (1, 5, at(1), None)],
-        "partition int, offset long, timestamp timestamp, value binary",
+        [(0, 5, at(600), b"{}", sent), (1, 5, at(601), None, sent), (1, 6, at(9), b"", None)],
+        "partition int, offset long, timestamp timestamp, value binary,"
+        " headers array<struct<key: string, value: binary>>",
+    )
+    assert_same_rows(
+        KafkaTopic.as_messages(records).withColumn("late", is_late()),
+        [
+            (5, at(0), at(600), "{}", False),
+            (2**48 + 5, at(0), at(601), None, True),
+            (2**48 + 6, at(9), at(9), "", False),
+        ],
+    )
+
+
+def test_published_kafka_records_say_when_they_were_sent(spark):
+    records = KafkaTopic.as_records(spark.sql("SELECT '{}' AS payload")).selectExpr(
+        "*", "0 AS partition", "0L AS offset", "now() + INTERVAL 1 HOUR AS timestamp"
     )
-    expected = [(5, at(0), at(0), "{}"), (2**48 + 5, at(1), at(1), None)]
-    assert_same_rows(KafkaTopic.as_messages(records), expected)
+    assert_same_rows(KafkaTopic.as_messages(records).select("payload", is_late()), [("{}", True)])
+
+
+def test_kafka_options_reach_the_reader_and_both_writers(spark):
+    # The broker address is made up for the test, and is never contacted.
+    topic = open_topic("kafka://mq.invalid:9092/risk?kafka.security.protocol=SSL")
+    session, payloads = mock.Mock(conf={BATCH_SIZE: "500"}), mock.Mock()
+    topic.read_stream(session)
+    topic.publish(payloads)
+    topic.stream_writer(payloads)
+    ends = session.readStream, payloads.select().write, payloads.select().writeStream
+    reading, *writing = (end.format().options.call_args.kwargs for end in ends)
+    connection = {"kafka.bootstrap.servers": "mq.invalid:9092", "kafka.security.protocol": "SSL"}
+    assert writing == [connection | {"topic": "risk"}] * 2
+    wanted = {"subscribe": "risk", "maxOffsetsPerTrigger": "500", "includeHeaders": "true"}
+    assert reading.items() >= (connection | wanted).items()
