@@ -4,6 +4,7 @@ The models are linear and fitted by Spark ML on all rows of a fold. Only their c
 back, so scoring is a plain column expression.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.numeric import sum_of
 
 UNINFORMED_CHANCE = 0.5
+_MAX_PASSES = 500
 
 
 def fold() -> Column:
@@ -52,8 +54,10 @@ def predict_chance(
     def fit(rows: DataFrame) -> Column:
         if rows.agg(F.min(label) < F.max(label)).first()[0] is not True:
             return F.lit(UNINFORMED_CHANCE)
-        learner = LogisticRegression(regParam=penalty, tol=1e-4)
+        learner = LogisticRegression(regParam=penalty, tol=1e-4, maxIter=_MAX_PASSES)
         model = learner.fit(_training_set(rows, features, label))
+        if model.summary.totalIterations >= _MAX_PASSES:
+            warnings.warn(f"{label} was still being fitted after {_MAX_PASSES} passes", stacklevel=2)
         return 1 / (1 + F.exp(-_linear_term(model, features)))
 
     return _out_of_fold(examples, fit)

@@ -14,7 +14,8 @@ from gapwatch.functions.motion import (
     positive_ttc,
     speed,
 )
-from gapwatch.functions.numeric import all_of, exceeds, is_finite, sum_of
+from gapwatch.functions.numeric import all_of, exceeds, is_finite, sum_of, weighted_mean
+from gapwatch.operators.joins import lookup_join
 from gapwatch.plans.sites import at_sites
 from gapwatch.schemas import SUMMARY, VEHICLE
 from gapwatch.sources.dataset import load, load_frames
@@ -41,16 +42,37 @@ def _covariance(a: str, b: str) -> Column:
     return F.col(f"{a}_by_{b}")
 
 
+def moments_by(samples: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Each key's number of ``samples``, and the means and covariances of some variables."""
+    return samples.groupBy(key).agg(F.count("*").alias("samples"), *_moments(names))
+
+
+def pool_moments(parts: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Combine stored ``moments_by`` of small groups into those of the larger ones under a key.
+
+    The larger group's means are found first, so that no large squares have to cancel.
+    """
+    means = [weighted_mean(name, "samples").alias(f"{name}_overall") for name in names]
+    centred = lookup_join(parts, materialise(parts.groupBy(key).agg(*means)), [key])
+    offset = {name: F.col(name) - F.col(f"{name}_overall") for name in names}
+    products = {
+        f"{a}_by_{b}": _covariance(a, b) + offset[a] * offset[b]
+        for a, b in combinations_with_replacement(names, 2)
+    }
+    pooled = [weighted_mean(name, "samples").alias(name) for name in [*names, *products]]
+    return centred.withColumns(products).groupBy(key).agg(F.sum("samples").alias("samples"), *pooled)
+
+
 def least_squares(
-    samples: DataFrame, key: str, regressors: list[str], target: str, min_samples: int
+    fits: DataFrame, key: str, regressors: list[str], target: str, min_samples: int
 ) -> DataFrame:
     """Ordinary least squares per key: ``intercept``, a ``<regressor>_coef`` each, and ``rmse``.
 
-    The normal equations are solved by Gaussian elimination in columns, for all keys at once.
-    Results are null where there are too few samples or the fit is not unique.
+    ``fits`` has the moments of the regressors and then the target. The normal equations are solved
+    by Gaussian elimination in columns, for all keys at once. Results are null where there are too
+    few samples or the fit is not unique.
     """
     names = [*regressors, target]
-    fits = samples.groupBy(key).agg(F.count("*").alias("samples"), *_moments(names))
     fits = fits.withColumns(
         {f"{n}_noise": COLLINEAR * _covariance(n, n) + CONSTANT * F.col(n) ** 2 for n in regressors}
     )
@@ -89,8 +111,10 @@ def fit_car_following(frames: DataFrame, recordings: DataFrame, max_thw: float =
         forward_acceleration().alias("response"),
     )
     regressors = ["gap", "speed", "closing"]
-    located = at_sites(samples, recordings)
-    return least_squares(located, "site_id", regressors, "response", MIN_FOLLOWING_SAMPLES)
+    names = [*regressors, "response"]
+    by_recording = materialise(moments_by(samples, "recording_id", names))
+    by_site = pool_moments(at_sites(by_recording, recordings), "site_id", names)
+    return least_squares(by_site, "site_id", regressors, "response", MIN_FOLLOWING_SAMPLES)
 
 
 def _squared_mahalanobis(rows: DataFrame, names: list[str]) -> Column:

@@ -52,15 +52,16 @@ def lookup_join(
 
 
 def split_by_size(
-    rows: DataFrame, keys: list[str], limit: int | None = None
+    rows: DataFrame, keys: list[str], limit: int | None = None, counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups that fit in a task from those of larger ones, if there are any.
 
     Ordinary groups can then take a single shuffle, while only the oversized ones pay for being
-    spread over many tasks. ``rows`` is read more than once, so it should be cheap to scan.
+    spread over many tasks. ``rows`` is read more than once. If it is costly, a cheaper table with
+    at least as many rows in every group can be ``counted`` in its place.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    oversized = materialise(_oversized(rows, keys, limit).select(*keys))
+    oversized = materialise(_oversized(counted or rows, keys, limit).select(*keys))
     count = oversized.count()
     if count == 0:
         return rows, None

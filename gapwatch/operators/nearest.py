@@ -126,7 +126,10 @@ def _cells_within_radius(queries: DataFrame, levels: list[DataFrame], dimensions
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """Each query's ``count`` nearest points in its ``cell`` and ``radius``, with any ties."""
+    """Each query's ``count`` nearest points in its ``cell`` and ``radius``, with any ties.
+
+    A cell is searched once for each ``lane`` that its queries and points are in.
+    """
 
     def as_matrix(rows: pa.Table) -> np.ndarray:
         return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
@@ -147,19 +150,33 @@ def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFram
 
     def by_cell(rows: DataFrame) -> GroupedData:
         # The search is much work on few bytes, so its tasks must not be merged for being small.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), "cell", "lane")
+        return spread.groupBy("cell", "lane")
 
     key_type = points.schema["key"].dataType
-    asking = by_cell(queries.select("cell", "key", "vector", "radius"))
-    present = by_cell(points.select("cell", "key", "vector").toDF("cell", "match", "vector"))
+    asking = by_cell(queries.select("cell", "lane", "key", "vector", "radius"))
+    matches = points.select("cell", "lane", "key", "vector").toDF("cell", "lane", "match", "vector")
     pairs = schema(key=key_type, match=key_type, distance=DOUBLE)
-    return asking.cogroup(present).applyInArrow(search, pairs)
+    return asking.cogroup(by_cell(matches)).applyInArrow(search, pairs)
+
+
+def _in_lanes(visits: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's stored visits into lanes that fit a task, and copy its points into all."""
+    lanes, limit = F.col("lanes"), max_group_rows(visits.sparkSession)
+    needed = materialise(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("lanes")))
+    count = needed.count()
+    visits, points = (lookup_join(rows, needed, ["cell"], size=count) for rows in (visits, points))
+    return (
+        visits.withColumn("lane", F.pmod(F.xxhash64("key"), lanes)),
+        points.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
 
 
 def _candidates(points: DataFrame, count: int, basis: np.ndarray) -> DataFrame:
     """Pairs that are sure to include each point's ``count`` nearest, itself among them."""
     points, levels = _partition(points.withColumn("position", _rotated(basis)), len(basis))
-    at_home = _search_cells(points.withColumn("radius", F.lit(np.inf)), points, count)
+    residents = points.withColumn("lane", F.lit(0))
+    at_home = _search_cells(residents.withColumn("radius", F.lit(np.inf)), residents, count)
     if not levels:
         return at_home
     at_home = materialise(at_home)
@@ -168,7 +185,8 @@ def _candidates(points: DataFrame, count: int, basis: np.ndarray) -> DataFrame:
         "key", "vector", "position", "radius", F.col("cell").alias("home")
     )
     visits = _cells_within_radius(queries, levels, len(basis)).where("cell != home")
-    return at_home.unionByName(_search_cells(visits, points, count))
+    visits = materialise(visits.drop("position", "home"))
+    return at_home.unionByName(_search_cells(*_in_lanes(visits, points), count))
 
 
 def nearest_neighbours(rows: DataFrame, count: int, basis: np.ndarray) -> DataFrame:

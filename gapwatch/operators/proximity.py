@@ -1,12 +1,14 @@
 """A spatial self-join that compares only boxes sharing a grid cell."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.numeric import all_of
 from gapwatch.operators.joins import lookup_join
+from gapwatch.settings import max_group_rows
 from gapwatch.sources.scratch import materialise
 
 _GROWTH = 8.0
@@ -22,6 +24,11 @@ class Axis:
     high: str
     cell_size: float
 
+    @property
+    def cell_name(self) -> str:
+        """The name of the column that holds a row's cell along this axis."""
+        return f"{self.low}_cell"
+
     def level(self) -> Column:
         """The finest grid whose cells are as long as the box."""
         cells = F.greatest((F.col(self.high) - F.col(self.low)) / self.cell_size, F.lit(1.0))
@@ -32,37 +39,73 @@ class Axis:
         return F.floor(position / (F.pow(_GROWTH, "level") * self.cell_size))
 
 
+def _cell_key(keys: list[str], axes: list[Axis]) -> list[str]:
+    return [*keys, "level", *(axis.cell_name for axis in axes)]
+
+
+def _in_cells(boxes: DataFrame, keys: list[str], axes: list[Axis]) -> DataFrame:
+    """Each box in each cell of its ``level``, with the ``crowd`` there, after a single shuffle.
+
+    A sweep along every axis tells whether the box ``may_touch`` another in the cell.
+    """
+    for axis in axes:
+        spanned = F.sequence(axis.cell(F.col(axis.low)), axis.cell(F.col(axis.high)))
+        boxes = boxes.withColumn(axis.cell_name, F.explode(spanned))
+    cell = Window.partitionBy(*_cell_key(keys, axes))
+
+    def meets_another(axis: Axis) -> Column:
+        order = cell.orderBy(axis.low)
+        reached = F.max(axis.high).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return (reached >= F.col(axis.low)) | (F.lead(axis.low).over(order) <= F.col(axis.high))
+
+    figures = {"crowd": F.count("*").over(cell), "may_touch": all_of(map(meets_another, axes))}
+    return boxes.withColumns(figures)
+
+
+def _candidates(rows: DataFrame, keys: list[str], axes: list[Axis]) -> DataFrame:
+    """The stored boxes that may touch another. Only groups with a large box are read twice."""
+    home = F.col("home")
+    boxes = rows.withColumn("home", F.greatest(F.lit(0), *(axis.level() for axis in axes)))
+    placed = _in_cells(boxes.withColumn("level", home), keys, axes)
+    at_home = materialise(placed.where(F.col("may_touch") | (home > 0)))
+    used = F.collect_set(home).alias("grids")
+    coarse_grids = materialise(at_home.where(home > 0).groupBy(*keys).agg(used))
+    count = coarse_grids.count()
+    if count == 0:
+        return at_home
+    concerned = lookup_join(boxes, coarse_grids.select(*keys), keys, "left_semi", count, True)
+    visits = lookup_join(materialise(concerned), coarse_grids, keys, size=count).select(
+        *boxes.columns, F.explode(F.filter("grids", lambda level: level >= home)).alias("level")
+    )
+    in_coarse_cells = materialise(_in_cells(visits, keys, axes).where("may_touch"))
+    return at_home.where(home == 0).unionByName(in_coarse_cells)
+
+
 def overlapping_pairs(rows: DataFrame, keys: list[str], axes: list[Axis]) -> DataFrame:
     """Each pair of a group's boxes that touch or overlap, once, as the structs ``a`` and ``b``.
 
     ``id`` must tell a group's rows apart. A box lives in the finest of a series of grids in which
     it spans at most two cells per axis, and visits the coarser grids that its group uses. So an
     absurdly large box costs no more than a normal one, and is still compared with all it meets.
+    Boxes that are clear of all others are dropped before pairing. A crowded cell is dealt into
+    lanes, each of which compares a few of its boxes with all of them.
     """
-    cells = [f"cell_{place}" for place in range(len(axes))]
-    fields = [*(name for name in rows.columns if name not in keys), "home"]
-
-    def in_cells(boxes: DataFrame, side: str) -> DataFrame:
-        for cell, axis in zip(cells, axes):
-            spanned = F.sequence(axis.cell(F.col(axis.low)), axis.cell(F.col(axis.high)))
-            boxes = boxes.withColumn(cell, F.explode(spanned))
-        return boxes.select(*keys, "level", *cells, F.struct(*fields).alias(side))
+    fields = F.struct(*(name for name in rows.columns if name not in keys), "home")
+    cell, boxes = _cell_key(keys, axes), _candidates(rows, keys, axes)
+    lanes = F.ceil(F.col("crowd") / math.sqrt(max_group_rows(rows.sparkSession)))
 
-    def overlap_starts_here(cell: str, axis: Axis) -> Column:
+    def overlap_starts_here(axis: Axis) -> Column:
         start = F.greatest(f"a.{axis.low}", f"b.{axis.low}")
         end = F.least(f"a.{axis.high}", f"b.{axis.high}")
-        return (start <= end) & (axis.cell(start) == F.col(cell))
+        return (start <= end) & (axis.cell(start) == F.col(axis.cell_name))
 
-    home = F.col("home")
-    boxes = materialise(rows.withColumn("home", F.greatest(F.lit(0), *(a.level() for a in axes))))
-    coarse_grids = boxes.where(home > 0).groupBy(*keys).agg(F.collect_set(home).alias("grids"))
-    coarser = F.filter("grids", lambda level: level > home)
-    visited = F.coalesce(F.array_append(coarser, home), F.array(home))
-    visitors = lookup_join(boxes, materialise(coarse_grids), keys, "left")
+    visitors = boxes.select(*cell, F.pmod(F.xxhash64("id"), lanes).alias("lane"), fields.alias("a"))
+    residents = boxes.where("level = home").select(
+        *cell, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), fields.alias("b")
+    )
     return (
-        in_cells(visitors.withColumn("level", F.explode(visited)), "a")
-        .join(in_cells(boxes.withColumn("level", home), "b"), [*keys, "level", *cells])
+        visitors.join(residents, [*cell, "lane"])
         .where((F.col("a.home") < F.col("b.home")) | (F.col("a.id") < F.col("b.id")))
-        .where(all_of(map(overlap_starts_here, cells, axes)))
+        .where(all_of(map(overlap_starts_here, axes)))
         .select(*keys, "a", "b")
     )

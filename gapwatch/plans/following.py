@@ -1,6 +1,6 @@
 """Car following: pairs, platoons, and how hard braking passes from one vehicle to the next."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import is_braking_hard, is_under, names_another, speed
@@ -9,11 +9,11 @@ from gapwatch.operators.graphs import follow_links
 from gapwatch.operators.joins import lookup_join, split_by_size
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, VEHICLE
 from gapwatch.settings import max_group_rows
-from gapwatch.sources.dataset import load_frames
+from gapwatch.sources.dataset import load, load_frames
 from gapwatch.sources.scratch import materialise
 
-# Walking an array costs more than linear time, so fuller scenes are resolved by joins.
-MAX_WALKED_SCENE = 128
+# A scene is gathered into one row only up to this size. Fuller ones are resolved by joins.
+MAX_GATHERED_SCENE = 128
 
 
 def describe_pairs(frames: DataFrame) -> DataFrame:
@@ -89,38 +89,48 @@ def trace_waves(onsets: DataFrame) -> DataFrame:
     )
 
 
-def _platoons_by_walking(vehicles: DataFrame) -> DataFrame:
-    """Resolve each scene in its own row. A walk longer than the scene has run into a cycle."""
-    ids, leaders = F.map_keys("leaders"), F.col("leaders")
+def _platoons_in_arrays(vehicles: DataFrame) -> DataFrame:
+    """Resolve each scene in its own row, by pointer doubling over the places in an array.
 
-    def place(head: Column, depth: Column) -> Column:
-        return F.struct(head.alias("head"), depth.alias("depth"))
+    A jump is the place that a vehicle has reached, and how many links away that is. Each step
+    doubles it, so a vehicle whose jump ends at no head after enough steps has run into a cycle.
+    """
 
-    def step(at: Column, _: Column) -> Column:
-        leader = leaders[at["head"]]
-        return F.when(leader.isNull(), at).otherwise(place(leader, at["depth"] + 1))
+    def jump(place: Column, depth: Column) -> Column:
+        return F.struct(place.alias("place"), depth.alias("depth"))
 
-    def unless_cyclic(at: Column) -> Column:
-        return F.when(leaders[at["head"]].isNull(), at)
+    def first_jump(link: Column, own: Column) -> Column:
+        leader = (F.array_position("ids", link["parent"]) - 1).cast("int")
+        return F.when(leader >= 0, jump(leader, F.lit(1))).otherwise(jump(own, F.lit(0)))
 
-    def member(vehicle: Column, at: Column) -> Column:
-        size = F.size(F.filter("places", lambda other: other["head"] == at["head"]))
-        return F.struct(
-            vehicle.alias("id"),
-            at["head"].alias("head_id"),
-            at["depth"].alias("depth"),
-            F.when(at.isNotNull(), size).cast("long").alias("platoon_size"),
-        )
+    def doubled(jumps: Column, _: Column) -> Column:
+        def extended(own: Column) -> Column:
+            onward = jumps[own["place"]]
+            return jump(onward["place"], own["depth"] + onward["depth"])
+
+        return F.transform(jumps, extended)
+
+    def members(jumps: Column) -> Column:
+        def member(vehicle: Column, own: Column) -> Column:
+            has_head = jumps[own["place"]]["depth"] == 0
+            return F.struct(
+                vehicle.alias("id"),
+                F.when(has_head, F.col("ids")[own["place"]]).alias("head_id"),
+                F.when(has_head, own["depth"]).alias("depth"),
+            )
+
+        return F.zip_with("ids", jumps, member)
 
-    present = F.transform_values(leaders, lambda _, to: F.when(F.array_contains(ids, to), to))
-    places = F.transform(ids, lambda i: F.aggregate(ids, place(i, F.lit(0)), step, unless_cyclic))
+    steps = F.array_repeat(F.lit(0), F.ceil(F.log2(F.array_size("ids"))).cast("int"))
+    resolved = F.aggregate(steps, F.transform("links", first_jump), doubled, members)
+    platoon = Window.partitionBy("frame", "recording_id", "head_id")
     return (
         vehicles.repartition(*SCENE)
         .groupBy("frame", "recording_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "parent"))).alias("leaders"))
-        .withColumn("leaders", present)
-        .withColumn("places", places)
-        .select(*SCENE, F.inline(F.zip_with(ids, "places", member)))
+        .agg(F.collect_list(F.struct("node", "parent")).alias("links"))
+        .withColumn("ids", F.col("links.node"))
+        .select(*SCENE, F.inline(resolved))
+        .withColumn("platoon_size", F.nullifzero(F.count("head_id").over(platoon)))
     )
 
 
@@ -146,17 +156,20 @@ def _platoons_by_joining(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def find_platoons(frames: DataFrame, max_thw: float = 3.0) -> DataFrame:
+def find_platoons(
+    frames: DataFrame, max_thw: float = 3.0, tracks: DataFrame | None = None
+) -> DataFrame:
     """Each row's platoon: its head, the number of close leaders up to it, and its size.
 
-    All three are null where the leaders named by the tracker run in a circle.
+    All three are null where the leaders named by the tracker run in a circle. If the frames are
+    not stored, pass the ``tracks`` that they come from: crowded scenes are cheaper to find there.
     """
     follows = (F.col("preceding_id") != 0) & is_under("thw", max_thw)
     leader = F.when(follows, F.col("preceding_id"))
-    vehicles = materialise(frames.select(*SCENE, F.col("id").alias("node"), leader.alias("parent")))
-    limit = min(MAX_WALKED_SCENE, max_group_rows(frames.sparkSession))
-    ordinary, crowded = split_by_size(vehicles, SCENE, limit)
-    platoons = _platoons_by_walking(ordinary)
+    vehicles = frames.select(*SCENE, F.col("id").alias("node"), leader.alias("parent"))
+    limit = min(MAX_GATHERED_SCENE, max_group_rows(frames.sparkSession))
+    ordinary, crowded = split_by_size(vehicles, SCENE, limit, counted=tracks)
+    platoons = _platoons_in_arrays(ordinary)
     if crowded is None:
         return platoons
     return platoons.unionByName(_platoons_by_joining(materialise(crowded)))
@@ -180,4 +193,5 @@ def braking_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platoon_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's platoon in every frame, with its head and the vehicle's place in it."""
-    return find_platoons(load_frames(spark, data_dir, "thw", "preceding_id"))
+    frames = load_frames(spark, data_dir, "thw", "preceding_id")
+    return find_platoons(frames, tracks=load(spark, data_dir, "tracks"))

@@ -31,8 +31,9 @@ def test_least_squares_refuses_too_few_constant_or_dependent_regressors(spark):
     }
     rows = [(name, a, b, 1 + 2 * a - 3 * b) for name, group in groups.items() for a, b in group]
     samples = frame_of(spark, rows, schema(name=STRING, a=DOUBLE, b=DOUBLE, y=DOUBLE))
+    moments = fits.moments_by(samples.repartition(7), "name", ["a", "b", "y"])
     assert_same_rows(
-        fits.least_squares(samples.repartition(7), "name", ["a", "b"], "y", 30).drop("rmse"),
+        fits.least_squares(moments, "name", ["a", "b"], "y", 30).drop("rmse"),
         [
             ("exact", 200, 1.0, 2.0, -3.0),
             ("too few", 29, None, None, None),

@@ -1,14 +1,17 @@
 """The properties of physical plans that the jobs' efficiency rests on."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_lines import valid_tracks
+from gapwatch.models import fits
 from gapwatch.plans import conflicts, following, manoeuvres, quality, scoring, sites, traffic
 from gapwatch.plans.messages import valid_risks
 from gapwatch.plans.summary import with_quartiles
+from gapwatch.sources import scratch
 from gapwatch.sources.dataset import load
 from tests.helpers import configured
 
@@ -67,6 +70,43 @@ def test_scenarios_compact_the_tracks_once_for_egos_and_neighbours(spark, data_d
     assert plan_of(conflicts.extract_alert_scenarios(spark, data_dir)).count("1, Partial") == 1
 
 
+@pytest.fixture
+def steps_of(spark, data_dir, plan_of):
+    """A function that gives a query's plans over the tracks, and the largest share that it stores."""
+
+    def run(query) -> tuple[list[str], float]:
+        store, plans, sizes = scratch._store, [], [0]
+
+        def noting(rows, *place):
+            plans.append(plan_of(rows))
+            sizes.append((stored := store(rows, *place)).count())
+            return stored
+
+        with mock.patch.object(scratch, "_store", noting):
+            plans.append(plan_of(query(spark, data_dir)))
+        tracks = load(spark, data_dir, "tracks")
+        return [plan for plan in plans if "tracks.parquet" in plan], max(sizes) / tracks.count()
+
+    return run
+
+
+def test_near_misses_shuffle_once_after_compacting_and_store_only_candidates(steps_of):
+    [plan], stored_share = steps_of(conflicts.near_miss_pairs)
+    assert plan.count("Exchange") == 2 and stored_share < 0.1
+
+
+def test_platoons_shuffle_once_after_compacting_and_store_nothing(steps_of):
+    [counting, plan], stored_share = steps_of(following.platoon_chains)
+    assert "ReadSchema: struct<recording_id:bigint,frame:bigint>" in counting
+    assert plan.count("Exchange") == 2 and stored_share == 0
+
+
+def test_following_is_aggregated_before_it_meets_a_large_catalogue(steps_of, limits):
+    limits(broadcast_rows=2)
+    [plan], stored_share = steps_of(fits.car_following_fit)
+    assert "Join" not in plan and stored_share < 0.01
+
+
 def test_an_id_with_half_of_the_rows_is_not_gathered_in_one_task(spark):
     vehicle = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
     tracks = spark.range(400_000, numPartitions=8).select(vehicle, F.rand(1)).toDF("id", "ttc")
