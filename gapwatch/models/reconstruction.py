@@ -1,37 +1,40 @@
 """Physically consistent trajectories from noisy ones.
 
-Two demands are met in turn, several times over: a vehicle's positions must follow from its motion,
-and the vehicles of a lane must not overlap. Velocity and acceleration are then derived from the
-final positions, so all three agree exactly, and gap and TTC are measured anew.
+Each vehicle's positions are first made to follow from its motion, and vehicles are then moved apart
+within the limits of acceleration. Velocity and acceleration are derived from the final positions,
+so all three agree exactly, along the road and across it. Gap and TTC are measured anew.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.functions.motion import centre
-from gapwatch.functions.numeric import median_of_three
+from gapwatch.functions.numeric import clamp, median_of_three
 from gapwatch.functions.risk import STANDARD_TOLERANCE, is_alert
+from gapwatch.models.separation import (
+    JUMP,
+    MAX_ACCELERATION,
+    STEP_S,
+    piece_number,
+    separate,
+    so_far,
+)
 from gapwatch.operators.frames import along_track, previous, track_window
-from gapwatch.operators.joins import lookup_join
-from gapwatch.operators.leaders import LANE, with_leaders
-from gapwatch.operators.proximity import Axis, overlapping_pairs
-from gapwatch.operators.running import Running, with_running
-from gapwatch.plans.conflicts import CELL_LENGTH, CELL_WIDTH
+from gapwatch.operators.leaders import with_leaders
 from gapwatch.plans.scoring import vehicle_risks
-from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
-from gapwatch.sources.dataset import load, load_frames
-from gapwatch.sources.scratch import LoopState, materialise
-
-STATE = ["lane_id", "x", "y", "width", "height", "x_velocity", "x_acceleration"]
-STEP_S = 1 / FRAMES_PER_SECOND
-# Metres left between two boxes that had to be moved apart.
-CLEARANCE = 0.1
+from gapwatch.schemas import SIGHTING, VEHICLE
+from gapwatch.sources.dataset import load_frames
+from gapwatch.sources.scratch import materialise
+
+MOTION = ["x_velocity", "y_velocity", "x_acceleration", "y_acceleration"]
+STATE = ["lane_id", "x", "y", "width", "height", *MOTION]
 # A position (m) or velocity (m/s) this far from the median of its surroundings is a spike.
 POSITION_SPIKE = 0.5
 VELOCITY_SPIKE = 2.5
-# A lasting shift of more metres than this in one frame is a break in the track, not motion.
-JUMP = 1.0
-_REACH = 2
+_REACH, _SMOOTHINGS = 2, 4
+
+Steps = list[dict[str, Column]]
 
 
 def _despiked(name: str, limit: float) -> Column:
@@ -43,133 +46,107 @@ def _despiked(name: str, limit: float) -> Column:
     return F.when(F.abs(value - usual) > limit, usual).otherwise(value)
 
 
-def _step_length() -> Column:
+def _step_length(axis: str) -> Column:
     """The distance covered since the last frame, by the trapezoid rule with its end correction."""
-    velocity, acceleration = F.col("x_velocity"), F.col("x_acceleration")
+    velocity, acceleration = F.col(f"{axis}_velocity"), F.col(f"{axis}_acceleration")
     correction = (previous(acceleration) - acceleration) * STEP_S**2 / 12
     return (previous(velocity) + velocity) * STEP_S / 2 + correction
 
 
-def _is_break() -> Column:
-    unexplained = F.abs(F.col("x") - previous("x") - _step_length())
-    return F.coalesce(unexplained > JUMP, F.lit(True))
-
-
-def _so_far(value: Column) -> Column:
-    return F.sum(value).over(track_window().rowsBetween(Window.unboundedPreceding, 0))
+def _for_both_axes(steps_of: Callable[[str], Steps]) -> Steps:
+    return [along | across for along, across in zip(steps_of("x"), steps_of("y"))]
 
 
-def _follow_motion(frames: DataFrame, despike: bool) -> DataFrame:
-    """Move positions onto the path that velocity and acceleration trace out.
+def _follow_motion(frames: DataFrame) -> DataFrame:
+    """Move positions onto the path that velocity and acceleration trace out, and mark breaks.
 
     That path is precise from frame to frame but wanders off; measured positions are the opposite.
-    So the path is kept, and only a smoothed version of its ``offset`` from the positions is added.
+    So the path is kept, and only a smoothed version of its offset from the positions is added.
     """
-    smoothed = F.avg("offset").over(track_window("piece").rowsBetween(-_REACH, _REACH))
-    on_path = {"x": F.col("path") + F.col("offset")}
+
+    def offsets(axis: str) -> Steps:
+        velocity, path, offset = (f"{axis}_{name}" for name in ("velocity", "path", "offset"))
+        return [
+            {velocity: _despiked(velocity, VELOCITY_SPIKE)},
+            {path: so_far(F.zeroifnull(_step_length(axis)))},
+            {offset: F.col(axis) - F.col(path)},
+            {offset: _despiked(offset, POSITION_SPIKE)},
+        ]
+
+    def smoothing(axis: str) -> Steps:
+        offset, near = f"{axis}_offset", track_window("piece").rowsBetween(-_REACH, _REACH)
+        on_path = {axis: F.col(f"{axis}_path") + F.col(offset)}
+        return [*[{offset: F.avg(offset).over(near)}] * _SMOOTHINGS, on_path]
+
+    jumps = F.abs(F.col("x_offset") - previous("x_offset")) > JUMP
     steps = [
-        {"path": _so_far(F.zeroifnull(_step_length()))},
-        {"offset": F.col("x") - F.col("path")},
+        {"piece": so_far(previous("frame").isNull().cast("int"))},
+        *_for_both_axes(offsets),
+        {"after_break": F.coalesce(jumps, F.lit(True))},
+        {"piece": piece_number()},
+        *_for_both_axes(smoothing),
     ]
-    if despike:
-        steps = [
-            {"piece": _so_far(previous("frame").isNull().cast("int"))},
-            {"x_velocity": _despiked("x_velocity", VELOCITY_SPIKE)},
-            *steps,
-            {"offset": _despiked("offset", POSITION_SPIKE)},
-            on_path,
-        ]
-    steps += [{"piece": _so_far(_is_break().cast("int"))}, *[{"offset": smoothed}] * 2, on_path]
     reach = len(steps) * _REACH
-    return along_track(frames, *steps, before=reach, after=reach).select(*frames.columns)
+    followed = along_track(frames, *steps, before=reach, after=reach)
+    return followed.select(*frames.columns, "after_break")
 
 
-def _separate_within_lanes(frames: DataFrame) -> DataFrame:
-    """Push the vehicles of a lane apart, in their order, with the smallest possible largest move.
+def _derive_motion(frames: DataFrame) -> DataFrame:
+    """Take velocity and acceleration from the parabola through a row and the two beside it.
 
-    Less the room needed by all boxes before it, a vehicle's position must not fall from one to
-    the next. The nearest such sequence lies midway between the running maximum and minimum.
+    At the end of a piece the measured acceleration, within the limit, stands in for the missing row.
     """
-    room = F.greatest("width", F.lit(0.0)) + CLEARANCE
-    slack = F.col("x") - (F.col("room_so_far") - room)
-    forwards, backwards = [centre().asc(), F.asc("id")], [centre().desc(), F.desc("id")]
-    bounded = with_running(
-        frames,
-        LANE,
-        Running("room_so_far", "sum", room, forwards),
-        Running("pushed_up", "max", slack, forwards),
-        Running("pushed_down", "min", slack, backwards),
-    )
-    move = (F.col("pushed_up") + F.col("pushed_down")) / 2 - slack
-    return bounded.withColumn("x", F.col("x") + move).select(*frames.columns)
-
-
-def _separate_across_lanes(frames: DataFrame) -> DataFrame:
-    """Move overlapping boxes of different lanes sideways, each by half the overlap."""
-    boxes = frames.select(
-        *SIGHTING,
-        "x",
-        "y",
-        (F.col("x") + F.col("width")).alias("x_end"),
-        (F.col("y") + F.col("height")).alias("y_end"),
-    ).where("x < x_end AND y < y_end")
-    axes = [Axis("x", "x_end", CELL_LENGTH), Axis("y", "y_end", CELL_WIDTH)]
-    up, down = F.col("b.y_end") - F.col("a.y"), F.col("a.y_end") - F.col("b.y")
-    move = F.when(up < down, up + CLEARANCE).otherwise(-down - CLEARANCE) / 2
-    both = F.struct("a.id", move.alias("move")), F.struct("b.id", (-move).alias("move"))
-    net_move = F.greatest(F.max("move"), F.lit(0.0)) + F.least(F.min("move"), F.lit(0.0))
-    moves = (
-        overlapping_pairs(boxes, SCENE, axes)
-        .select(*SCENE, F.inline(F.array(*both)))
-        .groupBy(*SIGHTING)
-        .agg(net_move.alias("move"))
-    )
-    moved = lookup_join(frames, materialise(moves), SIGHTING, "left")
-    return moved.withColumn("y", F.col("y") + F.zeroifnull("move")).drop("move")
 
+    def from_parabola(axis: str) -> Steps:
+        velocity, acceleration = f"{axis}_velocity", f"{axis}_acceleration"
+        piece = track_window("piece")
+        arriving = (F.col(axis) - F.lag(axis).over(piece)) / STEP_S
+        leaving = (F.lead(axis).over(piece) - F.col(axis)) / STEP_S
+        measured = clamp(acceleration, -MAX_ACCELERATION, MAX_ACCELERATION)
+        half_change = F.col(acceleration) * STEP_S / 2
+        return [
+            {acceleration: F.coalesce((leaving - arriving) / STEP_S, measured)},
+            {velocity: F.coalesce(leaving - half_change, arriving + half_change, velocity)},
+        ]
+
+    steps = [{"piece": piece_number()}, *_for_both_axes(from_parabola)]
+    return along_track(frames, *steps, before=1, after=1).drop("piece")
 
-def _derive_motion(frames: DataFrame) -> DataFrame:
-    """Take velocity and acceleration from the parabola through a row and the two beside it.
 
-    At the end of a piece the measured acceleration stands in for the missing row.
-    """
-    piece, acceleration = track_window("piece"), F.col("x_acceleration")
-    arriving = (F.col("x") - F.lag("x").over(piece)) / STEP_S
-    leaving = (F.lead("x").over(piece) - F.col("x")) / STEP_S
-    half_change = acceleration * STEP_S / 2
-    return along_track(
-        frames,
-        {"after_break": _is_break()},
-        {"piece": _so_far(F.col("after_break").cast("int"))},
-        {"x_acceleration": F.coalesce((leaving - arriving) / STEP_S, acceleration)},
-        {"x_velocity": F.coalesce(leaving - half_change, arriving + half_change, "x_velocity")},
-        before=1,
-        after=1,
-    ).drop("piece")
-
-
-def reconstruct(frames: DataFrame, passes: int = 2) -> DataFrame:
+def _with_ttc(frames: DataFrame) -> DataFrame:
+    """Add leader, gap and ``ttc`` from the positions; that is 0 where there is none."""
+    return with_leaders(frames).withColumn("ttc", F.zeroifnull("rebuilt_ttc")).drop("rebuilt_ttc")
+
+
+def reconstruct(frames: DataFrame) -> DataFrame:
     """Corrected rows, each with how far it was moved along the road and a new leader, gap and TTC.
 
-    Unless the next row is ``after_break``, its x follows exactly from this row's x, velocity and
-    acceleration. Boxes of one lane never overlap. Boxes of different lanes are moved apart
-    sideways, which fails only for one hemmed in on both sides. ``ttc`` is 0 where there is none,
-    as in the tracks, so the result can be summarised and scored like them.
+    Unless the next row is ``after_break``, its x and y follow exactly from this row's position,
+    velocity and acceleration. No acceleration exceeds 10 m/s² along either axis. No two boxes
+    overlap, nor do those of one lane along the road. The result can be scored like the tracks.
     """
     rows = frames.select(*SIGHTING, *STATE, F.col("x").alias("measured_x"))
-    store = LoopState()
-    for number in range(passes):
-        rows = _separate_within_lanes(store.advance(_follow_motion(rows, despike=number == 0)))
-    rows = _separate_across_lanes(store.advance(_derive_motion(rows)))
-    return with_leaders(rows).select(
-        *SIGHTING,
-        *STATE,
-        (F.col("x") - F.col("measured_x")).alias("moved_by"),
-        "after_break",
-        "leader_id",
-        "gap",
-        F.zeroifnull("rebuilt_ttc").alias("ttc"),
-    )
+    rows = _derive_motion(separate(materialise(_follow_motion(rows))))
+    moved_by = (F.col("x") - F.col("measured_x")).alias("moved_by")
+    return _with_ttc(materialise(rows.select(*SIGHTING, *STATE, moved_by, "after_break")))
+
+
+def compare_risks(frames: DataFrame, tolerance: float) -> DataFrame:
+    """Each vehicle's risk and alert from stored frames as measured, and once reconstructed.
+
+    Both sides have the same rows and take TTC from positions, so only the corrections differ.
+    """
+
+    def verdicts(rows: DataFrame, prefix: str) -> DataFrame:
+        readings = materialise(rows.select(*VEHICLE, "x_velocity", "x_acceleration", "ttc"))
+        return vehicle_risks(readings).select(
+            *VEHICLE,
+            F.col("risk").alias(f"{prefix}_risk"),
+            is_alert(tolerance).alias(f"{prefix}_alert"),
+        )
+
+    measured = verdicts(_with_ttc(frames), "measured")
+    return measured.join(verdicts(reconstruct(frames), "reconstructed"), VEHICLE)
 
 
 def reconstruct_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,15 +156,4 @@ def reconstruct_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstructed_vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's risk as measured and after reconstruction, to find alerts made by noise."""
-
-    def verdicts(tracks: DataFrame, prefix: str) -> DataFrame:
-        return vehicle_risks(tracks).select(
-            *VEHICLE,
-            F.col("risk").alias(f"{prefix}_risk"),
-            is_alert(STANDARD_TOLERANCE).alias(f"{prefix}_alert"),
-        )
-
-    corrected = reconstruct_trajectories(spark, data_dir)
-    readings = materialise(corrected.select(*VEHICLE, "x_velocity", "x_acceleration", "ttc"))
-    measured = verdicts(load(spark, data_dir, "tracks"), "measured")
-    return measured.join(verdicts(readings, "reconstructed"), VEHICLE, "left")
+    return compare_risks(materialise(load_frames(spark, data_dir, *STATE)), STANDARD_TOLERANCE)

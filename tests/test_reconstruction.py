@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from gapwatch.models.reconstruction import (
-    STEP_S,
+    compare_risks,
     reconstruct,
     reconstruct_trajectories,
     reconstructed_vehicle_risk,
 )
-from gapwatch.plans.common_sql import FRAMES, VEHICLE_RISKS
+from gapwatch.models.separation import STEP_S
+from gapwatch.plans.common_sql import FRAMES
 from gapwatch.schemas import SCENE, SIGHTING, VEHICLE
 from tests.helpers import assert_matches_sql, frame_of, track_row
 
@@ -29,18 +30,22 @@ def overlapping(rows: pd.DataFrame, group: list[str], *axes: tuple[str, str]) ->
 def assert_kinematics_agree(rows: pd.DataFrame) -> None:
     following = rows.shift(-1)
     continued = following.after_break.eq(False)
-    reached = rows.x + rows.x_velocity * STEP_S + rows.x_acceleration * STEP_S**2 / 2
     assert (following.frame - rows.frame)[continued].eq(1).all()
-    np.testing.assert_allclose(reached[continued], following.x[continued], atol=1e-6)
+    for axis in "xy":
+        velocity, acceleration = rows[f"{axis}_velocity"], rows[f"{axis}_acceleration"]
+        reached = rows[axis] + velocity * STEP_S + acceleration * STEP_S**2 / 2
+        np.testing.assert_allclose(reached[continued], following[axis][continued], atol=1e-6)
+        assert acceleration.abs().le(10).all()
 
 
-def test_every_frame_is_kept_and_no_lane_has_overlaps(spark, any_dir):
+def test_every_frame_is_kept_and_nothing_overlaps(spark, any_dir):
     result = reconstruct_trajectories(spark, any_dir)
     all_frames = f"SELECT recording_id, id, frame FROM {FRAMES}"
     assert_matches_sql(result.select(*SIGHTING), any_dir, all_frames)
     rows = in_order(result)
     assert np.isfinite(rows[["x", "y", "x_velocity", "x_acceleration", "ttc"]]).all(axis=None)
     assert overlapping(rows, [*SCENE, "lane_id"], ("x", "width")).empty
+    assert overlapping(rows, SCENE, ("x", "width"), ("y", "height")).empty
     assert_kinematics_agree(rows)
 
 
@@ -48,8 +53,10 @@ def test_sample_tracks_are_barely_moved_yet_no_boxes_overlap(spark, samples):
     rows = in_order(reconstruct_trajectories(spark, str(samples / "sf0.1")))
     assert overlapping(rows, SCENE, ("x", "width"), ("y", "height")).empty
     assert rows.moved_by.abs().quantile(0.99) < 0.15
-    assert rows.x_acceleration.abs().quantile(0.999) < 10
+    assert_kinematics_agree(rows)
     assert rows.after_break.mean() < 0.03
+    inside_tracks = rows.groupby(VEHICLE).frame.diff().eq(1)
+    assert rows.after_break[inside_tracks].mean() < 0.001
 
 
 def noisy_trip(first_frame: int) -> tuple[list[dict], pd.DataFrame]:
@@ -96,8 +103,45 @@ def test_a_pile_up_is_spread_evenly_and_neighbours_step_aside(spark, limits, gro
     assert list(rows.leader_id[:20]) == list(range(1, 21))
 
 
+def steady(vehicle: int, frames: range, x: float, velocity: float = 25.0, **values) -> list[dict]:
+    return [
+        track_row(id=vehicle, frame=n, x=x + velocity * n * STEP_S, x_velocity=velocity, **values)
+        for n in frames
+    ]
+
+
+def test_a_box_hemmed_in_on_both_sides_stays_and_the_others_give_way(spark):
+    abreast = [track_row(id=n, lane_id=n, y=1.5 * n) for n in range(3)]
+    np.testing.assert_allclose(in_order(reconstruct(frame_of(spark, abreast))).y, [-0.6, 1.5, 3.6])
+
+
+def test_vehicles_make_room_in_good_time_and_without_a_break(spark):
+    throughout = steady(1, range(90), x=0.0)
+    in_front = steady(2, range(20, 30), x=1.0)
+    alongside = steady(3, range(60, 70), x=0.0, y=0.5, lane_id=3)
+    rows = in_order(reconstruct(frame_of(spark, throughout + in_front + alongside)))
+    assert overlapping(rows, SCENE, ("x", "width"), ("y", "height")).empty
+    assert_kinematics_agree(rows)
+    assert rows.after_break.sum() == 3
+
+
+def test_an_alert_made_by_jitter_goes_and_a_true_one_stays(spark):
+    frames = range(40)
+    jittering = steady(2, frames, x=0.0)
+    for row in jittering:
+        row["x_velocity"] += 0.5 * (-1) ** row["frame"]
+    closing_in = steady(4, frames, x=1000.0, velocity=30.0)
+    leaders = steady(1, frames, x=9.0) + steady(3, frames, x=1053.0)
+    risks = compare_risks(frame_of(spark, leaders + jittering + closing_in), tolerance=1.0)
+    found = {row.id: row for row in risks.collect()}
+    assert found[2].measured_risk == pytest.approx(2.55)
+    assert found[2].measured_alert and not found[2].reconstructed_alert
+    assert found[4].measured_risk == pytest.approx(15) == found[4].reconstructed_risk
+    assert found[4].reconstructed_alert
+
+
 def test_reconstruction_overturns_few_alerts(spark, data_dir):
     risks = reconstructed_vehicle_risk(spark, data_dir)
-    measured = f"SELECT recording_id, id, risk AS measured_risk FROM {VEHICLE_RISKS}"
-    assert_matches_sql(risks.select(*VEHICLE, "measured_risk"), data_dir, measured)
+    all_vehicles = f"SELECT DISTINCT recording_id, id FROM {FRAMES}"
+    assert_matches_sql(risks.select(*VEHICLE), data_dir, all_vehicles)
     assert risks.where("measured_alert = reconstructed_alert").count() >= 0.9 * risks.count()
