@@ -73,7 +73,7 @@ class _Ball:
         self._cell_bits, self._flips, self.moves = cell_bits, flips[order], moves[order]
 
     def variants(self, values: np.ndarray, cell: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In blocks, the variants of some values that lie in a cell, each with its value's index."""
+        """In blocks, the variants of some values that lie in a cell, and their values' indices."""
         moves = _cells_of(values, self._cell_bits) ^ cell
         starts = np.searchsorted(self.moves, moves)
         sizes = np.searchsorted(self.moves, moves, "right") - starts

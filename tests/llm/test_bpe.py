@@ -45,7 +45,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, corpus, ranks):
 
 def test_random_mixtures_of_scripts_and_spaces(spark, ranks):
     # Noise made up for the test.
-    parts = [*" \t\n\r\v\0\x1c\x85\xa0\u2028\u3000\ufeff▁aaeéß中ж٣7²😀\u0301.-", "'s", "'LL", "<unk>", " the"]
+    parts = [*" \t\n\r\v\0\x1c\x85\xa0\u2028\u3000\ufeff▁aaeéß中ж٣7²😀\u0301.-|"]
+    parts += ["'s", "'LL", "<unk>", " the"]
     draw = random.Random(8)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000)]
     assert_encodes_like_tiktoken(spark, ranks, texts)

@@ -27,7 +27,8 @@ class PlainPpm:
 
     def steps(self, text: str | None):
         symbols = ("start",) * self.order + (*lowered(text).encode(), END)
-        return ((symbols[at - self.order : at], symbols[at]) for at in range(self.order, len(symbols)))
+        for at in range(self.order, len(symbols)):
+            yield symbols[at - self.order : at], symbols[at]
 
     def _chance(self, context: tuple, symbol: int) -> float:
         chance, excluded = 1.0, set()

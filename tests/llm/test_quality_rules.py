@@ -22,6 +22,7 @@ from tests.llm.corpora import (
 )
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+PARTS = ["a ", "a a a a ", "é\n", "A\r\n", "\n", "#\x1c\u00a0"]
 NOISE = base64.b64encode(random.Random(0).randbytes(3072)).decode()
 
 
@@ -45,7 +46,7 @@ def test_figures_equal_plain_counting(spark, corpus):
     assert "Exchange" not in executed_plan(result)
 
 
-@given(st.lists(st.sampled_from(["a ", "a a a a ", "é\n", "A\r\n", "\n", "#\x1c\u00a0"]), max_size=40))
+@given(st.lists(st.sampled_from(PARTS), max_size=40))
 @settings(deadline=None)
 def test_figures_of_repetitive_texts(parts):
     assert word_figures("".join(parts).encode()) == counted("".join(parts))
