@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gapwatch.catalogue import named_queries
-from gapwatch.plans import estimates, ingest, maintenance, messages
+from gapwatch.plans import estimates, ingest, maintenance, messages, retention, trips
 from gapwatch.settings import BATCH_SIZE
 from gapwatch.sources.scratch import scratch_scope
 from gapwatch.sources.tables import Table, read_table
@@ -16,6 +17,7 @@ from gapwatch.sources.text_files import read_numbered_lines
 from gapwatch.sources.topics import Topic, open_topic
 from gapwatch.streaming import (
     alerting,
+    backlog,
     file_ingest,
     message_tables,
     monitoring,
@@ -68,6 +70,9 @@ JOBS: dict[str, Callable] = {
     "merge-deliveries": maintenance.merge_deliveries,
     "refresh-summaries": maintenance.refresh_summaries,
     "archive": maintenance.archive,
+    "trip-ids": trips.store_trips,
+    "expire": retention.expire,
+    "drain": backlog.drain,
     "daily-sketches": estimates.store_daily_sketches,
     "score-and-alert": alerting.start_direct_alerting,
     "dead-letters": alerting.start_dead_letters,
@@ -90,6 +95,11 @@ def _headline(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _option_details(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is Topic:
         kinds = "a folder, or kafka://servers/name?option=value&..."
@@ -100,6 +110,7 @@ def _option_details(parameter: inspect.Parameter) -> dict:
         return {"metavar": "QUERY", "choices": named_queries(), "help": "see the list command"}
     return {
         "tolerance": {"type": float, "help": "risks strictly above this are alerts"},
+        "cut_off": {"type": _moment, "help": "an ISO date or time; UTC unless it says otherwise"},
         "checkpoint": {"metavar": "FOLDER", "help": "where the job keeps its progress"},
         "interval": {"help": "keep running, such as every '10 seconds'; default: catch up and end"},
     }.get(parameter.name, {"metavar": "PATH"})
@@ -137,6 +148,8 @@ def _run(job: Callable, options: dict, spark: SparkSession) -> None:
         outcome = job(**options)
         if isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()
+        elif isinstance(outcome, DataFrame):
+            outcome.show()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

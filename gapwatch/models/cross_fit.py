@@ -57,7 +57,7 @@ def predict_chance(
         learner = LogisticRegression(regParam=penalty, tol=1e-4, maxIter=_MAX_PASSES)
         model = learner.fit(_training_set(rows, features, label))
         if model.summary.totalIterations >= _MAX_PASSES:
-            warnings.warn(f"{label} was still being fitted after {_MAX_PASSES} passes", stacklevel=2)
+            warnings.warn(f"{label} had not converged after {_MAX_PASSES} passes", stacklevel=2)
         return 1 / (1 + F.exp(-_linear_term(model, features)))
 
     return _out_of_fold(examples, fit)

@@ -60,7 +60,8 @@ def pool_moments(parts: DataFrame, key: str, names: list[str]) -> DataFrame:
         for a, b in combinations_with_replacement(names, 2)
     }
     pooled = [weighted_mean(name, "samples").alias(name) for name in [*names, *products]]
-    return centred.withColumns(products).groupBy(key).agg(F.sum("samples").alias("samples"), *pooled)
+    groups = centred.withColumns(products).groupBy(key)
+    return groups.agg(F.sum("samples").alias("samples"), *pooled)
 
 
 def least_squares(

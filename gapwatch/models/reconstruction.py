@@ -16,6 +16,7 @@ from gapwatch.models.separation import (
     JUMP,
     MAX_ACCELERATION,
     STEP_S,
+    Steps,
     piece_number,
     separate,
     so_far,
@@ -34,8 +35,6 @@ POSITION_SPIKE = 0.5
 VELOCITY_SPIKE = 2.5
 _REACH, _SMOOTHINGS = 2, 4
 
-Steps = list[dict[str, Column]]
-
 
 def _despiked(name: str, limit: float) -> Column:
     """A column with spikes replaced by the median of three rows: the nearest, at a piece's end."""
@@ -94,7 +93,7 @@ def _follow_motion(frames: DataFrame) -> DataFrame:
 def _derive_motion(frames: DataFrame) -> DataFrame:
     """Take velocity and acceleration from the parabola through a row and the two beside it.
 
-    At the end of a piece the measured acceleration, within the limit, stands in for the missing row.
+    At a piece's end the measured acceleration, within the limit, stands in for the missing row.
     """
 
     def from_parabola(axis: str) -> Steps:

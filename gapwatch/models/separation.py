@@ -29,14 +29,17 @@ CLEARANCE = 0.1
 # A lasting shift of more metres than this in one frame is a break in the track, not motion.
 JUMP = 1.0
 # Corrections aim inside the limits, so that a few passes get within them.
-_EASED_ACCELERATION = 9.0
+_EASED_ACCELERATION, _OVERSHOOT = 9.0, 0.5
 _HARMLESS_PUSH = CLEARANCE / 4
 # At more metres than this, rounding would swallow the clearance.
 _ABSURD = 1e12
 _EASING_FRAMES, _RELAXATIONS = 4, 3
+_REACH = 1 + 4 * _EASING_FRAMES + 2 * _RELAXATIONS
 # A pass has stalled unless it brings a recording's faults below this share of their least so far.
 _PROGRESS = 0.8
 
+Steps = list[dict[str, Column]]
+
 
 def so_far(value: Column) -> Column:
     """The sum of a value over a vehicle's rows up to this one, for the steps of ``along_track``."""
@@ -130,53 +133,49 @@ def _excess(position: str, acceleration: float) -> Column:
     return _unless_absurd(bend - clamp(bend, -allowed, allowed))
 
 
-def _eased(push: Column) -> list[dict[str, Column]]:
-    """Steps that make ``eased`` a smooth curve which is nowhere below a push, nor below zero."""
+def _eased(pushes: dict[str, Column]) -> Steps:
+    """Steps that turn each push into a smooth curve which is nowhere below it, nor below zero."""
     near = track_window("piece").rowsBetween(-_EASING_FRAMES, _EASING_FRAMES)
     far = track_window("piece").rowsBetween(-2 * _EASING_FRAMES, 2 * _EASING_FRAMES)
-    widened = {"eased": F.max(F.greatest(push, F.lit(0.0))).over(far)}
-    return [widened, *[{"eased": F.avg("eased").over(near)}] * 2]
+    widened = {name: F.max(F.greatest(push, F.lit(0.0))).over(far) for name, push in pushes.items()}
+    return [widened, *[{name: F.avg(name).over(near) for name in pushes}] * 2]
 
 
-def _corrected(checked: DataFrame, position: str) -> DataFrame:
-    """Apply the pushes smoothly, and then relax whatever bends too sharply.
+def _correction(position: str) -> Steps:
+    """Steps that apply the pushes smoothly, and then relax whatever bends too sharply.
 
     Where two vehicles were measured to pass through each other, their pushes reverse at once. No
     motion explains that, so the tracks break there, as they do around the faults of a ``stalled``
     recording.
     """
     place, push, faulty = F.col(position), F.col("push"), F.col("fault") > 0
-    reverses = (push * previous(push) < -(_HARMLESS_PUSH**2)) & (F.abs(push - previous(push)) > JUMP)
-    given_up = F.col("stalled") & (faulty | previous(faulty))
+    opposed = push * previous(push) < -(_HARMLESS_PUSH**2)
+    reverses = opposed & (F.abs(push - previous(push)) > JUMP)
+    cut_loose = F.col("stalled") & (faulty | previous(faulty))
+    is_exact = F.col("alone") | F.col("stalled")
+    ample = push + F.when(is_exact, 0.0).otherwise(clamp(3 * push, -_OVERSHOOT, _OVERSHOOT))
     relaxation = [
         {"excess": _excess(position, _EASED_ACCELERATION)},
         {position: place - _bend("excess", 0.0) / 8},
     ]
-    steps = [
-        {"after_break": F.col("after_break") | reverses | given_up},
+    return [
+        {"after_break": F.col("after_break") | reverses | cut_loose},
         {"piece": piece_number()},
-        *_eased(push),
-        {position: place + F.col("eased")},
-        *_eased(-push),
-        {position: place - F.col("eased")},
+        *_eased({"up": ample, "down": -ample}),
+        {position: place + F.col("up") - F.col("down")},
         *relaxation * _RELAXATIONS,
     ]
-    reach = 1 + 4 * _EASING_FRAMES + 2 * _RELAXATIONS
-    return along_track(checked, *steps, before=reach, after=reach)
 
 
-def _with_faults(pushed: DataFrame, position: str) -> DataFrame:
-    """Add the metres by which a row is at ``fault``, and whether it is a piece ``alone``."""
+def _inspection(position: str) -> Steps:
+    """Steps that add the metres by which a row is at ``fault``, and if it is a piece ``alone``."""
     push = F.abs("push")
     overlap = F.when(push > _HARMLESS_PUSH, push).otherwise(0.0)
     ends_piece = F.lead("after_break", 1, True).over(track_window())
-    return along_track(
-        pushed,
+    return [
         {"piece": piece_number(), "alone": F.col("after_break") & ends_piece},
         {"fault": overlap + F.abs(_excess(position, MAX_ACCELERATION))},
-        before=1,
-        after=1,
-    )
+    ]
 
 
 def _settle(rows: DataFrame, position: str, pushed: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -187,10 +186,10 @@ def _settle(rows: DataFrame, position: str, pushed: Callable[[DataFrame], DataFr
     that, so a recording is also let go after two passes that could do neither.
     """
     columns, finished, key = rows.columns, [], ["recording_id"]
-    faults = F.col("faults")
+    inspection, correction, faults = _inspection(position), _correction(position), F.col("faults")
     rows = rows.withColumns({"least": F.lit(math.inf), "idle": F.lit(0)})
     while True:
-        checked = materialise(_with_faults(pushed(rows), position))
+        checked = materialise(along_track(pushed(rows), *inspection, before=1, after=1))
         unsettled = materialise(
             checked.where("fault > 0")
             .groupBy(*key, "least", "idle")
@@ -209,7 +208,8 @@ def _settle(rows: DataFrame, position: str, pushed: Callable[[DataFrame], DataFr
         if count == 0:
             return reduce(DataFrame.union, finished)
         going_on = lookup_join(checked.drop("least", "idle"), unsettled, key, size=count)
-        rows = materialise(_corrected(going_on, position).select(*columns, "least", "idle"))
+        moved = along_track(going_on, *correction, before=_REACH, after=_REACH)
+        rows = materialise(moved.select(*columns, "least", "idle"))
 
 
 def separate(frames: DataFrame) -> DataFrame:

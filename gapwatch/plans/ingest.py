@@ -21,18 +21,23 @@ def ingest(spark: SparkSession, input_path: str, tracks_name: str) -> Table:
     return tracks
 
 
+def reload_tables(spark: SparkSession, input_path: str, tracks: Table, summaries: Table) -> None:
+    """Replace one table from CSV files, which are parsed once, and the other from four columns."""
+    tracks.replace(valid_tracks(read_lines(spark, input_path)))
+    summaries.replace(summarise(tracks.read()))
+
+
 def ingest_and_summarise(
     spark: SparkSession, input_path: str, tracks_name: str, summary_name: str
 ) -> Table:
     """The batch job: replace the tracks table from CSV files, then the summary table from that.
 
-    The text is parsed once, and the summary reads four columns of the result. Each table keeps its
-    old rows until its new ones are ready, and a job that stopped midway is simply run again.
+    Each table keeps its old rows until its new ones are ready. Both follow from the input alone,
+    so a job that stopped midway is simply run again.
     """
-    tracks = ingest(spark, input_path, tracks_name)
     summaries = summary_table(spark, summary_name)
     with scratch_scope(spark):
-        summaries.replace(summarise(tracks.read()))
+        reload_tables(spark, input_path, Table(spark, tracks_name, TRACK), summaries)
     return summaries
 
 

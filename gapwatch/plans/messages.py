@@ -34,20 +34,28 @@ def valid_risks(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, RISK).where(complete).drop("payload", "is_object")
 
 
+def summary_fault() -> Column:
+    """Why scoring cannot use a decoded summary message; null if it is sound."""
+    contradictory = (F.col("min_ttc") == 0) & ~has_no_ttc()
+    fault = decoding_fault(["id", "average_velocity", "min_ttc"])
+    return fault.when(contradictory, "min_ttc is 0 but max_ttc is not")
+
+
+def risk_fault() -> Column:
+    """Why alerting cannot use a decoded risk message; null if it is sound."""
+    return decoding_fault(RISK.names)
+
+
 def rejected_messages(summary_messages: DataFrame, risk_messages: DataFrame) -> DataFrame:
     """The deliveries that scoring or alerting cannot use, with their topic and the reason.
 
     Sound messages that are merely filtered, for having no TTC or a low risk, are not among them.
     """
-    contradictory = (F.col("min_ttc") == 0) & ~has_no_ttc()
-    summary_fault = decoding_fault(["id", "average_velocity", "min_ttc"]).when(
-        contradictory, "min_ttc is 0 but max_ttc is not"
-    )
     summaries = decode_messages(summary_messages, SUMMARY).select(
-        F.lit("summary").alias("topic"), "message_id", "payload", summary_fault.alias("reason")
+        F.lit("summary").alias("topic"), "message_id", "payload", summary_fault().alias("reason")
     )
     risks = decode_messages(risk_messages, RISK).select(
-        F.lit("risk"), "message_id", "payload", decoding_fault(RISK.names)
+        F.lit("risk"), "message_id", "payload", risk_fault()
     )
     return summaries.union(risks).where(F.col("reason").isNotNull())
 

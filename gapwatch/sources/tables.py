@@ -8,7 +8,8 @@ displaces are kept in the table's ``_replaced`` folder.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, in its declared columns."""
-        return self._scan(self._folder)
+        return self._scan("")
 
     def annex(self, name: str) -> str:
         """A path for data that belongs with the table but is hidden from its readers."""
@@ -96,10 +97,18 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace all of its rows. The old stay until the new are ready."""
-        require_replaceable(self._folder, rows)
+        self.replace_in_parts([rows])
+
+    def replace_in_parts(self, parts: Iterable[DataFrame]) -> None:
+        """Like ``replace``, for rows that come in one or more parts. None shows before the last."""
+
+        def checked(rows: DataFrame) -> DataFrame:
+            require_replaceable(self._folder, rows)
+            return rows
+
         self._require_own_layout([])
         self.recover()
-        self._change(_REPLACE, None, lambda: rows)
+        self._change(_REPLACE, None, map(checked, parts))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for, and leave the others alone."""
@@ -112,7 +121,8 @@ class Table:
         """Add rows, unless a change with this id has been applied before."""
         if left_behind := self._unfinished(_APPEND).get(change_id):
             self._apply(_APPEND, change_id, left_behind)
-        self._change(_APPEND, change_id, lambda: rows)
+        if not self._is_recorded(change_id):
+            self._change(_APPEND, change_id, [rows])
 
     def recover(self) -> None:
         """Finish any replacement or merge that stopped while being applied."""
@@ -130,8 +140,9 @@ class Table:
             if types_of(declared) != types_of(self._stored_columns):
                 raise ValueError(f"the catalog has other columns for {self._catalog_name}")
 
-    def _scan(self, *folders: StoragePath) -> DataFrame:
-        stored = self._spark.read.schema(self._stored_columns).parquet(*map(str, folders))
+    def _scan(self, *folders: str) -> DataFrame:
+        paths = (f"{self._folder}/{name}" for name in folders)
+        stored = self._spark.read.schema(self._stored_columns).parquet(*paths)
         return stored.select(*self._columns.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -189,11 +200,14 @@ class Table:
             if (staged / _COMPLETE).exists() and not (staged / _APPLIED).exists()
         }
 
-    def _change(self, kind: str, change_id: str | None, compute: Callable[[], DataFrame]) -> None:
-        if change_id and self._is_recorded(change_id):
-            return
+    def _change(
+        self, kind: str, change_id: str | None, parts: Iterable[DataFrame], read: Sequence[str] = ()
+    ) -> None:
+        """Stage and apply a change. Folders ``read`` for it are replaced, even by nothing."""
         staged = self._folder / f"{kind}/{uuid.uuid4().hex}{f'.{change_id}' if change_id else ''}"
-        self._writer(compute()).parquet(str(staged))
+        for rows in parts:
+            self._writer(rows).mode("append").parquet(str(staged))
+        side_by_side(lambda name: (staged / name).make_folder(), read)
         (staged / _COMPLETE).touch()
         folders = staged.visible_names() if kind == _MERGE else []
         contents = side_by_side(lambda name: set((staged / name).names()), folders)
@@ -255,10 +269,7 @@ class MergeTable(Table):
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the folders that ``rows`` belong in. No other is even listed."""
-        buckets = rows.select(self._bucket).distinct().collect()
-        folders = [self._folder / f"bucket={bucket}" for (bucket,) in buckets]
-        present = side_by_side(StoragePath.exists, folders)
-        return self._scan(*(folder for folder, found in zip(folders, present) if found))
+        return self._scan(*self._folders_near(rows))
 
     def merge(
         self,
@@ -273,7 +284,9 @@ class MergeTable(Table):
         """
         self.recover()
         self.create()
-        self._change(_MERGE, change_id, lambda: combine(self.read_near(changes), changes))
+        if change_id is None or not self._is_recorded(change_id):
+            touched = self._folders_near(changes)
+            self._change(_MERGE, change_id, [combine(self._scan(*touched), changes)], touched)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
         """Store ``rows`` in place of all stored rows of the given distinct, materialised keys."""
@@ -284,6 +297,11 @@ class MergeTable(Table):
 
         self.merge(keys, supersede, change_id)
 
+    def _folders_near(self, rows: DataFrame) -> list[str]:
+        names = [f"bucket={bucket}" for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        present = side_by_side(lambda name: (self._folder / name).exists(), names)
+        return list(compress(names, present))
+
     def _announce(self, touched: list[str] | None = None) -> None:
         (self._layout / str(self._ranges)).touch()
         super()._announce(touched)

@@ -16,7 +16,7 @@ from gapwatch.sources.scratch import materialise
 from gapwatch.sources.storage import StoragePath
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-# Spark drops a byte-order mark from the head of each part, so lines that start with one are escaped.
+# Spark drops a byte-order mark from the head of each part, so lines starting with one are escaped.
 _ESCAPE, _MARK = "\x1b", "\ufeff"
 
 

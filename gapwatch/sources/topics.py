@@ -42,15 +42,19 @@ def _in_envelopes(payloads: DataFrame, message_id: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, written by any number of batch jobs or by one stream."""
+    """A topic kept as Parquet files, written by any number of batch jobs or by one stream.
+
+    ``options`` go to every reader and writer, such as credentials or ``maxRecordsPerFile``.
+    """
 
     path: str
     max_files_per_batch: int | None = None
     must_exist: bool = False
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return spark.read.schema(MESSAGE).options(**self.options).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the first on, as a stream. Readers may start before any writer."""
@@ -60,19 +64,21 @@ class FolderTopic:
             pattern = re.sub(r"([^/]+)$", r"{\1}", self.path)
         elif not self.must_exist:
             location.make_folder()
-        return file_stream(spark, self.max_files_per_batch).schema(MESSAGE).parquet(pattern)
+        reader = file_stream(spark, self.max_files_per_batch).options(**self.options)
+        return reader.schema(MESSAGE).parquet(pattern)
 
     def publish(self, payloads: DataFrame) -> None:
         """Append a batch of payloads, all partitions in parallel."""
         if (StoragePath(payloads.sparkSession, self.path) / "_spark_metadata").exists():
             raise ValueError(f"a stream writes to {self.path}; its readers would miss a batch")
         message_id = F.monotonically_increasing_id().bitwiseXOR(secrets.randbits(63))
-        _in_envelopes(payloads, message_id).write.mode("append").parquet(self.path)
+        writer = _in_envelopes(payloads, message_id).write.options(**self.options)
+        writer.mode("append").parquet(self.path)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends each payload exactly once."""
         messages = _in_envelopes(payloads, F.xxhash64(F.expr("uuid()")))
-        return messages.writeStream.format("parquet").option("path", self.path)
+        return messages.writeStream.format("parquet").options(**self.options, path=self.path)
 
 
 @dataclass(frozen=True)

@@ -72,7 +72,7 @@ def test_scenarios_compact_the_tracks_once_for_egos_and_neighbours(spark, data_d
 
 @pytest.fixture
 def steps_of(spark, data_dir, plan_of):
-    """A function that gives a query's plans over the tracks, and the largest share that it stores."""
+    """A function that gives a query's plans over the tracks, and the largest share it stores."""
 
     def run(query) -> tuple[list[str], float]:
         store, plans, sizes = scratch._store, [], [0]

@@ -36,7 +36,6 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     at,
-    configured,
     csv_line,
     frame_of,
     stop_at,

@@ -75,7 +75,7 @@ def test_a_merge_can_stop_at_any_rename(spark, tmp_path, call):
 
 
 @pytest.mark.parametrize("recordings", [100, 1000])
-def test_a_small_merge_reads_and_writes_one_folder_whatever_the_history(spark, tmp_path, recordings):
+def test_a_small_merge_costs_one_folder_whatever_the_history(spark, tmp_path, recordings):
     history = [track_row(recording_id=number) for number in range(recordings)]
     table = maintenance.store_tracks(frame_of(spark, history), str(tmp_path))
     before = {file.name for file in tmp_path.rglob("*.parquet")}
@@ -225,7 +225,8 @@ def test_lines_come_back_unchanged_wherever_a_file_is_cut(spark, tmp_path, limit
     folder = write_dataset(tmp_path, track_lines=rows)
     limits(group_rows=group_rows)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert_same_rows(steps.scan_text_lines(spark, folder).drop("file_name"), enumerate(texts, 1))
+        lines = steps.scan_text_lines(spark, folder)
+        assert_same_rows(lines.drop("file_name"), enumerate(texts, 1))
         assert ingest.ingest_tracks_csv(spark, folder).count() == 3
     assert ingest.quarantine_track_lines(spark, folder).count() == 5
 

@@ -33,10 +33,11 @@ def report(spark, tmp_path):
 
 
 def readings(vehicle: int, *ttcs: float, **values) -> list[dict]:
-    return [track_row(id=vehicle, frame=n, ttc=float(ttc), **values) for n, ttc in enumerate(ttcs, 1)]
+    frames = enumerate(map(float, ttcs), 1)
+    return [track_row(id=vehicle, frame=frame, ttc=ttc, **values) for frame, ttc in frames]
 
 
-def risk_message(number: int, vehicle: int, risk: float, sent: float | None, arrived: float) -> tuple:
+def risk_message(number: int, vehicle: int, risk: float, sent: float | None, arrived: float):
     payload = json.dumps({"id": vehicle, "risk": risk, "average_velocity": 20, "min_ttc": 5})
     return number, None if sent is None else at(sent), at(arrived), payload
 
@@ -44,7 +45,8 @@ def risk_message(number: int, vehicle: int, risk: float, sent: float | None, arr
 def test_only_two_zero_extremes_fail_the_guard_but_scoring_needs_a_minimum(report):
     stored = [(1, 20.0, 0.0, 0.0, 5.0), (2, 20.0, 0.0, 0.0, 0.0), (3, -20.0, 0.0, 4.0, 0.0)]
     assert_same_rows(report(steps.filter_scorable, stored_summaries=stored), stored[::2])
-    assert_same_rows(report(steps.project_risk_event, stored_summaries=stored), [(3, 5.0, 20.0, 4.0)])
+    scored = report(steps.project_risk_event, stored_summaries=stored)
+    assert_same_rows(scored, [(3, 5.0, 20.0, 4.0)])
 
 
 def test_an_hour_includes_its_start_and_ten_minutes_are_not_late(report):
@@ -102,7 +104,8 @@ def test_a_late_frame_completes_a_warning_and_no_correction_undoes_it(report):
 
 def test_late_readings_can_turn_an_earlier_one_into_an_outlier(report):
     rows = readings(1, 1, 10, 10) + readings(1, 10, 10, loaded_at=at(9000))
-    assert_same_rows(report(track_feed.stream_vehicle_risk, tracks=rows), [(1, 1, 5, 25.0, 10.0, 2.5)])
+    risks = report(track_feed.stream_vehicle_risk, tracks=rows)
+    assert_same_rows(risks, [(1, 1, 5, 25.0, 10.0, 2.5)])
 
 
 def test_a_speed_window_includes_its_start_but_not_its_end(report):
@@ -133,7 +136,12 @@ def test_a_reading_on_a_fence_is_kept_and_one_beyond_it_is_hidden(report):
     rows += readings(3, math.nan, 2) + readings(4, -1, 0, 0, 1)
     assert_same_rows(
         report(outliers.kept_frame_counts, tracks=rows).drop("total_rows"),
-        [(1, 0, 0, 0, 0, 5, 0), (2, 0, 1, 1, 0, 3, 0), (3, 2, 0, 0, 0, 0, 0), (4, 0, 0, 0, 1, 3, 2)],
+        [
+            (1, 0, 0, 0, 0, 5, 0),
+            (2, 0, 1, 1, 0, 3, 0),
+            (3, 2, 0, 0, 0, 0, 0),
+            (4, 0, 0, 0, 1, 3, 2),
+        ],
     )
     assert_same_rows(
         report(outliers.hidden_close_approaches, tracks=rows),
@@ -156,7 +164,7 @@ def test_removing_one_outlier_exposes_the_next(report):
 
 
 def test_tied_risks_share_a_rank_and_a_percentage(report):
-    figures = [(1, 8.0, 2.0), (1, 2.0, 2.0), (2, -4.0, 2.0), (3, 2.0, 1.0), (4, 1.0, 1.0), (5, 1.0, 0.0)]
+    figures = [(1, 8, 2), (1, 2, 2), (2, -4, 2), (3, 2, 1), (4, 1, 1), (5, 1, 0)]
     stored = [(vehicle, velocity, 0.0, ttc, 9.0) for vehicle, velocity, ttc in figures]
     assert_same_rows(
         report(scoring.risk_percentile_ranks, stored_summaries=stored),
@@ -183,9 +191,8 @@ def test_a_trajectory_is_in_frame_order_and_gaps_add_no_time(report):
         report(traffic.assemble_trajectories, tracks=rows).select("points", "frames", "xs"),
         [(2, [2, 9000], [2.0, 1.0])],
     )
-    assert_same_rows(
-        report(traffic.vehicle_speed_and_time, tracks=rows), [(1, 7, 2, 9000, 0.4, 30.0, 15.0, -2.0)]
-    )
+    figures = report(traffic.vehicle_speed_and_time, tracks=rows)
+    assert_same_rows(figures, [(1, 7, 2, 9000, 0.4, 30.0, 15.0, -2.0)])
 
 
 def test_slow_cells_form_a_jam_across_a_side_but_not_a_corner(report):
@@ -200,13 +207,15 @@ def test_slow_cells_form_a_jam_across_a_side_but_not_a_corner(report):
         [(0, -1, 0.2, 7.2), (1, -1, 0.2, 10.08), (2, 0, 0.2, 3.6), (1, 0, 0.2, 10.8)],
     )
     jams = report(traffic.traffic_jams, tracks=rows)
-    assert_same_rows(jams.select("first_time_cell", "cells", "mean_speed"), [(0, 2, 12.0), (2, 1, 5.0)])
+    figures = jams.select("first_time_cell", "cells", "mean_speed")
+    assert_same_rows(figures, [(0, 2, 12.0), (2, 1, 5.0)])
 
 
 def test_exposure_excludes_both_ends_of_each_range(report):
     gaps = [(0.0, 0.0), (1.0, 0.5), (2.0, 1.0), (3.0, 2.0)]
     rows = [track_row(frame=frame, ttc=ttc, thw=thw) for frame, (ttc, thw) in enumerate(gaps)]
-    assert_same_rows(report(conflicts.ttc_exposure, tracks=rows), [(1, 7, 0.8, 0.4, 0.6, 0.2, 25.0)])
+    exposure = report(conflicts.ttc_exposure, tracks=rows)
+    assert_same_rows(exposure, [(1, 7, 0.8, 0.4, 0.6, 0.2, 25.0)])
 
 
 def test_a_pair_needs_the_leader_in_the_same_frame_and_braking_needs_a_gap(report):
@@ -305,8 +314,8 @@ def test_hotspots_count_vehicles_not_readings_and_share_ranks(report):
 
 def test_driving_at_the_limit_is_not_speeding(report):
     rows = [track_row(id=n, x_velocity=velocity) for n, velocity in enumerate([10.0, 20.0, -30.0])]
-    catalogue = {"recordings": [(1, 5, None, None)], "sites": [(5, "a", 2, 20.0), (6, "b", 2, None)]}
+    places = [(5, "a", 2, 20.0), (6, "b", 2, None)]
     assert_same_rows(
-        report(sites.speeding_by_site, tracks=rows, **catalogue),
+        report(sites.speeding_by_site, tracks=rows, recordings=[(1, 5, None, None)], sites=places),
         [(5, 3, 20.0, 27.0, 1), (6, 0, None, None, None)],
     )
