@@ -51,6 +51,24 @@ def lookup_join(
     return skew_join(materialise(rows) if costly else rows, lookup, keys, how)
 
 
+def in_lanes(
+    rows: DataFrame, partners: DataFrame, keys: list[str], name: str, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a many-to-many join a ``lane``, to be joined on beside the keys.
+
+    The rows of a key are dealt, by the column ``name``, into lanes of about ``limit`` rows at most.
+    Their partners are copied into all of those. ``rows`` is read twice.
+    """
+    needed = F.ceil(F.col("count") / limit).alias("lanes")
+    crowded = materialise(_oversized(rows, keys, limit).select(*keys, needed))
+    count, lanes = crowded.count(), F.coalesce("lanes", F.lit(1))
+    rows, partners = (lookup_join(side, crowded, keys, "left", count) for side in (rows, partners))
+    return (
+        rows.withColumn("lane", F.pmod(F.xxhash64(name), lanes)).drop("lanes"),
+        partners.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("lanes"),
+    )
+
+
 def split_by_size(
     rows: DataFrame, keys: list[str], limit: int | None = None, counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.numeric import sum_of
-from gapwatch.operators.joins import lookup_join
+from gapwatch.operators.joins import in_lanes, lookup_join
 from gapwatch.schemas import DOUBLE, schema
 from gapwatch.settings import max_group_rows, shuffle_partitions
 from gapwatch.sources.scratch import LoopState, materialise
@@ -160,18 +160,6 @@ def _search_cells(queries: DataFrame, points: DataFrame, count: int) -> DataFram
     return asking.cogroup(by_cell(matches)).applyInArrow(search, pairs)
 
 
-def _in_lanes(visits: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal each cell's stored visits into lanes that fit a task, and copy its points into all."""
-    lanes, limit = F.col("lanes"), max_group_rows(visits.sparkSession)
-    needed = materialise(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("lanes")))
-    count = needed.count()
-    visits, points = (lookup_join(rows, needed, ["cell"], size=count) for rows in (visits, points))
-    return (
-        visits.withColumn("lane", F.pmod(F.xxhash64("key"), lanes)),
-        points.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )
-
-
 def _candidates(points: DataFrame, count: int, basis: np.ndarray) -> DataFrame:
     """Pairs that are sure to include each point's ``count`` nearest, itself among them."""
     points, levels = _partition(points.withColumn("position", _rotated(basis)), len(basis))
@@ -186,7 +174,8 @@ def _candidates(points: DataFrame, count: int, basis: np.ndarray) -> DataFrame:
     )
     visits = _cells_within_radius(queries, levels, len(basis)).where("cell != home")
     visits = materialise(visits.drop("position", "home"))
-    return at_home.unionByName(_search_cells(*_in_lanes(visits, points), count))
+    spread = in_lanes(visits, points, ["cell"], "key", max_group_rows(points.sparkSession))
+    return at_home.unionByName(_search_cells(*spread, count))
 
 
 def nearest_neighbours(rows: DataFrame, count: int, basis: np.ndarray) -> DataFrame:

@@ -1,14 +1,17 @@
 """Repairs of tracker faults: dropouts, noise, wrong leaders and trips split over several ids."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.numeric import quantile_of_sorted
 from gapwatch.operators.frames import along_track, frames_ahead, track_window
 from gapwatch.operators.graphs import follow_links
-from gapwatch.operators.joins import lookup_join
+from gapwatch.operators.joins import in_lanes, lookup_join
 from gapwatch.operators.leaders import with_leaders
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING, VEHICLE
+from gapwatch.settings import max_group_rows
 from gapwatch.sources.dataset import load_frames
 from gapwatch.sources.scratch import materialise
 
@@ -104,8 +107,10 @@ def _continuations(fragments: DataFrame, max_gap: int, tolerance: float) -> Data
         .withColumn("y_cell", cells_near("expected_y"))
     )
     error = F.abs(F.col("x") - F.col("expected_x"))
+    place, limit = [*SCENE, "x_cell", "y_cell"], math.isqrt(max_group_rows(fragments.sparkSession))
+    starts, ends = in_lanes(materialise(starts), ends, place, "node", limit)
     return (
-        ends.join(starts, [*SCENE, "x_cell", "y_cell"])
+        ends.join(starts, [*place, "lane"])
         .where((error < tolerance) & (F.abs(F.col("y") - F.col("expected_y")) < tolerance))
         .select("recording_id", "parent", "node", error.alias("error"))
     )

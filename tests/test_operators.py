@@ -93,7 +93,10 @@ def test_runs_are_joined_across_any_number_of_stretches(spark):
     )
 
 
-def test_overlapping_pairs_of_very_unequal_boxes(spark, rng):
+@pytest.mark.parametrize("limit", [None, 9], ids=["whole cells", "crowded cells"])
+def test_overlapping_pairs_of_very_unequal_boxes(spark, rng, limits, limit):
+    limits(group_rows=limit)
+
     def span():
         low = rng.choice([rng.randint(-300, 300)] * 20 + [-1e300, 1e300])
         return float(low), low + rng.choice([0.0, 1.0, 4.0, 4.0, 30.0, 700.0, 1e308, math.inf])

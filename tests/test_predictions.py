@@ -52,6 +52,18 @@ def test_forecasts_beat_constant_speed(spark, data_dir):
     assert predicted <= 0.7 * baseline
 
 
+def test_trips_that_follow_each_other_under_one_id_are_predicted_as_well(spark, data_dir):
+    trip = F.expr("dense_rank() OVER (PARTITION BY recording_id ORDER BY id)")
+    fleet = latest_frames(load(spark, data_dir, "tracks")).withColumns(
+        {"id": F.lit(1).cast("long"), "frame": F.col("frame") + 100_000 * trip}
+    )
+    scored = forecasts.predict_lane_changes(fleet).toArrow().to_pandas()
+    assert area_under_roc(scored.changes_lane, scored.score) >= 0.9
+    errors = (F.avg(F.abs(F.col(x) - F.col("actual_x"))) for x in ("predicted_x", "baseline_x"))
+    predicted, baseline = forecasts.forecast_positions(fleet).agg(*errors).first()
+    assert predicted <= 0.7 * baseline
+
+
 def test_without_another_fold_nothing_is_learned(spark):
     rows = [track_row(frame=n, x=n * n / 9, ttc=35.0 - n, lane_id=n // 25) for n in range(40)]
     frames = frame_of(spark, rows)
