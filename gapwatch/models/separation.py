@@ -31,7 +31,7 @@ JUMP = 1.0
 # Corrections aim inside the limits, so that a few passes get within them.
 _EASED_ACCELERATION, _OVERSHOOT = 9.0, 0.5
 _HARMLESS_PUSH = CLEARANCE / 4
-# At more metres than this, rounding would swallow the clearance.
+# A box that reaches beyond this many metres is left alone, as rounding would swallow the clearance.
 _ABSURD = 1e12
 _EASING_FRAMES, _RELAXATIONS = 4, 3
 _REACH = 1 + 4 * _EASING_FRAMES + 2 * _RELAXATIONS
@@ -65,7 +65,8 @@ def _with_push(rows: DataFrame, group: list[str], position: str, size: str, name
     Less the room needed by all boxes before it, a position must not fall from one box to the next.
     The nearest such sequence lies midway between the running maximum and minimum.
     """
-    room, middle = _extent(size) + CLEARANCE, F.col(position) + _extent(size) / 2
+    is_sane = F.abs(position) + _extent(size) < _ABSURD
+    room, middle = F.when(is_sane, _extent(size) + CLEARANCE), F.col(position) + _extent(size) / 2
     slack = F.col(position) - (F.col("room_so_far") - room)
     forwards, backwards = [middle.asc(), F.asc(name)], [middle.desc(), F.desc(name)]
     bounded = with_running(
