@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from array import array
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import islice
@@ -32,6 +31,9 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
+# No byte is mapped to this letter, so it is the unknown piece, which no merge crosses.
+_SEPARATOR, _SEPARATOR_ID = "|", -1
+_ID = "<i"
 _PRE_TOKENS_AT_ONCE = 1 << 17
 _CACHE_BYTES, _CACHE_ENTRY_BYTES = 64 << 20, 140
 
@@ -85,6 +87,7 @@ class _Coder:
 
     def __init__(self, model: bytes, ranks: list[int], pattern: str):
         self._model, self._ranks, self._pattern = model, ranks, regex.compile(pattern)
+        self._ids = np.array([*ranks, _SEPARATOR_ID], _ID)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -93,7 +96,7 @@ class _Coder:
         for pre_tokens in self._split(text.decode(errors="replace")):
             self._learn(pre_tokens)
             parts.append(b"".join(map(self._known.__getitem__, pre_tokens)))
-        return np.frombuffer(b"".join(parts), np.intc)
+        return np.frombuffer(b"".join(parts), _ID)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         ranks, tokens = self._tokens
@@ -103,7 +106,7 @@ class _Coder:
 
     def _split(self, text: str) -> Iterator[list[str]]:
         if len(text) <= _PRE_TOKENS_AT_ONCE:
-            yield self._pattern.findall(text)
+            yield self._pattern.findall(text, concurrent=False)
             return
         matches = self._pattern.finditer(text)
         while some := [match[0] for match in islice(matches, _PRE_TOKENS_AT_ONCE)]:
@@ -114,13 +117,13 @@ class _Coder:
             self._known, self._known_bytes = {}, 0
         new = list(set(pre_tokens).difference(self._known))
         spelled = [_as_letters(pre_token.encode()) for pre_token in new]
-        merged = self._processor.encode(spelled, num_threads=1) if new else []
-        for pre_token, letters, pieces in zip(new, spelled, merged):
+        merged = self._ids[self._processor.encode(_SEPARATOR.join(spelled))].tobytes()
+        separated = merged.split(struct.pack(_ID, _SEPARATOR_ID))
+        for pre_token, letters, ids in zip(new, spelled, separated):
             # A pre-token that is itself a token stays whole, even if no merges lead to it.
             whole = self._rank_of_piece.get(letters)
-            ids = [self._ranks[piece] for piece in pieces] if whole is None else [whole]
-            self._known[pre_token] = packed = array("i", ids).tobytes()
-            self._known_bytes += _CACHE_ENTRY_BYTES + len(letters) + len(packed)
+            self._known[pre_token] = ids if whole is None else struct.pack(_ID, whole)
+            self._known_bytes += _CACHE_ENTRY_BYTES + len(letters) + len(ids)
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
