@@ -2,6 +2,7 @@
 
 Spark's default batches suit short rows. Code that works on every byte of a text needs many times
 its size, so these helpers lower the session's batch size unless the session has chosen its own.
+They also hand Arrow's spare memory back after each batch, as NumPy could not use it.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +27,13 @@ def _limit_batches(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """Turn the batches of each partition into batches with the given columns."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+
+    def on_partition(batches: Batches) -> Batches:
+        for batch in function(batches):
+            pa.default_memory_pool().release_unused()
+            yield batch
+
+    return rows.mapInArrow(on_partition, returns)
 
 
 def array_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -34,7 +41,9 @@ def array_function(function: Callable[..., pa.Array], returns: str) -> Callable[
     _limit_batches(SparkSession.active())
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, returns)
 
