@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -29,6 +30,28 @@ from gapwatch.llm.corpus import utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The letters and digits that Unicode gained after version 16. The regex module knows them, but
+# tiktoken does not, and splits them as it does symbols.
+_NEWER_LETTERS = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
+    r"꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+_NEWER_DIGITS = (
+    r"\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ff4-\U00016ff6"
+)
+# The first class spares most characters the long list in the second.
+_NEWER = re.compile(rf"[^\0-՗](?<=[{_NEWER_LETTERS}{_NEWER_DIGITS}])")
+_ANY_SYMBOL = "�"
+
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 # No byte is mapped to this letter, so it is the unknown piece, which no merge crosses.
@@ -105,11 +128,12 @@ class _Coder:
         return pc.if_else(ids.is_valid(), pc.binary_join(lists, b""), None)
 
     def _split(self, text: str) -> Iterator[list[str]]:
-        if len(text) <= _PRE_TOKENS_AT_ONCE:
+        masked, newer = _NEWER.subn(_ANY_SYMBOL, text)
+        if not newer and len(text) <= _PRE_TOKENS_AT_ONCE:
             yield self._pattern.findall(text, concurrent=False)
             return
-        matches = self._pattern.finditer(text)
-        while some := [match[0] for match in islice(matches, _PRE_TOKENS_AT_ONCE)]:
+        spans = (match.span() for match in self._pattern.finditer(masked))
+        while some := [text[start:end] for start, end in islice(spans, _PRE_TOKENS_AT_ONCE)]:
             yield some
 
     def _learn(self, pre_tokens: list[str]) -> None:

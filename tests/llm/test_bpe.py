@@ -52,6 +52,15 @@ def test_random_mixtures_of_scripts_and_spaces(spark, ranks):
     assert_encodes_like_tiktoken(spark, ranks, texts)
 
 
+def test_letters_and_digits_are_those_that_tiktoken_knows(spark):
+    # These merges happen exactly if a character continues the word or number before it.
+    merges = [first + bytes([byte]) for first in (b"a", b"1") for byte in range(0xC2, 0xF5)]
+    ranks = SINGLE_BYTES | {token: 256 + number for number, token in enumerate(merges)}
+    blocks = (range(start, start + 0x800) for start in range(0, 0x40000, 0x800) if start != 0xD800)
+    texts = ["".join(f"a{chr(code)} 1{chr(code)} " for code in block) for block in blocks]
+    assert_encodes_like_tiktoken(spark, ranks, texts)
+
+
 def test_every_token_that_is_text_on_its_own(spark, ranks):
     tokens = [token.decode(errors="ignore") for token in ranks]
     assert_encodes_like_tiktoken(spark, ranks, ["\n".join(tokens), "".join(tokens)])
