@@ -71,23 +71,26 @@ def numbered(rows: DataFrame) -> DataFrame:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:
-    """A repeatable sample of distinct labelled documents that keeps within both bounds.
+    """A repeatable sample of distinct labelled texts that keeps within both bounds.
 
     ``labels`` has one row per ``doc_id``. Returns its columns, the whole ``text``, and the
-    pseudo-random ``draw`` in whose order documents were taken. Empty texts are not drawn, nor
-    is one that alone would fill over a sixteenth of the bytes.
+    pseudo-random ``draw`` in whose order texts were taken. Of the labelled copies of a text, the
+    smallest id stands for all. Empty texts are not drawn, nor is one that alone would fill over a
+    sixteenth of the bytes.
     """
-    drawn = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), "text")
+    drawn = docs.select("doc_id", F.xxhash64("text").alias("draw"), "text")
     chosen = (
         drawn.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
         .where(F.col("bytes").between(1, max_bytes * _LONGEST_SAMPLED))
         .distinct()
         .join(labels, "doc_id")
+        .withColumn("place", F.row_number().over(Window.partitionBy("draw").orderBy("doc_id")))
+        .where("place = 1")
         .orderBy("draw")
         .limit(max_documents)
         .withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw")))
         .where(F.col("bytes") <= max_bytes)
-        .drop("bytes")
+        .drop("bytes", "place")
     )
     key = ["doc_id", "draw"]
     return drawn.join(F.broadcast(materialise(chosen)), key).dropDuplicates(key)

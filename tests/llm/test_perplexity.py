@@ -113,11 +113,30 @@ def test_without_trusted_text_every_text_with_words_is_kept(spark):
     assert_same_rows(judged.select("doc_id", "kept"), [(0, True), (1, True), (2, False)])
 
 
-def test_each_language_has_its_own_limit_and_ties_are_kept(spark):
-    by_language = {"xx": [10, 100, 100, 100, 1000], None: [1000, 10_000, 100_000]}
+def model_that_scores(spark, by_language: dict) -> mock.Mock:
     rows = [(0, lang, 9, float(value)) for lang, some in by_language.items() for value in some]
     columns = schema(doc_id=LONG, lang=STRING, n_tokens=LONG, perplexity=DOUBLE)
-    model = mock.Mock(**{"score.return_value": frame_of(spark, rows, columns)})
+    return mock.Mock(**{"score.return_value": frame_of(spark, rows, columns)})
+
+
+@pytest.mark.parametrize(
+    "crowd",
+    [
+        [2] * 900,
+        [50_000] * 900,
+        [2 + number / 100 for number in range(50)],
+        [1200 + number / 100 for number in range(300)],
+    ],
+    ids=["copies of boilerplate", "copies of junk", "stretching the range", "squeezing the range"],
+)
+def test_a_crowd_of_copies_neither_saves_junk_nor_costs_clean_documents(spark, crowd):
+    model = model_that_scores(spark, {"xx": [*range(1000, 3000, 20), 40_000, 60_000, *crowd]})
+    assert classify_by_perplexity(None, model).where("kept != (perplexity < 3000)").isEmpty()
+
+
+def test_each_language_has_its_own_limit_and_ties_are_kept(spark):
+    by_language = {"xx": [10, 100, 100, 100, 1000], None: [1000, 10_000, 100_000]}
+    model = model_that_scores(spark, by_language)
     judged = classify_by_perplexity(None, model, quantile=0.5, margin=0)
     assert_same_rows(
         judged.where("NOT kept").select("lang", "perplexity", "limit"),
@@ -133,9 +152,10 @@ def test_clean_sample_documents_stay_and_most_junk_goes(spark, data_dir):
 
 
 @pytest.mark.parametrize("max_documents, max_bytes, drawn", [(7, 10_000, 7), (100, 205, 20)])
-def test_a_sample_keeps_within_both_bounds(spark, max_documents, max_bytes, drawn):
-    rows = numbered_documents(["ten bytes!"] * 50 + ["too long " * 100, "", None])
-    docs, labels = documents_frame(spark, rows * 2), spark.range(60).toDF("doc_id")
+def test_a_sample_is_bounded_and_free_of_copies(spark, max_documents, max_bytes, drawn):
+    ten_bytes = [f"text {number:05}" for number in range(50)]
+    rows = numbered_documents([*ten_bytes * 3, "too long " * 100, "", None])
+    docs, labels = documents_frame(spark, rows * 2), spark.range(160).toDF("doc_id")
     sample = records(labelled_sample(docs, labels, max_documents, max_bytes))
     assert len({row["doc_id"] for row in sample}) == len(sample) == drawn
-    assert {row["text"] for row in sample} == {"ten bytes!"}
+    assert {(row["doc_id"], row["text"]) for row in sample} <= set(enumerate(ten_bytes))
