@@ -9,6 +9,7 @@ model has a fixed greatest size and travels with the tasks, so scoring shuffles
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import xxhash
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from gapwatch.llm.batches import value_function
 from gapwatch.llm.corpus import labelled_sample, utf8
-from gapwatch.llm.words import pieces
+from gapwatch.llm.words import pieces, shingle_hashes
 
 THRESHOLD = 0.5
 _SHORTEST, _LONGEST = 3, 6
 _BUCKET_BITS = 22
 _MULTIPLIER = 0x9E3779B97F4A7C15
+# A text is a near copy if earlier ones had this share of its least hashes of word shingles.
+_SHINGLE_WORDS, _SKETCH_HASHES, _COPIED_SHARE = 5, 20, 0.8
 # All of ASCII but letters and digits ends a word, and one space marks each end of it.
 _SEPARATE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -111,6 +114,20 @@ class ToxicityModel:
         return _Vocabulary(self.buckets)
 
 
+def _originals(texts: Sequence[bytes], toxic: np.ndarray) -> np.ndarray:
+    """Which texts are no near copies of earlier ones with their label.
+
+    A crowd of copies would make each of its subwords look like proof of that label.
+    """
+    seen, original = (set(), set()), []
+    for text, label in zip(texts, toxic):
+        hashes = np.concatenate([np.empty(0, np.uint64), *shingle_hashes(text, _SHINGLE_WORDS)])
+        sketch = set(np.unique(hashes)[:_SKETCH_HASHES].tolist())
+        original.append(not sketch or len(sketch & seen[label]) < _COPIED_SHARE * len(sketch))
+        seen[label].update(sketch)
+    return np.array(original)
+
+
 def _telling_buckets(
     texts: Sequence[bytes], toxic: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -169,8 +186,13 @@ def _descend(
 def fit(
     texts: Sequence[bytes], toxic: np.ndarray, training: Training = Training()
 ) -> ToxicityModel:
-    """A model of texts labelled 0 or 1. The empty text is always learned as a harmless example."""
+    """A model of texts labelled 0 or 1, in which near copies with the same label count once.
+
+    The empty text is always learned as a harmless example.
+    """
     texts, toxic = [*texts, b""], np.append(toxic, 0).astype(int)
+    original = _originals(texts, toxic)
+    texts, toxic = list(compress(texts, original)), toxic[original]
     buckets, log_odds = _telling_buckets(texts, toxic, training)
     # Each vector is learned in a unit that grows with its log odds, so decay spares telling ones.
     units = log_odds**2
@@ -185,8 +207,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to a bounded sample of the documents that ``labels`` marks ``toxic`` 0 or 1.
 
-    Null labels and ids are ignored, a document with contradicting labels counts as toxic, and a
-    repeated row counts once. Without any toxic example, the model finds nothing toxic.
+    Null labels and ids are ignored, a document with contradicting labels counts as toxic, and
+    repeated rows and copies count once. Without any toxic example, the model finds nothing toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = labelled_sample(docs, verdicts.dropna(), training.max_documents, training.max_bytes)

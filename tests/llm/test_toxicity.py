@@ -30,11 +30,15 @@ def insulting(seed: object, insults: list[str]) -> str:
     return " ".join(words)
 
 
-@pytest.fixture(scope="module")
-def model():
+def examples() -> tuple[list[bytes], np.ndarray]:
     toxic = np.arange(300) % 6 == 0
     texts = [insulting(n, INSULTS) if bad else prose(100, n) for n, bad in enumerate(toxic)]
-    return fit([text.encode() for text in texts], toxic)
+    return [text.encode() for text in texts], toxic
+
+
+@pytest.fixture(scope="module")
+def model():
+    return fit(*examples())
 
 
 def test_subwords_are_each_word_and_its_character_grams():
@@ -52,6 +56,13 @@ def test_misspellings_that_were_never_seen_are_caught(model):
         assert model.probability(prose(100, seed).encode()) < 0.5
 
 
+def test_a_crowd_of_toxic_near_copies_does_not_taint_their_harmless_words():
+    (texts, toxic), harmless = examples(), " ".join(f"weather{number}" for number in range(100))
+    crowd = [f"{harmless} {' '.join(INSULTS)} {number}".encode() for number in range(150)]
+    model = fit(texts + crowd, np.append(toxic, [True] * len(crowd)))
+    assert model.probability(harmless.encode()) < 0.5 < model.probability(crowd[-1])
+
+
 def test_the_end_of_a_long_text_counts(model):
     calm = prose(60_000, "calm")
     assert model.probability(calm.encode()) < 0.5
