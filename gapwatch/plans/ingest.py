@@ -7,8 +7,7 @@ from gapwatch.plans.summary import summarise, summary_table
 from gapwatch.schemas import INT, LONG, STRING, TRACK, schema
 from gapwatch.sources.dataset import load
 from gapwatch.sources.scratch import scratch_path, scratch_scope
-from gapwatch.sources.storage import StoragePath
-from gapwatch.sources.tables import Table, require_replaceable
+from gapwatch.sources.tables import JsonFolder, Table
 from gapwatch.sources.text_files import read_lines, write_files
 
 QUARANTINED_LINE = schema(file_name=STRING, line_no=LONG, line=STRING, reason=STRING, bad_field=INT)
@@ -49,9 +48,11 @@ def quarantine(lines: DataFrame, quarantine_name: str) -> Table:
 
 
 def export_json(tracks: DataFrame, folder: str) -> None:
-    """Write the 25 track fields as JSON lines, without loss, in place of an earlier export."""
-    require_replaceable(StoragePath(tracks.sparkSession, folder), tracks)
-    tracks.select(*TRACK.names).write.mode("overwrite").json(folder)
+    """Write the 25 track fields as JSON lines, without loss, in place of an earlier export.
+
+    The earlier export stays readable until the new one is written in full.
+    """
+    JsonFolder(tracks.sparkSession, folder, TRACK).replace(tracks)
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:

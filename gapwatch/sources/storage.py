@@ -73,6 +73,10 @@ class StoragePath:
             paths = [f"{folder}/{name}" for folder, names in zip(folders, listed) for name in names]
         return files
 
+    def data_folders(self) -> list[str]:
+        """The relative paths of a partitioned table's innermost folders that hold files."""
+        return sorted({file.rpartition("/")[0] for file in self.data_files()})
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether the path of any of the URIs lies below this folder."""
         prefix = self._file_system.makeQualified(self._path).toUri().getPath() + "/"

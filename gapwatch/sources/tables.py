@@ -21,12 +21,12 @@ from gapwatch.schemas import LONG, schema, types_of
 from gapwatch.settings import ranges_per_folder
 from gapwatch.sources.storage import StoragePath, side_by_side
 
-_APPEND, _MERGE, _REPLACE = "_appends", "_merges", "_replacements"
+_APPEND, _MERGE, _REPLACE, _SWAP = "_appends", "_merges", "_replacements", "_swaps"
 _COMPLETE, _CLEARED, _APPLIED = "_COMPLETE", "_CLEARED", "_APPLIED"
 _WRITE_SALTS = 16
 
 
-def require_replaceable(folder: StoragePath, rows: DataFrame) -> None:
+def _require_replaceable(folder: StoragePath, rows: DataFrame) -> None:
     """Refuse to overwrite a folder that holds foreign files, or the input of the new rows."""
     names = folder.names()
     for name in names:
@@ -63,6 +63,8 @@ class Table:
     A change id is any name without a hyphen, or ``<writer>-<number>`` for a series of changes.
     """
 
+    _format = "parquet"
+
     def __init__(
         self, spark: SparkSession, name: str, columns: StructType, partition_by: Sequence[str] = ()
     ):
@@ -84,7 +86,7 @@ class Table:
         self._folder.make_folder()
         if not self._partition_by:
             # A file without rows lets other tools see the declared schema.
-            self._writer(self.read()).mode("append").parquet(str(self._folder))
+            self._writer(self.read()).mode("append").save(str(self._folder), self._format)
         self._announce()
 
     def read(self) -> DataFrame:
@@ -103,7 +105,7 @@ class Table:
         """Like ``replace``, for rows that come in one or more parts. None shows before the last."""
 
         def checked(rows: DataFrame) -> DataFrame:
-            require_replaceable(self._folder, rows)
+            _require_replaceable(self._folder, rows)
             return rows
 
         self._require_own_layout([])
@@ -113,9 +115,8 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for, and leave the others alone."""
         self._require_own_layout(self._folder.names())
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self._folder))
-        self._announce()
+        self.recover()
+        self._change(_SWAP if self._partition_by else _REPLACE, None, [rows])
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows, unless a change with this id has been applied before."""
@@ -126,7 +127,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish any replacement or merge that stopped while being applied."""
-        for kind in (_REPLACE, _MERGE):
+        for kind in (_REPLACE, _SWAP, _MERGE):
             for change_id, staged in self._unfinished(kind).items():
                 self._apply(kind, change_id, staged)
 
@@ -141,8 +142,8 @@ class Table:
                 raise ValueError(f"the catalog has other columns for {self._catalog_name}")
 
     def _scan(self, *folders: str) -> DataFrame:
-        paths = (f"{self._folder}/{name}" for name in folders)
-        stored = self._spark.read.schema(self._stored_columns).parquet(*paths)
+        paths = [f"{self._folder}/{name}" for name in folders]
+        stored = self._spark.read.load(paths, self._format, self._stored_columns)
         return stored.select(*self._columns.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ class Table:
         """Stage and apply a change. Folders ``read`` for it are replaced, even by nothing."""
         staged = self._folder / f"{kind}/{uuid.uuid4().hex}{f'.{change_id}' if change_id else ''}"
         for rows in parts:
-            self._writer(rows).mode("append").parquet(str(staged))
+            self._writer(rows).mode("append").save(str(staged), self._format)
         side_by_side(lambda name: (staged / name).make_folder(), read)
         (staged / _COMPLETE).touch()
         folders = staged.visible_names() if kind == _MERGE else []
@@ -217,14 +218,15 @@ class Table:
 
     def _apply(self, kind: str, change_id: str | None, staged: StoragePath) -> None:
         """Move a staged change into the table. This can be repeated after a stop at any point."""
-        entries, resumed = staged.visible_names(), (staged / _CLEARED).exists()
+        entries = staged.data_folders() if kind == _SWAP else staged.visible_names()
+        resumed = (staged / _CLEARED).exists()
         if not resumed:
             if kind != _APPEND:
                 self._displace(self._folder.visible_names() if kind == _REPLACE else entries)
             (staged / _CLEARED).touch()
         moving = staged.data_files() if kind == _APPEND else entries
         side_by_side(lambda name: (staged / name).move_to(self._folder / name), moving)
-        self._announce(None if resumed or kind == _REPLACE else entries)
+        self._announce(None if resumed or kind in (_REPLACE, _SWAP) else entries)
         if change_id:
             self._record(change_id)
         (staged / _APPLIED).touch()
@@ -242,6 +244,15 @@ class Table:
         side_by_side(displace, names)
 
 
+class JsonFolder(Table):
+    """A folder of JSON lines for other tools to read, which is changed as safely as a table."""
+
+    _format = "json"
+
+    def __init__(self, spark: SparkSession, folder: str, columns: StructType):
+        super().__init__(spark, f"{folder}/", columns)
+
+
 class MergeTable(Table):
     """A table for upserts by one writer at a time, which cost what they touch and not its history.
 

@@ -74,6 +74,32 @@ def test_a_merge_can_stop_at_any_rename(spark, tmp_path, call):
     assert_same_rows(restarted().read(), [(1, 2), (2, 2)])
 
 
+@pytest.mark.parametrize("call", [1, 2, 3, 4])
+def test_swapping_partitions_can_stop_at_any_rename_and_deletes_no_rows(spark, tmp_path, call):
+    columns = schema(total=LONG, site=LONG, day=LONG)
+
+    def restarted() -> Table:
+        return Table(spark, str(tmp_path), columns, ["site", "day"])
+
+    restarted().replace(frame_of(spark, [(1, 1, 1), (1, 1, 2), (1, None, 1)], columns))
+    before = {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    with pytest.raises(Stopped), stop_at(StoragePath, "move_to", call):
+        restarted().replace_partitions(frame_of(spark, [(2, 1, 2), (2, None, 1)], columns))
+    restarted().replace_partitions(frame_of(spark, [(3, 2, 1)], columns))
+    assert_same_rows(restarted().read(), [(1, 1, 1), (2, 1, 2), (2, None, 1), (3, 2, 1)])
+    displaced = [file.read_bytes() for file in (tmp_path / "_replaced").rglob("*.parquet")]
+    assert len(displaced) == 2 and before.issuperset(displaced)
+
+
+def test_an_export_that_fails_midway_leaves_the_old_one(spark, tmp_path):
+    tracks = frame_of(spark, [track_row(id=1), track_row(id=2)])
+    ingest.export_json(tracks, str(tmp_path))
+    broken = materialise(tracks).withColumn("id", F.expr("if(id < 2, 9L, raise_error('broken'))"))
+    with pytest.raises(PySparkException, match="broken"):
+        ingest.export_json(broken, str(tmp_path))
+    assert_same_rows(ingest.read_json_export(spark, str(tmp_path)).select("id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("recordings", [100, 1000])
 def test_a_small_merge_costs_one_folder_whatever_the_history(spark, tmp_path, recordings):
     history = [track_row(recording_id=number) for number in range(recordings)]
@@ -122,7 +148,8 @@ def test_a_merge_that_stopped_and_left_a_damaged_folder_is_finished_first(spark,
     second = frame_of(spark, [(2, 10), (3, 10)], COUNTS)
     with pytest.raises(Stopped), stop_at(Table, "_apply"):
         table.merge(second, add_up, "second")
-    table.replace_partitions(frame_of(spark, [(2, -1)], COUNTS))
+    with mock.patch.object(Table, "recover"):
+        table.replace_partitions(frame_of(spark, [(2, -1)], COUNTS))
     table.merge(frame_of(spark, [(3, 100)], COUNTS), add_up, "third")
     table.merge(second, add_up, "second")
     assert_same_rows(read_table(spark, name, COUNTS), [(1, 1), (2, 11), (3, 110)])
