@@ -2,10 +2,12 @@
 
 Each stage takes the documents that the one before it kept, and the corpus folder for any other
 table that it needs. All but the last return the columns that they were given, unchanged but for
-the texts that lose a passage. Nulls, ties, repeated rows and empty tables have the results that
-each stage's operator states.
+the texts that lose a passage. Every stage reads texts of any length whole, takes null ids like any
+others, passes extra columns on whatever their names, and turns no rows into none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +18,52 @@ from gapwatch.llm.queries import MIXTURE, TOXICITY_TEST_FOLD
 from gapwatch.llm.simhash import drop_near_duplicates
 from gapwatch.llm.suffix_dedup import remove_repeats
 from gapwatch.llm.toxicity import drop_toxic, train_toxicity
-from gapwatch.sources.scratch import LoopState
+from gapwatch.sources.scratch import LoopState, scratch_scope
+from gapwatch.sources.storage import StoragePath
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. A null text is judged as empty."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    A null text is judged as empty, which is learned as harmless. A score of exactly one half is
+    toxic. Repeated rows stay or go together. Without a toxic label, every row stays.
+    """
     labels = load(spark, sf_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
     return drop_toxic(docs, train_toxicity(docs, labels))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. All null and wordless texts are one group."""
+    """Keep one row of each SimHash group: one that has its smallest id.
+
+    All null and wordless texts are one group. A null id stays only if its group has no other.
+    Among repeated rows and ids, a hash of the row picks the same one in every run.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, and drop the documents that this empties."""
+    """Cut out every long passage that occurs twice, and drop the documents that this empties.
+
+    No occurrence is favoured, so repeated rows cut each other away. Null, empty and other texts
+    shorter than a passage stay as they are. ``n_chars`` follows the text.
+    """
     return remove_repeats(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source has its share. Copies keep their id."""
+    """Repeat or leave out rows until each source has its share. Copies keep their id.
+
+    The null source is one of its own. Null and empty texts have size 0, and a source without words
+    is left out. Equal sizes are ordered by a hash of the id. Repeated rows each count.
+    """
     return mix(docs, MIXTURE)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and ``n_tokens``. A null text has none."""
+    """Replace each text by its token ``ids`` and ``n_tokens``, and any columns of those names.
+
+    Null and empty texts have no tokens. Repeated rows are each encoded.
+    """
     tokens = encode_documents(docs, BytePairTokenizer.from_file()).drop("text")
     return tokens.withColumn("n_tokens", F.array_size("ids").cast("long"))
 
@@ -61,3 +83,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn a corpus folder into a new Parquet folder of training tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds the documents and their labels")
+    parser.add_argument("--output", required=True, help="must not exist yet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    if StoragePath(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
