@@ -6,14 +6,17 @@ Classification", 2017). Vectors and softmax are trained jointly in NumPy on a bo
 model has a fixed greatest size and travels with the tasks, so scoring shuffles nothing.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm.batches import value_function
@@ -100,6 +103,24 @@ class ToxicityModel:
     layer: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> ToxicityModel:
+        """The model that ``to_table`` made a table of."""
+        row = table.first()
+        vectors = np.reshape(row.vectors, (len(row.buckets), len(row.layer)))
+        return cls(np.array(row.buckets, int), vectors, np.array(row.layer), np.array(row.bias))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as a table of one row, to be stored and used on other corpora."""
+        vector = pa.list_(pa.float64())
+        columns = {
+            "buckets": pa.array([self.buckets], pa.list_(pa.int64())),
+            "vectors": pa.array([list(self.vectors)], pa.list_(vector)),
+            "layer": pa.array([list(self.layer)], pa.list_(vector)),
+            "bias": pa.array([self.bias], vector),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
     def probability(self, text: bytes) -> float:
         """The chance that one text is toxic."""
         rows, shares = self._vocabulary.bag(text)

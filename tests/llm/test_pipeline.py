@@ -8,7 +8,8 @@ import corpus_pipeline
 from gapwatch.llm.bpe import BytePairTokenizer
 from gapwatch.llm.corpus import load
 from gapwatch.sources.scratch import materialise
-from tests.llm.corpora import document, prose, records, write_corpus
+from tests.helpers import assert_same_rows
+from tests.llm.corpora import document, documents_frame, prose, records, write_corpus
 
 
 def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_path):
@@ -42,8 +43,33 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     assert texts(results[4].withColumn("text", decoded)) == mixed
 
 
+BLANK, EMPTY, SHORT = document(None, None, None, None), document(1, ""), document(2, "two words")
+LONG = document(3, prose(150, "repeated row"))
+
+
+@pytest.mark.parametrize(
+    "stage, staying",
+    [
+        (corpus_pipeline.without_toxic, [BLANK, EMPTY, SHORT, SHORT, LONG, LONG]),
+        (corpus_pipeline.without_near_duplicates, [EMPTY, SHORT, LONG]),
+        (corpus_pipeline.without_repeated_passages, [BLANK, EMPTY, SHORT, SHORT]),
+        (corpus_pipeline.mixed, [EMPTY, SHORT, SHORT, LONG, LONG]),
+    ],
+)
+def test_each_stage_alone_on_nulls_and_repeated_rows(spark, empty_corpus, stage, staying):
+    docs = documents_frame(spark, [BLANK, EMPTY, SHORT, SHORT, LONG, LONG])
+    assert_same_rows(stage(spark, docs, empty_corpus), documents_frame(spark, staying))
+
+
 @pytest.mark.parametrize("name, has_rows", [("odd_corpus", True), ("empty_corpus", False)])
-def test_odd_and_empty_corpora_pass_through(spark, request, name, has_rows):
-    tokens = records(corpus_pipeline.run(spark, request.getfixturevalue(name)))
+def test_odd_and_empty_corpora_pass_through(spark, request, tmp_path, name, has_rows):
+    output = str(tmp_path / "tokens")
+    corpus_pipeline.main(["--data-dir", request.getfixturevalue(name), "--output", output])
+    tokens = records(spark.read.parquet(output))
     assert bool(tokens) is has_rows
     assert all(row["n_tokens"] == len(row["ids"]) and row["row"] == "extra" for row in tokens)
+
+
+def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data-dir", str(tmp_path / "missing"), "--output", str(tmp_path)])

@@ -8,7 +8,7 @@ import pytest
 
 from gapwatch.llm.corpus import load
 from gapwatch.llm.queries import toxicity_scores
-from gapwatch.llm.toxicity import drop_toxic, fit, score_toxicity, subword_buckets
+from gapwatch.llm.toxicity import ToxicityModel, drop_toxic, fit, score_toxicity, subword_buckets
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
     documents_frame,
@@ -77,6 +77,14 @@ def test_dropping_keeps_whole_rows_and_a_tie_is_toxic(spark, model):
     assert_same_rows(tied.select("doc_id", "predicted"), [(2, 1), (3, 1)])
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    text = insulting("stored", INSULTS).encode()
+    for name, original in {"trained": model, "untrained": fit([], np.zeros(0))}.items():
+        original.to_table(spark).write.parquet(str(tmp_path / name))
+        restored = ToxicityModel.from_table(spark.read.parquet(str(tmp_path / name)))
+        assert restored.probability(text) == original.probability(text)
+
+
 @pytest.mark.parametrize("texts", [[], [b"only harmless words"] * 3])
 def test_without_toxic_examples_nothing_is_toxic(texts):
     assert fit(texts, np.zeros(len(texts))).probability(b"blorgface") < 0.5
