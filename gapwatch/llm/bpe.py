@@ -33,8 +33,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The letters and digits that Unicode gained after version 16. The regex module knows them, but
 # tiktoken does not, and splits them as it does symbols.
 _NEWER_LETTERS = (
-    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
-    r"꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    r"\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8"
     r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U000187f8-\U000187ff\U00018cd6-\U00018cda"
     r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
@@ -49,8 +49,8 @@ _NEWER_DIGITS = (
     r"\U00016ff4-\U00016ff6"
 )
 # The first class spares most characters the long list in the second.
-_NEWER = re.compile(rf"[^\0-՗](?<=[{_NEWER_LETTERS}{_NEWER_DIGITS}])")
-_ANY_SYMBOL = "�"
+_NEWER = re.compile(rf"[^\0-\u0557](?<=[{_NEWER_LETTERS}{_NEWER_DIGITS}])")
+_ANY_SYMBOL = "\ufffd"
 
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
