@@ -24,6 +24,7 @@ from gapwatch.sources.storage import StoragePath, side_by_side
 _APPEND, _MERGE, _REPLACE, _SWAP = "_appends", "_merges", "_replacements", "_swaps"
 _COMPLETE, _CLEARED, _APPLIED = "_COMPLETE", "_CLEARED", "_APPLIED"
 _WRITE_SALTS = 16
+MAX_WRITES_PER_FOLDER = 16
 
 
 def _require_replaceable(folder: StoragePath, rows: DataFrame) -> None:
@@ -64,6 +65,8 @@ class Table:
     """
 
     _format = "parquet"
+    # The kinds of change whose files a later change of the same run may delete.
+    _tracked_kinds: tuple[str, ...] = ()
 
     def __init__(
         self, spark: SparkSession, name: str, columns: StructType, partition_by: Sequence[str] = ()
@@ -74,7 +77,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._catalog_name = None if "/" in name else name
         self._folder = StoragePath(spark, name if "/" in name else _catalog_location(spark, name))
-        # For each folder that a merge of this run has put in place, the names in it.
+        # For each folder, the names that such changes have put there.
         self._own_folders: dict[str, set[str]] = {}
 
     def create(self) -> None:
@@ -120,9 +123,7 @@ class Table:
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows, unless a change with this id has been applied before."""
-        if left_behind := self._unfinished(_APPEND).get(change_id):
-            self._apply(_APPEND, change_id, left_behind)
-        if not self._is_recorded(change_id):
+        if not self._was_appended(change_id):
             self._change(_APPEND, change_id, [rows])
 
     def recover(self) -> None:
@@ -176,6 +177,12 @@ class Table:
             self._spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", names)
         self._spark.catalog.refreshTable(self._catalog_name)
 
+    def _was_appended(self, change_id: str) -> bool:
+        """Whether an append is applied, once any attempt that stopped halfway has been finished."""
+        if left_behind := self._unfinished(_APPEND).get(change_id):
+            self._apply(_APPEND, change_id, left_behind)
+        return self._is_recorded(change_id)
+
     def _is_recorded(self, change_id: str) -> bool:
         writer, _, number = change_id.partition("-")
         receipts = (self._folder / f"_receipts/{writer}").names()
@@ -203,18 +210,23 @@ class Table:
 
     def _change(
         self, kind: str, change_id: str | None, parts: Iterable[DataFrame], read: Sequence[str] = ()
-    ) -> None:
-        """Stage and apply a change. Folders ``read`` for it are replaced, even by nothing."""
+    ) -> list[str]:
+        """Stage and apply a change, and return the folders that it touched if its kind is tracked.
+
+        Folders ``read`` for it are replaced, even by nothing.
+        """
         staged = self._folder / f"{kind}/{uuid.uuid4().hex}{f'.{change_id}' if change_id else ''}"
         for rows in parts:
             self._writer(rows).mode("append").save(str(staged), self._format)
         side_by_side(lambda name: (staged / name).make_folder(), read)
         (staged / _COMPLETE).touch()
-        folders = staged.visible_names() if kind == _MERGE else []
+        folders = staged.visible_names() if kind in self._tracked_kinds else []
         contents = side_by_side(lambda name: set((staged / name).names()), folders)
         self._apply(kind, change_id, staged)
-        self._own_folders.update(zip(folders, contents))
+        for folder, names in zip(folders, contents):
+            self._own_folders.setdefault(folder, set()).update(names)
         staged.remove()
+        return folders
 
     def _apply(self, kind: str, change_id: str | None, staged: StoragePath) -> None:
         """Move a staged change into the table. This can be repeated after a stop at any point."""
@@ -236,7 +248,7 @@ class Table:
 
         def displace(name: str) -> None:
             entry = self._folder / name
-            if name in self._own_folders and self._own_folders[name] == set(entry.names()):
+            if name in self._own_folders and self._own_folders.pop(name) == set(entry.names()):
                 entry.remove()
             elif entry.exists():
                 entry.move_to(kept / name)
@@ -261,6 +273,8 @@ class MergeTable(Table):
     set when the table was created, so a growing table gets more folders rather than larger ones.
     """
 
+    _tracked_kinds = (_APPEND, _MERGE)
+
     def __init__(self, spark: SparkSession, name: str, columns: StructType, locality: Column):
         super().__init__(spark, name, columns, ["bucket"])
         self._stored_columns = schema(**types_of(columns), bucket=LONG)
@@ -282,6 +296,18 @@ class MergeTable(Table):
         """The stored rows of just the folders that ``rows`` belong in. No other is even listed."""
         return self._scan(*self._folders_near(rows))
 
+    def append(self, rows: DataFrame, change_id: str) -> None:
+        """Add rows once, and compact each of their folders that holds the files of many writes.
+
+        A stream can thus log every batch, however short, and still read a folder back cheaply.
+        """
+        self.recover()
+        if self._was_appended(change_id):
+            return
+        touched = self._change(_APPEND, change_id, [rows])
+        if scattered := list(compress(touched, side_by_side(self._is_scattered, touched))):
+            self._change(_MERGE, None, [self._scan(*scattered)], scattered)
+
     def merge(
         self,
         changes: DataFrame,
@@ -308,6 +334,11 @@ class MergeTable(Table):
 
         self.merge(keys, supersede, change_id)
 
+    def _is_scattered(self, folder: str) -> bool:
+        """Writes are counted, as a large folder needs many files. Each is part-<task>-<write>.*."""
+        stems = (name.partition(".")[0] for name in (self._folder / folder).visible_names())
+        return len({stem.split("-", 2)[-1] for stem in stems}) > MAX_WRITES_PER_FOLDER
+
     def _folders_near(self, rows: DataFrame) -> list[str]:
         names = [f"bucket={bucket}" for (bucket,) in rows.select(self._bucket).distinct().collect()]
         present = side_by_side(lambda name: (self._folder / name).exists(), names)

@@ -20,6 +20,7 @@ def once_per_message(spark: SparkSession, table: Table, handle: Handler) -> Hand
     time, so a batch is compared with its own hours alone.
     """
     seen = MergeTable(spark, table.annex("message_ids"), SEEN_MESSAGE, hour_of("arrived_at"))
+    seen.recover()
 
     def handle_new(batch: DataFrame, change_id: str) -> None:
         distinct = batch.dropDuplicates(["message_id"])
