@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapwatch.operators.joins import lookup_join
 from gapwatch.sources.dataset import table_path
 from gapwatch.sources.scratch import materialise
 
@@ -68,6 +69,27 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialise(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def distinct_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Once each, every non-empty ``text`` of the documents whose ``doc_id`` is among distinct ids.
+
+    Copies are found by hash and length, so the texts need not be shuffled to meet each other.
+    """
+    content = {"text_hash": F.xxhash64("text"), "bytes": F.octet_length("text")}
+    texts = docs.select("doc_id", "text").withColumns(content).where("bytes > 0")
+    key = ["doc_id", *content]
+    chosen = materialise(
+        texts.groupBy(*key)
+        .agg(F.count("*").alias("rows"))
+        .join(ids, "doc_id", "left_semi")
+        .groupBy(*content)
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("rows", "doc_id").alias("rows"))
+    )
+    found, repeated = lookup_join(texts, chosen.where("rows = 1"), key), chosen.where("rows > 1")
+    if not repeated.isEmpty():
+        found = found.unionByName(lookup_join(texts, repeated, key).dropDuplicates(key))
+    return found.select("text")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:

@@ -4,6 +4,9 @@ This follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for L
 (1998). A shard holds the grams whose last but one word is among its own. All that is needed to
 predict a word after such a word is then in the same shard, except for the discounts and the
 unigram probabilities, which are no larger than the vocabulary.
+
+A frequent word is split over several shards by the word before it. Each of those also gets the
+whole counts of the pairs that the word opens, which are again no more than the vocabulary.
 """
 
 from __future__ import annotations
@@ -21,13 +24,13 @@ _USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
 def _levels(grams: np.ndarray, counts: np.ndarray, order: int) -> Iterator[tuple]:
-    """From the highest order down: its length, its sorted grams and their adjusted counts.
+    """From the highest order down to pairs: its length, its sorted grams and their adjusted counts.
 
     A shorter gram counts the distinct words before it. One at the start of a text has none, and
     keeps its plain count.
     """
     yield order, grams, counts
-    for length in range(order - 1, 0, -1):
+    for length in range(order - 1, 1, -1):
         shorter = grams & suffix_mask(length, WORD_BITS)
         opens_text = shorter >> WORD_BITS * (length - 1) == START
         grams, places = np.unique(shorter, return_inverse=True)
@@ -50,13 +53,20 @@ def estimate_discounts(rare: np.ndarray) -> np.ndarray:
     return np.array(_USUAL_DISCOUNTS)
 
 
-def tally(grams: np.ndarray, counts: np.ndarray, order: int, symbols: int) -> np.ndarray:
-    """What a shard adds to ``Smoothing``: its unigram counts, then each longer gram's rare ones."""
+def tally(grams: np.ndarray, counts: np.ndarray, order: int, is_split: np.ndarray) -> tuple:
+    """What a shard adds to ``Smoothing``: its unigram counts, then each longer gram's rare ones.
+
+    The pairs of a word that ``is_split`` are left out, and follow with this shard's part of their
+    counts.
+    """
+    *longer, (_, pairs, adjusted) = _levels(grams, counts, order)
+    partial = is_split[pairs >> WORD_BITS]
     parts = [
-        _rare_counts(adjusted) if length > 1 else np.bincount(level, adjusted, symbols)
-        for length, level, adjusted in _levels(grams, counts, order)
+        np.bincount(pairs[~partial] & suffix_mask(1, WORD_BITS), minlength=len(is_split)),
+        _rare_counts(adjusted[~partial]),
+        *(_rare_counts(whole) for *_, whole in reversed(longer)),
     ]
-    return np.concatenate(parts[::-1]).astype(np.int64)
+    return np.concatenate(parts), pairs[partial], adjusted[partial]
 
 
 @dataclass(frozen=True)
@@ -67,9 +77,8 @@ class Smoothing:
     discounts: dict[int, np.ndarray]
 
     @classmethod
-    def from_tallies(cls, tallies: list[np.ndarray], order: int, symbols: int) -> Smoothing:
-        """From the ``tally`` of every shard. Unigrams are interpolated with equal chances."""
-        total = sum(tallies, np.zeros(symbols + 4 * (order - 1), np.int64))
+    def from_tally(cls, total: np.ndarray, symbols: int) -> Smoothing:
+        """From the sum of every ``tally``. Unigrams are interpolated with equal chances."""
         counts, rare = total[:symbols], total[symbols:].reshape(-1, 4)
         taken = estimate_discounts(_rare_counts(counts))[np.minimum(counts, 3)]
         unigrams = (np.arange(symbols) >= END) / (symbols - END)
@@ -79,12 +88,26 @@ class Smoothing:
 
 
 class Shard:
-    """Predicts the last word of the grams that belong to one shard, from the shard's counts."""
+    """Predicts the last word of the grams that belong to one shard, from the shard's counts.
+
+    ``pairs`` and ``pair_counts`` are those of its split words, added up over all shards.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing):
+    def __init__(
+        self,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        pairs: np.ndarray,
+        pair_counts: np.ndarray,
+        smoothing: Smoothing,
+    ):
         self._unigrams, self._orders = smoothing.unigrams, []
-        *levels, _ = _levels(grams, counts, max(smoothing.discounts))
+        levels = list(_levels(grams, counts, max(smoothing.discounts)))
         for length, level, adjusted in reversed(levels):
+            if length == 2:
+                whole = ~np.isin(level >> WORD_BITS, pairs >> WORD_BITS)
+                level = np.append(level[whole], pairs)
+                adjusted = np.append(adjusted[whole], pair_counts)
             taken = smoothing.discounts[length][np.minimum(adjusted, 3)]
             contexts, places = np.unique(level >> WORD_BITS, return_inverse=True)
             totals = np.bincount(places, adjusted)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from unittest import mock
 
 import pytest
@@ -97,6 +98,42 @@ def test_each_text_gets_the_perplexity_of_the_other_halfs_model(spark, order, sh
         assert_same_rows(scored.select("doc_id", "perplexity"), enumerate(map(perplexity, texts)))
 
 
+def assert_all_are_learned(spark, trusted: list[str], rows: list, training: Training) -> None:
+    docs = documents_frame(spark, rows)
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    given = docs.selectExpr("doc_id", "text", "pmod(xxhash64(text), 2)").collect()
+    half = {text: side for _, text, side in given}
+    counts = Counter(word for text in trusted for word in words_of(lowered(text)))
+    vocabulary = {word for word, count in counts.items() if count > 1}
+    models = [
+        PlainKneserNey([text for text in trusted if half[text] != own], vocabulary, training.order)
+        for own in (0, 1)
+    ]
+    chance, spellings = [cache(model.chance) for model in models], len(counts) - len(vocabulary)
+
+    def perplexity(text: str) -> float:
+        grams = models[half[text]].grams(text)
+        chances = [chance[half[text]](g) / (spellings if g[-1] == UNKNOWN else 1) for g in grams]
+        return math.exp(-math.fsum(map(math.log, chances)) / len(grams))
+
+    scored = PerplexityModel(docs, labels, training).score(docs).select("doc_id", "perplexity")
+    assert_same_rows(scored, [(doc_id, perplexity(text)) for doc_id, text, _ in given])
+
+
+def test_every_trusted_text_is_learned_however_many_or_long(spark):
+    many = [f"a{number % 7} b{number % 11} only{number}" for number in range(10_500)]
+    trusted = [*many, f"a1 {'x' * (3 << 20)} b2 closing closing"]
+    assert_all_are_learned(spark, trusted, numbered_documents(trusted), Training())
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_split_words_copies_and_repeated_rows_change_no_perplexity(spark, order):
+    trusted = [f"{prose(60, n).replace(' ', ' the ', 30)} only{n}" for n in range(24)]
+    rows = numbered_documents(trusted + trusted[:5])
+    training = Training(order=order, shards=1, shard_words=150)
+    assert_all_are_learned(spark, trusted, rows + rows[3:8], training)
+
+
 def test_every_row_is_judged(spark, corpus):
     judged = records(perplexity_verdicts(spark, corpus))
     assert_same_rows(
