@@ -21,11 +21,12 @@ from gapwatch.models.separation import (
     separate,
     so_far,
 )
-from gapwatch.operators.frames import along_track, previous, track_window
+from gapwatch.operators.frames import along_track, latest_frames, previous, track_window
 from gapwatch.operators.leaders import with_leaders
+from gapwatch.operators.recordings import Route, by_recording
 from gapwatch.plans.scoring import vehicle_risks
 from gapwatch.schemas import SIGHTING, VEHICLE
-from gapwatch.sources.dataset import load_frames
+from gapwatch.sources.dataset import load, load_frames
 from gapwatch.sources.scratch import materialise
 
 MOTION = ["x_velocity", "y_velocity", "x_acceleration", "y_acceleration"]
@@ -35,6 +36,8 @@ POSITION_SPIKE = 0.5
 VELOCITY_SPIKE = 2.5
 _REACH, _SMOOTHINGS = 2, 4
 
+FramesOf = Callable[[DataFrame], DataFrame]
+
 
 def _despiked(name: str, limit: float) -> Column:
     """A column with spikes replaced by the median of three rows: the nearest, at a piece's end."""
@@ -112,22 +115,40 @@ def _derive_motion(frames: DataFrame) -> DataFrame:
     return along_track(frames, *steps, before=1, after=1).drop("piece")
 
 
-def _with_ttc(frames: DataFrame) -> DataFrame:
+def _with_ttc(frames: DataFrame, fits: bool = False) -> DataFrame:
     """Add leader, gap and ``ttc`` from the positions; that is 0 where there is none."""
-    return with_leaders(frames).withColumn("ttc", F.zeroifnull("rebuilt_ttc")).drop("rebuilt_ttc")
+    led = with_leaders(frames, fits)
+    return led.withColumn("ttc", F.zeroifnull("rebuilt_ttc")).drop("rebuilt_ttc")
+
+
+def _states(frames: DataFrame) -> DataFrame:
+    return frames.select(*SIGHTING, *STATE)
+
+
+def latest_states(tracks: DataFrame) -> DataFrame:
+    """Loaded tracks as the frames that reconstruction needs: one usable row each."""
+    return latest_frames(tracks, *STATE)
+
+
+def _corrected(frames: DataFrame, route: Route) -> DataFrame:
+    rows = frames.select(*SIGHTING, *STATE, F.col("x").alias("measured_x"))
+    rows = _derive_motion(route.gathered(separate(_follow_motion(rows), route)))
+    moved_by = (F.col("x") - F.col("measured_x")).alias("moved_by")
+    rows = rows.select(*SIGHTING, *STATE, moved_by, "after_break")
+    return _with_ttc(route.handed_on(rows), route.fits)
 
 
-def reconstruct(frames: DataFrame) -> DataFrame:
+def reconstruct(frames: DataFrame, frames_of: FramesOf = _states) -> DataFrame:
     """Corrected rows, each with how far it was moved along the road and a new leader, gap and TTC.
 
     Unless the next row is ``after_break``, its x and y follow exactly from this row's position,
     velocity and acceleration. No acceleration exceeds 10 m/s² along either axis. No two boxes
     overlap, nor do those of one lane along the road. The result can be scored like the tracks.
+
+    The input is read more than once. Raw tracks are best passed as stored, with ``latest_states``
+    as ``frames_of``, which then shares the first shuffle.
     """
-    rows = frames.select(*SIGHTING, *STATE, F.col("x").alias("measured_x"))
-    rows = _derive_motion(separate(materialise(_follow_motion(rows))))
-    moved_by = (F.col("x") - F.col("measured_x")).alias("moved_by")
-    return _with_ttc(materialise(rows.select(*SIGHTING, *STATE, moved_by, "after_break")))
+    return by_recording(frames, lambda rows, route: _corrected(frames_of(rows), route))
 
 
 def compare_risks(frames: DataFrame, tolerance: float) -> DataFrame:
@@ -150,7 +171,7 @@ def compare_risks(frames: DataFrame, tolerance: float) -> DataFrame:
 
 def reconstruct_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectories corrected so that their kinematics agree and no vehicles overlap."""
-    return reconstruct(load_frames(spark, data_dir, *STATE))
+    return reconstruct(load(spark, data_dir, "tracks"), latest_states)
 
 
 def reconstructed_vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each frame says how far its boxes must be pushed. A push is eased in and out over the frames around
 it, which can cause new overlaps, so the two steps alternate until both demands hold. Every pass
-works only on the recordings that still break one.
+works only on the recordings that still break one. Along the lanes, a pass shuffles and stores a
+recording that fits in a task just once.
 """
 
 import math
@@ -17,6 +18,7 @@ from gapwatch.operators.frames import along_track, previous, track_window
 from gapwatch.operators.joins import lookup_join
 from gapwatch.operators.leaders import LANE
 from gapwatch.operators.proximity import Axis, overlapping_pairs
+from gapwatch.operators.recordings import RECORDING, Route
 from gapwatch.operators.running import Running, with_running
 from gapwatch.plans.conflicts import CELL_LENGTH, CELL_WIDTH
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING
@@ -59,7 +61,9 @@ def _extent(size: str) -> Column:
     return F.greatest(size, F.lit(0.0))
 
 
-def _with_push(rows: DataFrame, group: list[str], position: str, size: str, name: str) -> DataFrame:
+def _with_push(
+    rows: DataFrame, group: list[str], position: str, size: str, name: str, route: Route
+) -> DataFrame:
     """Add the ``push`` that lines a group's boxes up in order, with the smallest largest move.
 
     Less the room needed by all boxes before it, a position must not fall from one box to the next.
@@ -75,27 +79,62 @@ def _with_push(rows: DataFrame, group: list[str], position: str, size: str, name
         Running("room_so_far", "sum", room, forwards),
         Running("pushed_up", "max", slack, forwards),
         Running("pushed_down", "min", slack, backwards),
+        fits=route.fits,
     )
     push = (F.col("pushed_up") + F.col("pushed_down")) / 2 - slack
     return bounded.select(*rows.columns, _unless_absurd(push).alias("push"))
 
 
-def _pushed_along(rows: DataFrame) -> DataFrame:
-    return _with_push(rows, LANE, "x", "width", "id")
+def _ends() -> dict[str, Column]:
+    return {"x_end": F.col("x") + _extent("width"), "y_end": F.col("y") + _extent("height")}
 
 
-def _pushed_across(rows: DataFrame) -> DataFrame:
-    """Where boxes overlap, line up sideways the lanes of that unbroken stretch of traffic."""
-    ends = {"x_end": F.col("x") + _extent("width"), "y_end": F.col("y") + _extent("height")}
+def _with_near(rows: DataFrame) -> DataFrame:
+    """Mark as ``near`` every box that overlaps another, and few besides.
+
+    A frame falls into bands that no box bridges sideways. Boxes can only overlap within a band,
+    and only if they meet along the road.
+    """
+    x_end, y_end = _ends().values()
+    across = Window.partitionBy(*SCENE).orderBy("y", "id")
+    along = Window.partitionBy(*SCENE, "band").orderBy("x", "id")
+    earlier = Window.unboundedPreceding, -1
+    bridged = F.max(y_end).over(across.rowsBetween(*earlier)) >= F.col("y")
+    reached = F.max(x_end).over(along.rowsBetween(*earlier)) >= F.col("x")
+    return (
+        rows.withColumn("band", F.when(bridged, 0).otherwise(1))
+        .withColumn("band", F.sum("band").over(across))
+        .withColumn("near", reached | (F.lead("x").over(along) <= x_end))
+        .drop("band")
+    )
+
+
+def _pushed_along(rows: DataFrame, route: Route) -> DataFrame:
+    pushed = _with_push(rows, LANE, "x", "width", "id", route)
+    return _with_near(pushed) if route.fits else pushed
+
+
+def _boxes(rows: DataFrame) -> DataFrame:
+    ends = _ends()
     boxes = rows.withColumns(ends).select(*SIGHTING, "lane_id", "x", "y", *ends)
-    boxes = boxes.where(F.greatest(*map(F.abs, ["x", "y", *ends])) < _ABSURD)
+    return boxes.where(F.greatest(*map(F.abs, ["x", "y", *ends])) < _ABSURD)
+
+
+def _clashes(boxes: DataFrame) -> DataFrame:
+    """One box of each overlapping pair."""
     axes = [Axis("x", "x_end", CELL_LENGTH), Axis("y", "y_end", CELL_WIDTH)]
-    clashes = materialise(
+    return (
         overlapping_pairs(boxes, SCENE, axes)
         .where("a.x < b.x_end AND b.x < a.x_end AND a.y < b.y_end AND b.y < a.y_end")
         .select(*SCENE, "a.id", F.lit(True).alias("clashes"))
         .distinct()
     )
+
+
+def _pushed_across(rows: DataFrame, route: Route) -> DataFrame:
+    """Where boxes overlap, line up sideways the lanes of that unbroken stretch of traffic."""
+    boxes = _boxes(rows)
+    clashes = materialise(_clashes(_boxes(rows.where("near"))))
     count = clashes.count()
     if count == 0:
         return rows.withColumn("push", F.lit(0.0))
@@ -116,7 +155,7 @@ def _pushed_across(rows: DataFrame) -> DataFrame:
         .groupBy(*stretch, "lane_id")
         .agg(F.min("y").alias("low"), (F.max("y_end") - F.min("y")).alias("breadth"))
     )
-    by_lane = materialise(_with_push(lanes, stretch, "low", "breadth", "lane_id"))
+    by_lane = materialise(_with_push(lanes, stretch, "low", "breadth", "lane_id", route))
     by_box = lookup_join(in_stretches, by_lane, [*stretch, "lane_id"]).select(*SIGHTING, "push")
     return lookup_join(rows, materialise(by_box), SIGHTING, "left").fillna(0.0, "push")
 
@@ -169,28 +208,40 @@ def _correction(position: str) -> Steps:
 
 
 def _inspection(position: str) -> Steps:
-    """Steps that add the metres by which a row is at ``fault``, and if it is a piece ``alone``."""
+    """Steps that add the metres by which a row is at ``fault``, and if it is a piece ``alone``.
+
+    They also tell whether it ``swerves``: accelerates impossibly across the road.
+    """
     push = F.abs("push")
     overlap = F.when(push > _HARMLESS_PUSH, push).otherwise(0.0)
     ends_piece = F.lead("after_break", 1, True).over(track_window())
     return [
         {"piece": piece_number(), "alone": F.col("after_break") & ends_piece},
-        {"fault": overlap + F.abs(_excess(position, MAX_ACCELERATION))},
+        {
+            "fault": overlap + F.abs(_excess(position, MAX_ACCELERATION)),
+            "swerves": _excess("y", MAX_ACCELERATION) != 0,
+        },
     ]
 
 
-def _settle(rows: DataFrame, position: str, pushed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Correct one coordinate until no recording has a fault.
+def _settle(
+    rows: DataFrame,
+    position: str,
+    pushed: Callable[[DataFrame, Route], DataFrame],
+    handed_on: Callable[[DataFrame], DataFrame],
+    route: Route,
+) -> DataFrame:
+    """Correct one coordinate until no recording has a fault. Moved rows are ``handed_on``.
 
     The passes end: each one either shrinks a recording's faults by a share, or cuts faulty rows
     loose from their tracks, and rows on their own are pushed exactly. Only rounding can defeat
     that, so a recording is also let go after two passes that could do neither.
     """
-    columns, finished, key = rows.columns, [], ["recording_id"]
+    columns, finished, key = rows.columns, [], RECORDING
     inspection, correction, faults = _inspection(position), _correction(position), F.col("faults")
     rows = rows.withColumns({"least": F.lit(math.inf), "idle": F.lit(0)})
     while True:
-        checked = materialise(along_track(pushed(rows), *inspection, before=1, after=1))
+        checked = materialise(along_track(pushed(rows, route), *inspection, before=1, after=1))
         unsettled = materialise(
             checked.where("fault > 0")
             .groupBy(*key, "least", "idle")
@@ -209,13 +260,31 @@ def _settle(rows: DataFrame, position: str, pushed: Callable[[DataFrame], DataFr
         if count == 0:
             return reduce(DataFrame.union, finished)
         going_on = lookup_join(checked.drop("least", "idle"), unsettled, key, size=count)
-        moved = along_track(going_on, *correction, before=_REACH, after=_REACH)
-        rows = materialise(moved.select(*columns, "least", "idle"))
+        moved = along_track(route.gathered(going_on), *correction, before=_REACH, after=_REACH)
+        rows = handed_on(moved.select(*columns, "least", "idle"))
+
+
+def _settle_across(rows: DataFrame, route: Route) -> DataFrame:
+    """Correct ``y``. Where the passes along the lanes left marks, sound recordings stay put."""
+    if not route.fits:
+        return _settle(rows, "y", _pushed_across, materialise, route)
+    clashing = _clashes(_boxes(rows.where("near"))).select(*RECORDING)
+    faulty = materialise(clashing.union(rows.where("swerves").select(*RECORDING)).distinct())
+    count = faulty.count()
+    if count == 0:
+        return rows
+    sound = lookup_join(rows, faulty, RECORDING, "left_anti", count)
+    rest = materialise(lookup_join(rows, faulty, RECORDING, "left_semi", count))
+    return sound.unionByName(
+        _settle(rest, "y", _pushed_across, lambda moved: materialise(_with_near(moved)), route)
+    )
 
 
-def separate(frames: DataFrame) -> DataFrame:
-    """Move the boxes of stored frames apart: along each lane, and then across the lanes.
+def separate(frames: DataFrame, route: Route = Route(fits=False)) -> DataFrame:
+    """Move the boxes of frames apart: along each lane, and then across the lanes.
 
     Between two rows marked ``after_break``, no acceleration exceeds ``MAX_ACCELERATION``.
     """
-    return _settle(_settle(frames, "x", _pushed_along), "y", _pushed_across)
+    rows = route.handed_on(frames).withColumns({"near": F.lit(True), "swerves": F.lit(True)})
+    lined_up = _settle(rows, "x", _pushed_along, route.handed_on, route)
+    return _settle_across(lined_up, route).select(*frames.columns)

@@ -41,13 +41,15 @@ def _adjacent_by_rank(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, materialise(adjacent), _SPOT)
 
 
-def with_leaders(frames: DataFrame) -> DataFrame:
+def with_leaders(frames: DataFrame, fits: bool = False) -> DataFrame:
     """Add ``leader_id``, the ``gap`` between the boxes and ``rebuilt_ttc``; null without a leader.
 
     The leader has the nearest centre strictly ahead in the same frame and lane, and the smallest
     id if several do. The gap is negative if the boxes overlap. Equal velocities give no time.
+    If the caller knows that every frame ``fits`` in a task, the rows are read just once.
     """
-    ordinary, crowded = split_by_size(frames.withColumn("centre", centre()), SCENE)
+    placed = frames.withColumn("centre", centre())
+    ordinary, crowded = (placed, None) if fits else split_by_size(placed, SCENE)
     rows = _adjacent_by_window(ordinary)
     if crowded is not None:
         rows = rows.unionByName(_adjacent_by_rank(materialise(crowded)))
