@@ -111,6 +111,7 @@ def _option_details(parameter: inspect.Parameter) -> dict:
     return {
         "tolerance": {"type": float, "help": "risks strictly above this are alerts"},
         "cut_off": {"type": _moment, "help": "an ISO date or time; UTC unless it says otherwise"},
+        "compression": {"metavar": "CODEC", "help": "such as gzip; default: plain text"},
         "checkpoint": {"metavar": "FOLDER", "help": "where the job keeps its progress"},
         "interval": {"help": "keep running, such as every '10 seconds'; default: catch up and end"},
     }.get(parameter.name, {"metavar": "PATH"})

@@ -47,12 +47,13 @@ def quarantine(lines: DataFrame, quarantine_name: str) -> Table:
     return table
 
 
-def export_json(tracks: DataFrame, folder: str) -> None:
+def export_json(tracks: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write the 25 track fields as JSON lines, without loss, in place of an earlier export.
 
-    The earlier export stays readable until the new one is written in full.
+    The earlier export stays readable until the new one is written in full. Most of a line is field
+    names, so a large export is best given a ``compression``, such as gzip.
     """
-    JsonFolder(tracks.sparkSession, folder, TRACK).replace(tracks)
+    JsonFolder(tracks.sparkSession, folder, TRACK, compression).replace(tracks)
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def quarantine_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_tracks_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tracks as a folder of JSON lines, and return that folder read back."""
+    """Export the tracks as a folder of gzipped JSON lines, and return that folder read back."""
     folder = scratch_path(spark)
-    export_json(load(spark, data_dir, "tracks"), folder)
+    export_json(load(spark, data_dir, "tracks"), folder, compression="gzip")
     return read_json_export(spark, folder)

@@ -261,8 +261,14 @@ class JsonFolder(Table):
 
     _format = "json"
 
-    def __init__(self, spark: SparkSession, folder: str, columns: StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: StructType, compression: str | None = None
+    ):
         super().__init__(spark, f"{folder}/", columns)
+        self._options = {"compression": compression} if compression else {}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).options(**self._options)
 
 
 class MergeTable(Table):

@@ -1,5 +1,6 @@
 """Tables and batch jobs under reruns and stops midway."""
 
+import gzip
 import json
 from contextvars import Context
 from pathlib import Path
@@ -265,6 +266,17 @@ def test_an_export_replaces_the_last_and_is_plain_json(spark, tmp_path):
     assert json.loads(line) == {key: track_row(id=2**63 - 1)[key] for key in TRACK.names}
 
 
+def test_the_tracks_are_exported_as_small_files_of_whole_json_lines(spark, tmp_path):
+    odd = track_row(id=2**63 - 1, x=0.1 + 0.2, ttc=float("nan"), thw=float("-inf"))
+    rows = [odd, odd, *(track_row(frame=number, x=number / 7) for number in range(500))]
+    exported = ingest.export_tracks_json(spark, write_dataset(tmp_path, tracks=rows))
+    assert_same_rows(exported, [[row[name] for name in TRACK.names] for row in rows])
+    files = spark.read.format("binaryFile").load(exported.inputFiles()).collect()
+    text = b"".join(gzip.decompress(file.content) for file in files)
+    assert [list(json.loads(line)) for line in text.splitlines()] == [TRACK.names] * len(rows)
+    assert sum(file.length for file in files) < len(text) / 5
+
+
 def test_merging_the_same_deliveries_again_changes_nothing(spark, tmp_path):
     table = maintenance.loaded_tracks_table(spark, str(tmp_path))
     old, newer = track_row(frame=1, loaded_at=at(0)), track_row(frame=2, loaded_at=at(5))
