@@ -26,8 +26,7 @@ from gapwatch.operators.leaders import with_leaders
 from gapwatch.operators.recordings import Route, by_recording
 from gapwatch.plans.scoring import vehicle_risks
 from gapwatch.schemas import SIGHTING, VEHICLE
-from gapwatch.sources.dataset import load, load_frames
-from gapwatch.sources.scratch import materialise
+from gapwatch.sources.dataset import load
 
 MOTION = ["x_velocity", "y_velocity", "x_acceleration", "y_acceleration"]
 STATE = ["lane_id", "x", "y", "width", "height", *MOTION]
@@ -115,7 +114,7 @@ def _derive_motion(frames: DataFrame) -> DataFrame:
     return along_track(frames, *steps, before=1, after=1).drop("piece")
 
 
-def _with_ttc(frames: DataFrame, fits: bool = False) -> DataFrame:
+def _with_ttc(frames: DataFrame, fits: bool) -> DataFrame:
     """Add leader, gap and ``ttc`` from the positions; that is 0 where there is none."""
     led = with_leaders(frames, fits)
     return led.withColumn("ttc", F.zeroifnull("rebuilt_ttc")).drop("rebuilt_ttc")
@@ -151,22 +150,28 @@ def reconstruct(frames: DataFrame, frames_of: FramesOf = _states) -> DataFrame:
     return by_recording(frames, lambda rows, route: _corrected(frames_of(rows), route))
 
 
-def compare_risks(frames: DataFrame, tolerance: float) -> DataFrame:
+def compare_risks(frames: DataFrame, tolerance: float, frames_of: FramesOf = _states) -> DataFrame:
     """Each vehicle's risk and alert from stored frames as measured, and once reconstructed.
 
     Both sides have the same rows and take TTC from positions, so only the corrections differ.
+    ``frames_of`` is that of ``reconstruct``.
     """
 
-    def verdicts(rows: DataFrame, prefix: str) -> DataFrame:
-        readings = materialise(rows.select(*VEHICLE, "x_velocity", "x_acceleration", "ttc"))
-        return vehicle_risks(readings).select(
+    def verdicts(rows: DataFrame, route: Route, prefix: str) -> DataFrame:
+        readings = route.handed_on(rows.select(*VEHICLE, "x_velocity", "x_acceleration", "ttc"))
+        return vehicle_risks(readings, fits=route.fits).select(
             *VEHICLE,
             F.col("risk").alias(f"{prefix}_risk"),
             is_alert(tolerance).alias(f"{prefix}_alert"),
         )
 
-    measured = verdicts(_with_ttc(frames), "measured")
-    return measured.join(verdicts(reconstruct(frames), "reconstructed"), VEHICLE)
+    def compared(rows: DataFrame, route: Route) -> DataFrame:
+        states = route.handed_on(frames_of(rows))
+        measured = verdicts(_with_ttc(states, route.fits), route, "measured")
+        corrected = verdicts(_corrected(states, route), route, "reconstructed")
+        return measured.join(corrected, VEHICLE)
+
+    return by_recording(frames, compared)
 
 
 def reconstruct_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,4 +181,4 @@ def reconstruct_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstructed_vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's risk as measured and after reconstruction, to find alerts made by noise."""
-    return compare_risks(materialise(load_frames(spark, data_dir, *STATE)), STANDARD_TOLERANCE)
+    return compare_risks(load(spark, data_dir, "tracks"), STANDARD_TOLERANCE, latest_states)

@@ -43,6 +43,26 @@ def test_a_sound_recording_is_stored_once_and_shuffled_twice(cost_of):
     assert cost_of(reconstruction.reconstruct_trajectories) == (1, 2)
 
 
+def test_comparing_risks_stores_no_more_rows_than_reconstructing_them(cost_of):
+    stored, shuffles = cost_of(reconstruction.reconstructed_vehicle_risk)
+    assert stored == 1
+    assert shuffles <= 3
+
+
+def test_a_recording_too_large_for_a_task_gets_the_same_risks(spark, limits, tmp_path):
+    tracks = [
+        track_row(recording_id=size, id=n, frame=frame, x=30.0 * n + frame, x_velocity=25.0 - n)
+        for size in (2, 4)
+        for n in range(size)
+        for frame in range(3)
+    ]
+    folder = write_dataset(tmp_path, tracks=tracks)
+    expected = rows_of(reconstruction.reconstructed_vehicle_risk(spark, folder))
+    assert sum(None not in row for row in expected) == 4
+    limits(group_rows=3)
+    assert_same_rows(reconstruction.reconstructed_vehicle_risk(spark, folder), expected)
+
+
 def test_a_recording_too_large_for_a_task_gets_the_same_rows(spark, limits, tmp_path):
     crowded = trip(1, range(12)) + trip(2, range(12), 3.0)
     crowded += trip(3, range(12), y=1.5, lane_id=3) + trip(4, range(12), y=3.7, lane_id=4)
