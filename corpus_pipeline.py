@@ -16,7 +16,7 @@ from gapwatch.llm.corpus import in_fold, load
 from gapwatch.llm.mixing import mix
 from gapwatch.llm.queries import MIXTURE, TOXICITY_TEST_FOLD
 from gapwatch.llm.simhash import drop_near_duplicates
-from gapwatch.llm.suffix_dedup import remove_repeats
+from gapwatch.llm.suffix_dedup import REPEAT_WORDS, remove_repeats
 from gapwatch.llm.toxicity import drop_toxic, train_toxicity
 from gapwatch.sources.scratch import LoopState, scratch_scope
 from gapwatch.sources.storage import StoragePath
@@ -44,10 +44,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice, and drop the documents that this empties.
 
-    No occurrence is favoured, so repeated rows cut each other away. Null, empty and other texts
-    shorter than a passage stay as they are. ``n_chars`` follows the text.
+    A passage is long if it has 400 bytes or over fifty words. No occurrence is favoured, so
+    repeated rows cut each other away. Null, empty and other texts shorter than a passage stay as
+    they are. ``n_chars`` follows the text.
     """
-    return remove_repeats(docs)
+    return remove_repeats(docs, words=REPEAT_WORDS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,18 +9,21 @@ The core of a suffix is the part of it that any window with that anchor is sure
 can only match if they have the same core, so cores decide where they are sent.
 """
 
+import re
 from collections.abc import Container, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import xxhash
 
-from gapwatch.llm.suffix_runs import Document, Span, Suffix
-from gapwatch.llm.words import scramble
+from gapwatch.llm.suffix_runs import Document, Span, Suffix, joined_spans
+from gapwatch.llm.words import pieces, scramble
 
 _LONGEST_GRAM = 64
 _POSITION_BITS = 24
 _WINDOWS_AT_ONCE = 1 << 16
 _MULTIPLIERS = scramble(np.arange(1, _LONGEST_GRAM + 1, dtype=np.uint64)) | 1
+_WORD, _WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+"), 8
 
 
 def core_hash(core: bytes) -> int:
@@ -123,3 +126,34 @@ class Anchors:
             least = np.minimum(least[:-step], least[step:])
             covered += step
         return least
+
+
+def _spelled(text: bytes) -> bytes:
+    return b"".join(b"".join(map(xxhash.xxh3_64_digest, piece.split())) for piece in pieces(text))
+
+
+class WordAnchors(Anchors):
+    """Anchors for windows of a number of words, whatever white space lies between them.
+
+    Each word is spelled as its 64-bit hash, so that all windows are equally long.
+    """
+
+    def __init__(self, words: int):
+        super().__init__(words * _WORD_BYTES)
+
+    def gram_hashes(self, text: bytes) -> np.ndarray:
+        return super().gram_hashes(_spelled(text))
+
+    def suffixes(self, document: Document, text: bytes, wanted: Container[int]) -> Iterator[Suffix]:
+        return super().suffixes(document, _spelled(text), wanted)
+
+    @staticmethod
+    def in_text(text: bytes, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Where in a text the maximal runs of whole words lie that spans of its spelling cover."""
+        runs = (((), -(-start // _WORD_BYTES), end // _WORD_BYTES) for start, end in spans)
+        words, passed = _WORD.finditer(text), 0
+        for _, start, end in joined_spans(runs):
+            first = next(islice(words, start - passed, None))
+            last = next(islice(words, end - start - 2, None)) if end - start > 1 else first
+            passed = end
+            yield first.start(), last.end()

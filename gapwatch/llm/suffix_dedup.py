@@ -10,6 +10,8 @@ This follows Bingmann, Sanders and Schimek, "Communication-Efficient String Sort
 
 Copies collapse before they are sent, and crowds of nearly equal suffixes are split. The sample
 that finds the crowds and the splitters affects only how evenly the work is spread.
+
+Passages that are long in words rather than bytes are found by the same sort, over hashes of words.
 """
 
 import math
@@ -20,12 +22,12 @@ from dataclasses import dataclass
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm.batches import Batches, map_batches, value_function
 from gapwatch.llm.corpus import ROW_KEY, keyed_rows, row_key, utf8
-from gapwatch.llm.suffix_anchors import Anchors, core_hash
+from gapwatch.llm.suffix_anchors import Anchors, WordAnchors, core_hash
 from gapwatch.llm.suffix_runs import (
     Span,
     Suffix,
@@ -40,6 +42,8 @@ from gapwatch.settings import max_broadcast_rows, max_group_rows, shuffle_partit
 from gapwatch.sources.scratch import materialise
 
 REPEAT_BYTES = 400
+# Over fifty words, which in ordinary prose are well short of that many bytes.
+REPEAT_WORDS = 51
 _SUFFIXES_AT_ONCE, _SAMPLED_AT_ONCE = 50_000, 1000
 # A core is crowded if it would fill this share of a range, which the sample then sees so often.
 _CROWDED_SHARE, _CROWDED_SIGHTINGS = 1 / 32, 6
@@ -48,6 +52,7 @@ _MAX_RANGES, _SAMPLES_PER_RANGE = 2048, 16
 _SPAN_FIELDS = [*ROW_KEY, "start", "end"]
 _SPAN = pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS])
 _SPAN_SQL = f"struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>"
+_SPANS_SQL = "array<struct<start: long, end: long>>"
 _MESSAGE = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "known": pa.list_(_SPAN)})
 
 
@@ -183,34 +188,57 @@ def _cut(text: bytes, found: list[dict] | None, whole_characters: bool) -> tuple
     return [span[1:] for span in spans], kept
 
 
-def _with_cuts(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
-    found = F.collect_set(F.struct("start", "end")).alias("found")
-    spans = _find_spans(docs, Anchors(length)).groupBy(*ROW_KEY).agg(found)
+def _word_spans(text: bytes | None, found: list[dict] | None) -> list[tuple[int, int]]:
+    return list(WordAnchors.in_text(text, ((s["start"], s["end"]) for s in found))) if found else []
+
+
+def _with_spans(docs: DataFrame, length: int, words: int | None) -> DataFrame:
+    """Each ``row`` with the spans ``found`` by bytes and, if ``words`` is set, ``word_spans``."""
+
+    def by_document(anchors: Anchors, name: str) -> DataFrame:
+        found = F.collect_set(F.struct("start", "end")).alias(name)
+        return _find_spans(docs, anchors).groupBy(*ROW_KEY).agg(found)
+
+    joined = keyed_rows(docs).join(by_document(Anchors(length), "found"), ROW_KEY, "left")
+    if words is None:
+        return joined
+    joined = joined.join(by_document(WordAnchors(words), "spelled"), ROW_KEY, "left")
+    text = F.when(F.col("spelled").isNotNull(), utf8("row.text"))
+    return joined.withColumn("word_spans", value_function(_word_spans, _SPANS_SQL)(text, "spelled"))
+
+
+def _cut_column(found: Column, whole_characters: bool) -> Column:
     cut = value_function(
-        lambda text, found: _cut(text, found, whole_characters),
-        "spans array<struct<start: long, end: long>>, kept binary",
+        lambda text, spans: _cut(text, spans, whole_characters), f"spans {_SPANS_SQL}, kept binary"
     )
-    joined = keyed_rows(docs).join(spans, ROW_KEY, "left")
-    return joined.select("row", cut(utf8("row.text"), "found").alias("cut"))
+    return cut(utf8("row.text"), found)
 
 
-def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, words: int | None = None
+) -> DataFrame:
     """Find every byte that lies in ``length`` bytes which also start anywhere else in the corpus.
 
     Returns for every row its ``doc_id``, the maximal ``spans`` of such bytes as UTF-8 offsets from
     ``start`` to before ``end``, and the ``kept`` bytes around them. Matches never cross documents,
     but may lie in the same one and overlap. No copy is favoured: all occurrences go.
 
+    If ``words`` is set, ``word_spans`` follows: the maximal runs of words that lie in that many
+    successive words which also start anywhere else. They change neither ``spans`` nor ``kept``.
+
     Null counts as empty, and a text shorter than ``length`` is kept whole. Long texts are read in
     blocks. Repeated rows repeat each other, while rows that only share an id, or a null one, are
     separate documents. Other columns are ignored, and no rows give none.
     """
-    cuts = _with_cuts(docs.select("doc_id", "text"), length, whole_characters=False)
-    return cuts.select("row.doc_id", "cut.*")
+    found = _with_spans(docs.select("doc_id", "text"), length, words)
+    cuts = found.withColumn("cut", _cut_column(F.col("found"), whole_characters=False))
+    return cuts.select("row.doc_id", "cut.*", *([] if words is None else ["word_spans"]))
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """The documents with the spans of ``find_repeats`` cut out of their texts.
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, words: int | None = None
+) -> DataFrame:
+    """The documents with the spans of ``find_repeats``, of both kinds, cut out of their texts.
 
     A character that a span splits goes as a whole, and so does a document of which nothing is
     left. Null and empty texts stay. ``n_chars``, if there is such a column, is brought up to date
@@ -221,6 +249,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     if "n_chars" in docs.columns:
         revised = revised.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     row = F.when(~changed, F.col("row")).when(text != "", revised)
+    found = F.col("found")
+    if words is not None:
+        found = F.coalesce(F.concat(found, "word_spans"), "word_spans")
+    cut = _cut_column(found, whole_characters=True)
+    cuts = _with_spans(docs, length, words).select("row", cut.alias("cut"))
     # A filter on the cut would make Spark compute it twice.
-    cuts = _with_cuts(docs, length, whole_characters=True)
     return cuts.select(F.inline(F.array_compact(F.array(row))))

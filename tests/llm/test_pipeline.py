@@ -9,7 +9,14 @@ from gapwatch.llm.bpe import BytePairTokenizer
 from gapwatch.llm.corpus import load
 from gapwatch.sources.scratch import materialise
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import document, documents_frame, prose, records, write_corpus
+from tests.llm.corpora import (
+    document,
+    documents_frame,
+    numbered_documents,
+    prose,
+    records,
+    write_corpus,
+)
 
 
 def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_path):
@@ -43,6 +50,23 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     assert texts(results[4].withColumn("text", decoded)) == mixed
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark, empty_corpus):
+    over, fifty = (" ".join(f"{c}{n}" for n in range(size)) for c, size in [("é", 51), ("b", 50)])
+    unspaced = "".join(prose(100, "unspaced").split())
+    assert len(over.encode()) < 400 < len(unspaced)
+    cut = {
+        f"one {over} two": "one  two",
+        "three\t" + over.replace(" ", "\n", 9) + f" four [{unspaced}]": "three\t four []",
+        f"({unspaced})": "()",
+    }
+    texts = cut | {text: text for text in (f"five {fifty} six", f"seven {fifty} eight")}
+    docs = documents_frame(spark, numbered_documents([*texts, over]))
+    assert_same_rows(
+        corpus_pipeline.without_repeated_passages(spark, docs, empty_corpus),
+        documents_frame(spark, numbered_documents(texts.values())),
+    )
+
+
 BLANK, EMPTY, SHORT = document(None, None, None, None), document(1, ""), document(2, "two words")
 LONG = document(3, prose(150, "repeated row"))
 
