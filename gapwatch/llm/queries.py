@@ -10,7 +10,7 @@ from gapwatch.llm.mixing import Mixture, plan_mix
 from gapwatch.llm.perplexity import PerplexityModel, classify_by_perplexity
 from gapwatch.llm.quality_rules import apply_quality_rules
 from gapwatch.llm.simhash import group_near_duplicates
-from gapwatch.llm.suffix_dedup import find_repeats
+from gapwatch.llm.suffix_dedup import REPEAT_WORDS, find_repeats
 from gapwatch.llm.toxicity import score_toxicity, train_toxicity
 from gapwatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 
@@ -31,6 +31,11 @@ def _sha256(data: Column | str) -> Column:
     return F.sha2(data, 256)
 
 
+def _covered_bytes(spans: str) -> Column:
+    none = F.lit(0).cast("long")
+    return F.aggregate(spans, none, lambda total, span: total + span["end"] - span["start"])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     plan = plan_mix(load(spark, data_dir, "documents"), MIXTURE)
@@ -53,16 +58,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated elsewhere, and a digest of what is left without it."""
-    cuts = find_repeats(load(spark, data_dir, "documents"))
-    none = F.lit(0).cast("long")
-    removed = F.aggregate("spans", none, lambda total, span: total + span["end"] - span["start"])
+    """How much of each document is repeated elsewhere, and a digest of what is left without it.
+
+    ``n_passage_bytes`` is how much lies in repeated passages of over fifty words, of any size.
+    """
+    cuts = find_repeats(load(spark, data_dir, "documents"), words=REPEAT_WORDS)
+    removed = _covered_bytes("spans")
     return cuts.select(
         "doc_id",
         (F.octet_length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.array_size("spans").cast("long").alias("n_spans"),
         _sha256("kept").alias("kept_sha256"),
+        _covered_bytes("word_spans").alias("n_passage_bytes"),
     )
 
 

@@ -51,6 +51,23 @@ def spans_by_counting(texts: list[bytes], length: int) -> list[list[tuple[int, i
     return found
 
 
+def passage_bytes_by_counting(texts: list[bytes], length: int) -> list[int]:
+    def windows(text: bytes):
+        words = text.split()
+        return (b" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+
+    counts, found = Counter(window for text in texts for window in windows(text)), []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", text))
+        marks = bytearray(len(words))
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                marks[at : at + length] = b"x" * length
+        runs = (match.span() for match in re.finditer(b"x+", marks))
+        found.append(sum(words[end - 1].end() - words[start].start() for start, end in runs))
+    return found
+
+
 def merged(runs: list[list[Suffix]]):
     return merge_runs([decode_run(encode_run(run)) for run in runs])
 
@@ -62,12 +79,14 @@ def as_runs(runs: list[list[bytes]]) -> list[list[Suffix]]:
 def test_report_equals_counting_every_window(spark, corpus):
     docs, expected = stored(corpus), []
     texts = [(row["text"] or "").encode() for row in docs]
-    for row, text, spans in zip(docs, texts, spans_by_counting(texts, 400)):
+    in_passages = passage_bytes_by_counting(texts, 51)
+    for row, text, spans, worded in zip(docs, texts, spans_by_counting(texts, 400), in_passages):
         kept = bytearray(text)
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], len(text), len(text) - len(kept), len(spans), digest))
+        removed = len(text) - len(kept)
+        expected.append((row["doc_id"], len(text), removed, len(spans), digest, worded))
     assert_same_rows(repeated_passages(spark, corpus), expected)
 
 
