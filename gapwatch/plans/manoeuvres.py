Pair only vehicles whose order changed in overtakes

Symptom: overtakes wrote and read 646 MB of shuffle for 51 MB of tracks.
Evidence: A few position jumps made the grid search compute its input again, so the latest-row and previous-frame shuffles (173 and 80 MB) each ran twice. Every move also went through the grid (116 MB), though only 35,966 of 2.3 million change order.
Fix: Sort each scene's narrow moves, store those that pass or are passed, and give the grid search only these. Scenes above maxGroupRows skip the sort and are spread over cells as before. Only the centre, not x and width, is shuffled along the track.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 519 s, shuffle 7.56 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.57 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2500 -> 1829 s, shuffle 46.41 -> 22.63 GB, spill 15.48 -> 7.74 GB, read 7.43 -> 3.43 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 676 -> 701 s, shuffle 7.61 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,6 @@
 """Manoeuvres between lanes: lane changes, cut-ins and overtakes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.motion import (
@@ -13,9 +13,11 @@ from gapwatch.functions.motion import (
     speed,
 )
 from gapwatch.operators.frames import along_track, each_frame, previous
+from gapwatch.operators.joins import split_by_size
 from gapwatch.operators.proximity import Axis, overlapping_pairs
 from gapwatch.schemas import FRAMES_PER_SECOND, SCENE, SIGHTING
-from gapwatch.sources.dataset import load_frames
+from gapwatch.sources.dataset import load, load_frames
+from gapwatch.sources.scratch import materialise
 
 # Across a longer dropout it is unknown when, and how often, the lane changed.
 MAX_LANE_CHANGE_GAP = FRAMES_PER_SECOND
@@ -73,14 +75,11 @@ def find_cut_ins(
     )
 
 
-def find_overtakes(frames: DataFrame) -> DataFrame:
-    """Each frame at which a vehicle gets ahead of one going the same way in another lane.
-
-    Two vehicles can only swap places if the stretches that they covered since the last frame
-    overlap, so only those are compared.
-    """
-    moves = (
-        along_track(frames, {"was_at": previous(centre())}, before=1)
+def _moves(frames: DataFrame) -> DataFrame:
+    """Where each moving vehicle was a frame ``before`` and is ``now``; greater is further ahead."""
+    places = frames.select(*SIGHTING, "lane_id", "x_velocity", centre().alias("is_at"))
+    return (
+        along_track(places, {"was_at": previous("is_at")}, before=1)
         .where(F.col("was_at").isNotNull() & (F.col("x_velocity") != 0))
         .select(
             *SIGHTING,
@@ -88,9 +87,33 @@ def find_overtakes(frames: DataFrame) -> DataFrame:
             direction().alias("direction"),
             speed().alias("speed"),
             (direction() * F.col("was_at")).alias("before"),
-            (direction() * centre()).alias("now"),
+            (direction() * F.col("is_at")).alias("now"),
         )
-        .withColumns({"low": F.least("before", "now"), "high": F.greatest("before", "now")})
+    )
+
+
+def _changing_order(moves: DataFrame) -> DataFrame:
+    """The moves that pass, or are passed by, any other of their scene that goes the same way."""
+    traffic = Window.partitionBy(*SCENE, "direction")
+    passes = F.min("now").over(traffic.orderBy(F.desc("before"))) < F.col("now")
+    is_passed = F.max("now").over(traffic.orderBy("before")) > F.col("now")
+    return moves.withColumn("swaps", passes | is_passed).where("swaps").drop("swaps")
+
+
+def find_overtakes(frames: DataFrame, tracks: DataFrame | None = None) -> DataFrame:
+    """Each frame at which a vehicle gets ahead of one going the same way in another lane.
+
+    Few vehicles change their order from one frame to the next, so only those are stored for
+    pairing, along with all of a scene that is too crowded to sort in a task. Two of them are
+    compared only if the stretches that they covered overlap. If the frames are not stored, pass
+    the ``tracks`` that they come from: crowded scenes are cheaper to find there.
+    """
+    ordinary, crowded = split_by_size(_moves(frames), SCENE, counted=tracks or frames)
+    candidates = _changing_order(ordinary)
+    if crowded is not None:
+        candidates = candidates.unionByName(crowded)
+    moves = materialise(candidates).withColumns(
+        {"low": F.least("before", "now"), "high": F.greatest("before", "now")}
     )
 
     def whichever(condition: Column) -> Column:
@@ -128,4 +151,5 @@ def cut_in_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moment at which one vehicle passes another, and how much faster it was."""
-    return find_overtakes(load_frames(spark, data_dir, "x", "width", "x_velocity", "lane_id"))
+    frames = load_frames(spark, data_dir, "x", "width", "x_velocity", "lane_id")
+    return find_overtakes(frames, tracks=load(spark, data_dir, "tracks"))

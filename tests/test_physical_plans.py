@@ -95,6 +95,18 @@ def test_near_misses_shuffle_once_after_compacting_and_store_only_candidates(ste
     assert plan.count("Exchange") == 2 and stored_share < 0.1
 
 
+def test_overtakes_compact_the_tracks_once_and_store_only_changes_of_order(steps_of):
+    [counting, plan], stored_share = steps_of(manoeuvres.overtakes)
+    assert "ReadSchema: struct<recording_id:bigint,frame:bigint>" in counting
+    assert plan.count("Exchange") == 3 and stored_share < 0.05
+
+
+def test_overtakes_in_crowded_scenes_share_the_compaction_of_the_others(steps_of, limits):
+    limits(group_rows=10)
+    [_, plan], _ = steps_of(manoeuvres.overtakes)
+    assert "Union" in plan and plan.count("tracks.parquet") == 1
+
+
 def test_platoons_shuffle_once_after_compacting_and_store_nothing(steps_of):
     [counting, plan], stored_share = steps_of(following.platoon_chains)
     assert "ReadSchema: struct<recording_id:bigint,frame:bigint>" in counting

@@ -1,8 +1,10 @@
 """Small scenes with answers worked out by hand, set right on the limits of each rule."""
 
+import pytest
+
 from gapwatch.plans import conflicts, following, manoeuvres, repair, traffic
 from gapwatch.streaming.monitoring import ARRIVAL, match_answers
-from tests.helpers import assert_same_rows, at, frame_of, track_row
+from tests.helpers import assert_same_rows, at, frame_of, track_row, write_dataset
 
 
 def test_five_missing_frames_are_filled_but_six_are_not(spark):
@@ -72,6 +74,44 @@ def test_drawing_level_is_not_yet_an_overtake(spark):
     assert_same_rows(manoeuvres.find_overtakes(frame_of(spark, rows)), [(1, 1, 2, 3, 1, 2, 10.0)])
 
 
+@pytest.mark.parametrize("group_rows", [None, 4], ids=["whole scenes", "some crowded scenes"])
+def test_overtakes_among_nulls_repeats_and_jumps(spark, tmp_path, limits, group_rows):
+    def trip(recording, vehicle, lane, *xs, **values):
+        key = {"recording_id": recording, "id": vehicle, "lane_id": lane}
+        return [track_row(**key, frame=frame, x=x, **values) for frame, x in enumerate(xs, 4095)]
+
+    # The faults in these rows are made up for the test.
+    rows = [
+        *trip(1, 1, 1, 0.0, 900.0, x_velocity=30.0),
+        *trip(1, 2, 2, 100.0, 105.0),
+        *trip(1, 3, 3, 500.0, 505.0),
+        *trip(1, 4, 1, 200.0, 205.0),
+        *trip(1, 5, None, 300.0, 305.0),
+        *trip(1, 6, 2, None, 405.0),
+        *trip(1, 7, 2, 600.0, 600.0, x_velocity=0.0),
+        *trip(1, 8, 4, 705.0, 700.0, x_velocity=-25.0),
+        *trip(1, None, 2, 800.0, 805.0),
+        *trip(2, 1, 1, 10.0, 16.0),
+        *trip(2, 2, 2, 10.0, 15.0),
+        *trip(3, 1, 1, 9.0, 15.0),
+        *trip(3, 2, 2, 10.0, 15.0),
+        *trip(4, 1, 1, 0.0, 5.0),
+        *trip(4, 2, 2, 1e300, -1e300),
+        *trip(None, 1, 1, 10.0, 16.0),
+        *trip(None, 2, 2, 10.0, 15.0),
+    ]
+    limits(group_rows=group_rows)
+    assert_same_rows(
+        manoeuvres.overtakes(spark, write_dataset(tmp_path, tracks=rows * 2)),
+        [
+            (1, 1, 2, 4096, 1, 2, 5.0),
+            (1, 1, 3, 4096, 1, 3, 5.0),
+            (2, 1, 2, 4096, 1, 2, 0.0),
+            (4, 1, 2, 4096, 1, 2, 0.0),
+        ],
+    )
+
+
 def test_a_cut_in_is_blamed_for_exactly_three_seconds(spark):
     rows = [
         track_row(id=1, frame=5, lane_id=3),
