@@ -1,6 +1,6 @@
 """Upkeep of the stored tables: compaction, incremental loads and the archive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.clock import utc_date
@@ -9,8 +9,9 @@ from gapwatch.operators.frames import latest_frames
 from gapwatch.operators.joins import lookup_join
 from gapwatch.plans.summary import summarise, summary_table
 from gapwatch.schemas import DATE, LOADED_TRACK, LONG, SIGHTING, VEHICLE, schema, types_of
+from gapwatch.settings import max_group_rows
 from gapwatch.sources.dataset import load
-from gapwatch.sources.scratch import materialise, scratch_path, scratch_scope
+from gapwatch.sources.scratch import materialise, materialise_with, scratch_path, scratch_scope
 from gapwatch.sources.tables import MergeTable, Table, recording_range
 
 ARCHIVE_FOLDERS = ["site_id", "start_day"]
@@ -57,17 +58,31 @@ def _newest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def _apply_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Settle clashes on the narrow keys alone, so that wide rows need not be shuffled for it."""
-    clashes = materialise(
-        stored.groupBy(*SIGHTING)
-        .agg(F.max("loaded_at").alias("stored_at"))
-        .join(delivered, SIGHTING)
-        .select(*SIGHTING, (F.col("loaded_at") > F.col("stored_at")).alias("is_newer"))
+    """Settle clashes on the narrow keys alone, so that wide rows need not be shuffled for it.
+
+    The same pass counts the clashes and the oversized keys, which decide how wide rows are joined.
+    """
+    times = stored.select(*SIGHTING, F.col("loaded_at").alias("stored_at")).unionByName(
+        delivered.select(*SIGHTING, "loaded_at"), allowMissingColumns=True
+    )
+    keys = times.groupBy(*SIGHTING).agg(
+        (F.max("loaded_at") > F.max("stored_at")).alias("is_newer"),
+        (F.count("*") > max_group_rows(stored.sparkSession)).alias("is_oversized"),
     )
-    corrected = clashes.where("is_newer").select(*SIGHTING)
-    outdated = clashes.where(~F.col("is_newer")).select(*SIGHTING)
-    return lookup_join(stored, corrected, SIGHTING, "left_anti").unionByName(
-        lookup_join(delivered, outdated, SIGHTING, "left_anti")
+    is_newer, is_oversized = F.col("is_newer"), F.col("is_oversized")
+    clashes, counts = materialise_with(
+        keys.where(is_newer.isNotNull() | is_oversized),
+        corrected=F.count_if(is_newer),
+        outdated=F.count_if(~is_newer),
+        oversized=F.count_if(is_oversized),
+    )
+
+    def without(rows: DataFrame, loses: Column, size: int) -> DataFrame:
+        losers = clashes.where(loses).select(*SIGHTING)
+        return lookup_join(rows, losers, SIGHTING, "left_anti", size, fits=counts["oversized"] == 0)
+
+    return without(stored, is_newer, counts["corrected"]).unionByName(
+        without(delivered, ~is_newer, counts["outdated"])
     )
 
 
@@ -79,7 +94,7 @@ def merge_deliveries(lines: DataFrame, tracks_name: str) -> None:
     """
     table = loaded_tracks_table(lines.sparkSession, tracks_name)
     with scratch_scope(lines.sparkSession):
-        table.merge(materialise(_newest_deliveries(lines)), _apply_deliveries)
+        table.merge(_newest_deliveries(lines), _apply_deliveries, costly=True)
 
 
 def refresh_summaries(lines: DataFrame, tracks: DataFrame, summary_name: str) -> DataFrame:

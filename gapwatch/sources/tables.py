@@ -19,6 +19,7 @@ from gapwatch.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_n
 from gapwatch.operators.joins import lookup_join
 from gapwatch.schemas import LONG, schema, types_of
 from gapwatch.settings import ranges_per_folder
+from gapwatch.sources.scratch import materialise_with
 from gapwatch.sources.storage import StoragePath, side_by_side
 
 _APPEND, _MERGE, _REPLACE, _SWAP = "_appends", "_merges", "_replacements", "_swaps"
@@ -319,16 +320,22 @@ class MergeTable(Table):
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: str | None = None,
+        costly: bool = False,
     ) -> None:
         """Rewrite the touched folders as ``combine(their stored rows, changes)``.
 
         A change with an id is applied only once, so ``combine`` may add counts up. ``changes`` is
-        read more than once and should be materialised.
+        read more than once. Unless it is materialised already, mark it as ``costly``: it is then
+        stored first, and its folders are noted in the same pass.
         """
         self.recover()
         self.create()
         if change_id is None or not self._is_recorded(change_id):
-            touched = self._folders_near(changes)
+            buckets = None
+            if costly:
+                changes, noted = materialise_with(changes, buckets=F.collect_set(self._bucket))
+                buckets = noted["buckets"]
+            touched = self._folders_near(changes, buckets)
             self._change(_MERGE, change_id, [combine(self._scan(*touched), changes)], touched)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
@@ -345,8 +352,10 @@ class MergeTable(Table):
         stems = (name.partition(".")[0] for name in (self._folder / folder).visible_names())
         return len({stem.split("-", 2)[-1] for stem in stems}) > MAX_WRITES_PER_FOLDER
 
-    def _folders_near(self, rows: DataFrame) -> list[str]:
-        names = [f"bucket={bucket}" for (bucket,) in rows.select(self._bucket).distinct().collect()]
+    def _folders_near(self, rows: DataFrame, buckets: list[int] | None = None) -> list[str]:
+        if buckets is None:
+            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        names = [f"bucket={bucket}" for bucket in buckets]
         present = side_by_side(lambda name: (self._folder / name).exists(), names)
         return list(compress(names, present))
 

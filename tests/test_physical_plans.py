@@ -1,6 +1,7 @@
 """The properties of physical plans that the jobs' efficiency rests on."""
 
 import re
+import uuid
 from unittest import mock
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.csv_lines import valid_tracks
 from gapwatch.models import fits
 from gapwatch.plans import conflicts, following, manoeuvres, quality, scoring, sites, traffic
+from gapwatch.plans.maintenance import merge_deliveries, store_tracks
 from gapwatch.plans.messages import valid_risks
 from gapwatch.plans.summary import with_quartiles
 from gapwatch.sources import scratch
@@ -119,6 +121,33 @@ def test_following_is_aggregated_before_it_meets_a_large_catalogue(steps_of, lim
     assert "Join" not in plan and stored_share < 0.01
 
 
+@pytest.fixture
+def jobs_of(spark):
+    """A function that makes a call and tells how many Spark jobs it ran."""
+
+    def run(call, *arguments) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            call(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return run
+
+
+@pytest.mark.parametrize(("broadcast_rows", "broadcasts"), [(None, 2), (0, 0)])
+def test_a_merge_makes_one_pass_each_to_parse_to_settle_clashes_and_to_write(
+    spark, data_dir, tmp_path, jobs_of, limits, broadcast_rows, broadcasts
+):
+    store_tracks(load(spark, data_dir, "tracks"), str(tmp_path))
+    limits(broadcast_rows=broadcast_rows)
+    lines = load(spark, data_dir, "track_lines")
+    assert jobs_of(merge_deliveries, lines, str(tmp_path)) == 3 + broadcasts
+
+
 def test_an_id_with_half_of_the_rows_is_not_gathered_in_one_task(spark):
     vehicle = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
     tracks = spark.range(400_000, numPartitions=8).select(vehicle, F.rand(1)).toDF("id", "ttc")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gapwatch.operators import joins
 from gapwatch.plans import ingest, maintenance, steps
 from gapwatch.plans.summary import summary_table
 from gapwatch.schemas import LONG, RECORDING, SUMMARY, TRACK, TRACK_LINE, schema
@@ -291,6 +292,46 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, tmp_path):
         assert_same_rows(table.read(), frame_of(spark, expected))
 
 
+@pytest.mark.parametrize(
+    "sizes", [(None, None), (None, 0), (2, 1)], ids=["broadcast", "shuffled", "oversized keys"]
+)
+def test_a_merge_among_nulls_and_repeats(spark, tmp_path, limits, sizes):
+    # The nulls and the broken lines are made up for the test.
+    staying = [
+        track_row(frame=1, recording_id=None),
+        track_row(frame=2, loaded_at=None),
+        track_row(frame=3),
+        *(track_row(frame=4, loaded_at=at(seconds)) for seconds in (0, 0, 5)),
+        *[track_row(frame=None, id=None)] * 3,
+    ]
+    going = [track_row(frame=5), track_row(frame=5, loaded_at=None), *[track_row(frame=6)] * 4]
+    applied = [(None, 1, at(5)), (1, 3, None), *((1, frame, at(5)) for frame in (2, 5, 6))]
+    applied.append((99, 1, at(5)))
+    lines = [
+        ("a.csv", number, recording, time, csv_line(frame=frame, x=9.0))
+        for number, (recording, frame, time) in enumerate([*applied, (1, 4, at(5))])
+    ]
+    lines += [("b.csv", 1, 1, at(9), None), ("b.csv", 2, 1, at(9), "")]
+    table = maintenance.store_tracks(frame_of(spark, staying + going), str(tmp_path))
+    limits(*sizes)
+    maintenance.merge_deliveries(frame_of(spark, lines * 2, TRACK_LINE), str(tmp_path))
+    new = [
+        track_row(recording_id=recording, frame=frame, x=9.0, loaded_at=time)
+        for recording, frame, time in applied
+    ]
+    assert_same_rows(table.read(), frame_of(spark, staying + new))
+
+
+def test_a_merge_notices_an_oversized_key_that_was_not_delivered(spark, tmp_path, limits):
+    stored = [*[track_row(frame=9)] * 4, track_row(frame=1), track_row(frame=2)]
+    maintenance.store_tracks(frame_of(spark, stored), str(tmp_path))
+    delivered = [("a.csv", n, 1, at(5), csv_line(frame=n)) for n in (1, 2)]
+    limits(group_rows=3, broadcast_rows=1)
+    with mock.patch.object(joins, "_oversized", wraps=joins._oversized) as search:
+        maintenance.merge_deliveries(frame_of(spark, delivered, TRACK_LINE), str(tmp_path))
+    assert search.call_count == 1
+
+
 def test_refreshing_summaries_again_leaves_the_same_figures(spark, tmp_path):
     table = summary_table(spark, str(tmp_path))
     other = (9, None, 1.0, 2.0, 3.0)
