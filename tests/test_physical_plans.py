@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_lines import valid_tracks
 from gapwatch.models import fits
+from gapwatch.operators.joins import split_by_size
 from gapwatch.plans import conflicts, following, manoeuvres, quality, scoring, sites, traffic
 from gapwatch.plans.maintenance import merge_deliveries, store_tracks
 from gapwatch.plans.messages import valid_risks
@@ -148,6 +149,11 @@ def test_a_merge_makes_one_pass_each_to_parse_to_settle_clashes_and_to_write(
     assert jobs_of(merge_deliveries, lines, str(tmp_path)) == 3 + broadcasts
 
 
+@pytest.mark.parametrize("limit", [None, 10], ids=["no oversized groups", "oversized groups"])
+def test_oversized_groups_are_found_and_counted_in_one_pass(spark, data_dir, jobs_of, limit):
+    assert jobs_of(split_by_size, load(spark, data_dir, "tracks"), ["id"], limit) == 1
+
+
 def test_an_id_with_half_of_the_rows_is_not_gathered_in_one_task(spark):
     vehicle = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
     tracks = spark.range(400_000, numPartitions=8).select(vehicle, F.rand(1)).toDF("id", "ttc")

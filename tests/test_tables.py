@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gapwatch.operators import joins
-from gapwatch.plans import ingest, maintenance, steps
+from gapwatch.plans import drills, ingest, maintenance, steps
 from gapwatch.plans.summary import summary_table
 from gapwatch.schemas import LONG, RECORDING, SUMMARY, TRACK, TRACK_LINE, schema
 from gapwatch.settings import RANGES_PER_FOLDER
@@ -238,6 +238,23 @@ def test_the_batch_job_can_be_rerun_after_a_stop(spark, tmp_path, name):
         assert_same_rows(read_table(spark, name, SUMMARY), [(7, 30.0, 0.0, 5.0, 7.0)])
 
 
+def test_a_drill_counts_null_and_repeated_ids(spark, tmp_path):
+    # The nulls and the broken lines are made up for the test.
+    texts = [csv_line(id=7), csv_line(id=8), csv_line(id=8), "", None]
+    folder = write_dataset(
+        tmp_path,
+        tracks=[track_row(id=vehicle) for vehicle in (7, 7, None)],
+        stored_summaries=[(vehicle, None, 1.0, 2.0, 3.0) for vehicle in (7, 7, 9, None)],
+        track_lines=[("a.csv", number, 1, at(0), text) for number, text in enumerate(texts, 1)],
+    )
+    counts = {
+        "tracks": [(7, 2, 2, 1), (8, 0, 0, 2), (None, 1, 1, 0)],
+        "summaries": [(7, 2, 2, 1), (8, 0, 0, 1), (9, 1, 1, 0), (None, 1, 1, 0)],
+    }
+    expected = [(table, *row) for table, rows in counts.items() for row in rows]
+    assert_same_rows(drills.interrupted_reload(spark, folder), expected)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     (tmp_path / "big one.csv").write_text("".join(f"{n:>99}\n" for n in range(1, 120_001)))
     lines = read_numbered_lines(spark, str(tmp_path))
